@@ -43,7 +43,7 @@ def spend_stats(cells: DataFrame) -> DataFrame:
             F.sum("purchases").cast("bigint").alias("purchases"),
             F.sum("total_amount").cast(TOTAL_TYPE).alias("total_amount"),
         )
-        .withColumn("mean_amount", (F.col("total_amount") / F.col("purchases")).cast("double"))
+        .withColumn("mean_amount", F.col("total_amount").cast("double") / F.col("purchases"))
     )
 
 

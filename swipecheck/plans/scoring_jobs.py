@@ -153,3 +153,144 @@ def publish_decisions(decided: DataFrame, topic_folder: str) -> None:
         "key", "value", F.lit(DECISION_TOPIC).alias("topic")
     )
     write_topic_files(records, topic_folder)
+
+
+# --- Reference SQL (DuckDB) for the jobs above, used by the tests. ---
+
+SPEND_STATS_SQL = f"""
+WITH {common.PROFILE_ROWS_SQL}
+SELECT user_id, n AS purchases, s AS total_amount, CAST(s AS DOUBLE) / n AS mean_amount FROM ss
+"""
+
+CATEGORY_COUNTS_SQL = f"""
+WITH {common.PROFILE_ROWS_SQL}
+SELECT user_id, transaction_type, n AS purchases, f AS first_seq FROM cc
+"""
+
+VENDOR_COUNTS_SQL = f"""
+WITH {common.PROFILE_ROWS_SQL}
+SELECT user_id, vendor, n AS purchases, f AS first_seq FROM vc
+"""
+
+CATEGORY_RANKS_SQL = f"""
+WITH {common.PROFILE_ROWS_SQL}
+SELECT user_id, transaction_type, n AS purchases, CAST(r AS INTEGER) AS rank FROM cr
+"""
+
+VENDOR_RANKS_SQL = f"""
+WITH {common.PROFILE_ROWS_SQL}
+SELECT user_id, vendor, n AS purchases, CAST(r AS INTEGER) AS rank FROM vr
+"""
+
+USER_HISTORY_SQL = """
+SELECT seq, transaction_id, user_id, transaction_type, vendor, amount, approval_status
+FROM txn_history WHERE user_id = '900'
+"""
+
+PARSE_AMOUNTS_SQL = f"""
+SELECT seq, transaction_id, amount,
+  CASE WHEN regexp_full_match(amount, {common.AMOUNT_REGEX_SQL}) THEN CAST(amount AS DECIMAL(18,2)) END AS amount_value,
+  coalesce(regexp_full_match(amount, {common.AMOUNT_REGEX_SQL}), false) AS amount_ok
+FROM txn_history
+"""
+
+# Requests with their user's profile columns and raw score.
+_SCORED_REQUESTS_SQL = f"""
+WITH {common.PROFILE_ROWS_SQL}, {common.PARSED_REQUESTS_SQL},
+att AS (
+  SELECT q.*, coalesce(ss.n, 0) AS purchases, coalesce(ss.s, 0) AS total_amount,
+    CAST(cr.r AS INTEGER) AS category_rank, CAST(vr.r AS INTEGER) AS vendor_rank
+  FROM parsed q
+  LEFT JOIN ss ON ss.user_id = q.user_id
+  LEFT JOIN cr ON cr.user_id = q.user_id AND cr.transaction_type = q.transaction_type
+  LEFT JOIN vr ON vr.user_id = q.user_id AND vr.vendor = q.vendor
+),
+scored AS (
+  SELECT *,
+    CASE WHEN error IS NULL THEN
+      (CASE WHEN category_rank IS NOT NULL THEN 25 ELSE 0 END)
+      + (CASE WHEN vendor_rank IS NOT NULL THEN 15 ELSE 0 END)
+      + (CASE WHEN (total_amount > 0 AND CAST(amount AS DECIMAL(18,2)) * purchases < 2 * total_amount)
+               OR (total_amount < 0 AND CAST(amount AS DECIMAL(18,2)) * purchases > 2 * total_amount) THEN 15 ELSE 0 END)
+      + coalesce(28.0 / pow(1.25, category_rank - 1), 0)
+      + coalesce(17.0 / pow(1.1, vendor_rank - 1), 0)
+    END AS raw
+  FROM att
+)
+"""
+
+DECIDE_SQL = _SCORED_REQUESTS_SQL + """
+SELECT "partition", "offset", transaction_id, user_id, card_number, amount, description, transaction_type, vendor,
+  round(raw, 6) AS score,
+  CASE WHEN error IS NULL THEN CASE WHEN raw >= 65 THEN 'APPROVED' ELSE 'REJECTED' END END AS approval_status,
+  error
+FROM scored
+"""
+
+CONFIDENCE_SCORE_SQL = _SCORED_REQUESTS_SQL + """
+SELECT "partition", "offset", user_id, round(raw, 6) AS score, error FROM scored
+"""
+
+ATTACH_PROFILE_SQL = _SCORED_REQUESTS_SQL + """
+SELECT "partition", "offset", user_id, transaction_type, vendor, amount, purchases, total_amount, category_rank, vendor_rank
+FROM att WHERE error IS NULL
+"""
+
+USER_DECISION_SUMMARY_SQL = _SCORED_REQUESTS_SQL + """
+SELECT user_id, count(*) AS requests,
+  count(*) FILTER (WHERE error IS NULL AND raw >= 65) AS approved,
+  count(*) FILTER (WHERE error IS NULL AND raw < 65) AS rejected,
+  count(*) FILTER (WHERE error IS NOT NULL) AS errors,
+  avg(round(raw, 6)) AS mean_score
+FROM scored GROUP BY user_id
+"""
+
+CATEGORY_APPROVAL_RATES_SQL = _SCORED_REQUESTS_SQL + """
+SELECT transaction_type, vendor, count(*) AS decided, count(*) FILTER (WHERE raw >= 65) AS approved,
+  CAST(count(*) FILTER (WHERE raw >= 65) AS DOUBLE) / count(*) AS approval_rate
+FROM scored WHERE error IS NULL GROUP BY ALL
+"""
+
+# Brute force: every row against all earlier valid rows of its user.
+BACKFILL_DECISIONS_SQL = f"""
+WITH cur AS (
+  SELECT * FROM txn_history
+  QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY seq DESC) = 1
+),
+rows AS (
+  SELECT transaction_id, user_id, seq, transaction_type, vendor, amount,
+    CASE WHEN user_id IS NULL OR amount IS NULL OR transaction_type IS NULL OR vendor IS NULL THEN 'missing_field'
+         WHEN NOT regexp_full_match(amount, {common.AMOUNT_REGEX_SQL}) THEN 'bad_amount' END AS error
+  FROM cur
+),
+good AS (SELECT *, CAST(amount AS DECIMAL(18,2)) AS a FROM rows WHERE error IS NULL),
+pairs AS (
+  SELECT t.transaction_id, h.transaction_type AS c, h.vendor AS v, h.seq AS hs, h.a AS ha
+  FROM good t JOIN good h ON h.user_id = t.user_id AND h.seq < t.seq
+),
+tot AS (SELECT transaction_id, count(*) AS n, sum(ha) AS s FROM pairs GROUP BY transaction_id),
+cat AS (
+  SELECT transaction_id, c, row_number() OVER (PARTITION BY transaction_id ORDER BY count(*) DESC, min(hs), c) AS r
+  FROM pairs GROUP BY transaction_id, c
+),
+ven AS (
+  SELECT transaction_id, v, row_number() OVER (PARTITION BY transaction_id ORDER BY count(*) DESC, min(hs), v) AS r
+  FROM pairs GROUP BY transaction_id, v
+),
+scored AS (
+  SELECT g.transaction_id, g.user_id, g.seq,
+    (CASE WHEN cat.r IS NOT NULL THEN 25 ELSE 0 END)
+    + (CASE WHEN ven.r IS NOT NULL THEN 15 ELSE 0 END)
+    + (CASE WHEN (tot.s > 0 AND g.a * tot.n < 2 * tot.s) OR (tot.s < 0 AND g.a * tot.n > 2 * tot.s) THEN 15 ELSE 0 END)
+    + coalesce(28.0 / pow(1.25, cat.r - 1), 0) + coalesce(17.0 / pow(1.1, ven.r - 1), 0) AS raw
+  FROM good g
+  LEFT JOIN tot ON tot.transaction_id = g.transaction_id
+  LEFT JOIN cat ON cat.transaction_id = g.transaction_id AND cat.c = g.transaction_type
+  LEFT JOIN ven ON ven.transaction_id = g.transaction_id AND ven.v = g.vendor
+)
+SELECT transaction_id, user_id, seq, round(raw, 6) AS score,
+  CASE WHEN raw >= 65 THEN 'APPROVED' ELSE 'REJECTED' END AS approval_status, CAST(NULL AS VARCHAR) AS error
+FROM scored
+UNION ALL
+SELECT transaction_id, user_id, seq, NULL, NULL, error FROM rows WHERE error IS NOT NULL
+"""
