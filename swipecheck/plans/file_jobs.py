@@ -94,3 +94,23 @@ def insert_clicks_by_position(spark: SparkSession, base_dir: str) -> DataFrame:
     clicks = msg.parse_clicks(common.click_messages(spark, base_dir)).select(*CLICK_FIELDS)
     catalog.insert_by_position(clicks, name)
     return spark.table(name)
+
+
+# --- Reference SQL (DuckDB) for the jobs above, used by the tests. ---
+
+READ_TRANSACTIONS_CSV_SQL = r"""
+WITH l AS (
+  SELECT file_name, line_no, regexp_replace(line, '\r$', '') AS body FROM txn_csv_lines WHERE line_no > 1
+),
+t AS (
+  SELECT file_name, line_no,
+    list_transform(regexp_extract_all(' ' || body, ' (\|(?:[^|]|\|\|)*\||[^ ]*)', 1),
+      lambda x: CASE WHEN length(x) >= 2 AND starts_with(x, '|') AND ends_with(x, '|')
+                THEN replace(x[2:length(x) - 1], '||', '|') ELSE x END) AS f
+  FROM l WHERE body <> ''
+)
+SELECT file_name, line_no, f[1] AS transaction_id, f[2] AS user_id, f[3] AS card_number, f[4] AS amount,
+  f[5] AS description, f[6] AS transaction_type, f[7] AS vendor,
+  CASE WHEN len(f) < 7 THEN 'short_line' END AS error
+FROM t
+"""

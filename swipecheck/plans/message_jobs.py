@@ -107,3 +107,90 @@ def screen_delivery_events(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def approx_top_vendors(spark: SparkSession, base_dir: str) -> DataFrame:
     return top_vendors(parse_request_json(spark, base_dir))
+
+
+# --- Reference SQL (DuckDB) for the jobs above, used by the tests. ---
+
+MESSAGE_VALUES_SQL = """
+SELECT topic, "partition", "offset", CASE WHEN value IS NOT NULL THEN decode(value) END AS value_text FROM line_messages
+"""
+
+PARSE_REQUEST_JSON_SQL = f"""
+WITH {common.PARSED_REQUESTS_SQL}
+SELECT "partition", "offset", transaction_id, user_id, card_number, amount, description, transaction_type, vendor, error
+FROM parsed
+"""
+
+QUARANTINE_BAD_REQUESTS_SQL = f"""
+WITH {common.PARSED_REQUESTS_SQL}
+SELECT "partition", "offset", error, raw_value FROM parsed WHERE error IS NOT NULL
+"""
+
+UNWRAP_ENVELOPES_SQL = f"""
+WITH {common.PARSED_REQUESTS_SQL}
+SELECT "partition", "offset", 0 AS record_pos, transaction_id, user_id, card_number, amount, description,
+  transaction_type, vendor
+FROM parsed WHERE error IS NULL
+"""
+
+PREVIEW_BATCH_SQL = f"""
+WITH {common.PARSED_REQUESTS_SQL}
+SELECT row_number() OVER (ORDER BY "partition", "offset") AS position, "partition", "offset", transaction_id, user_id,
+  card_number, amount, description, transaction_type, vendor, error
+FROM parsed ORDER BY "partition", "offset" LIMIT 20
+"""
+
+_SPLIT_SQL = """
+SELECT "partition", "offset", string_split(decode(value), ',') AS p FROM line_messages
+WHERE topic = '{topic}' AND value IS NOT NULL
+"""
+
+PARSE_SHORT_TXNS_SQL = f"""
+WITH s AS ({_SPLIT_SQL.format(topic="short-txns")})
+SELECT "partition", "offset", p[1] AS transaction_id, p[2] AS user_id, p[3] AS card_number, p[4] AS amount,
+  CASE WHEN len(p) < 4 THEN 'short_line' END AS error
+FROM s
+"""
+
+PARSE_CLICKS_SQL = f"""
+WITH s AS ({_SPLIT_SQL.format(topic="clicks")})
+SELECT "partition", "offset", p[1] AS recordtime, p[2] AS eventid, p[3] AS url, p[4] AS ip,
+  CASE WHEN len(p) < 4 THEN 'short_line' END AS error
+FROM s
+"""
+
+FORMAT_DELIMITED_SQL = f"""
+WITH s AS ({_SPLIT_SQL.format(topic="short-txns")}),
+k AS (SELECT "partition", "offset", key FROM line_messages WHERE topic = 'short-txns')
+SELECT s."partition", s."offset", k.key,
+  concat_ws(',', coalesce(p[1], ''), coalesce(p[2], ''), coalesce(p[3], ''), coalesce(p[4], '')) AS value
+FROM s JOIN k USING ("partition", "offset")
+"""
+
+WORD_COUNTS_SQL = """
+SELECT word, count(*) AS n
+FROM (SELECT unnest(string_split(decode(value), ' ')) AS word FROM line_messages
+      WHERE topic = 'text-lines' AND value IS NOT NULL)
+GROUP BY word
+"""
+
+DEDUPE_MESSAGES_SQL = """
+SELECT arg_min("partition", ("partition", "offset")) AS "partition", arg_min("offset", ("partition", "offset")) AS "offset",
+  key, value, arg_min("timestamp", ("partition", "offset")) AS "timestamp", count(*) AS copies
+FROM request_messages WHERE value IS NOT NULL GROUP BY key, value
+"""
+
+READ_TOPICS_SQL = """
+SELECT key, value, topic, "partition", "offset", "timestamp" FROM request_messages
+UNION ALL SELECT key, value, topic, "partition", "offset", "timestamp" FROM decision_messages
+UNION ALL SELECT key, value, topic, "partition", "offset", "timestamp" FROM line_messages
+"""
+
+FLATTEN_DELIVERIES_SQL = """
+WITH v AS (SELECT event_id, CASE WHEN json_valid(body) THEN body END AS jb FROM delivery_events),
+o AS (SELECT event_id, CASE WHEN json_type(jb) = 'OBJECT' AND json_type(jb, '$.records') = 'OBJECT' THEN jb END AS j FROM v)
+SELECT o.event_id, r.key AS record_key, CAST(e.key AS INTEGER) AS record_pos,
+  json_extract_string(e.value, '$.key') AS key_b64, json_extract_string(e.value, '$.value') AS value_b64
+FROM o, json_each(o.j, '$.records') AS r, json_each(r.value) AS e
+WHERE o.j IS NOT NULL AND r.type = 'ARRAY'
+"""

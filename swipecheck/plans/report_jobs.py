@@ -102,3 +102,74 @@ def append_decisions_by_name(spark: SparkSession, base_dir: str, split_offset: i
 
 def report_columns() -> list[str]:
     return list(REPORT_COLUMNS)
+
+
+# --- Reference SQL (DuckDB) for the jobs above, used by the tests. ---
+
+_REPORT_COLS_SQL = "user_id, transaction_id, card_number, amount, description, transaction_type, vendor, approval_status"
+
+SCAN_DECISIONS_SQL = f"WITH {common.DECISION_TABLE_SQL} SELECT {_REPORT_COLS_SQL} FROM decisions"
+
+FILTER_BY_USERS_SQL = f"WITH {common.DECISION_TABLE_SQL} SELECT {_REPORT_COLS_SQL} FROM decisions WHERE user_id = '900'"
+
+FILTER_BY_STATUS_SQL = (
+    f"WITH {common.DECISION_TABLE_SQL} SELECT {_REPORT_COLS_SQL} FROM decisions WHERE approval_status = 'REJECTED'"
+)
+
+TOTAL_TRANSACTIONS_SQL = f"WITH {common.DECISION_TABLE_SQL} SELECT count(*) AS total_transactions FROM decisions"
+
+DECISION_DASHBOARD_SQL = f"""
+WITH {common.DECISION_TABLE_SQL}
+SELECT {_REPORT_COLS_SQL}, (SELECT count(*) FROM decisions) AS total_transactions FROM decisions
+"""
+
+DECISION_TOTALS_SQL = f"""
+WITH {common.DECISION_TABLE_SQL}
+SELECT count(DISTINCT user_id) AS users, count(*) FILTER (WHERE approval_status = 'APPROVED') AS approved,
+  count(*) FILTER (WHERE approval_status = 'REJECTED') AS rejected
+FROM decisions
+"""
+
+FILTER_OPTIONS_SQL = f"""
+WITH {common.DECISION_TABLE_SQL},
+vals AS (
+  SELECT DISTINCT 'user_id' AS filter, user_id AS value FROM decisions WHERE user_id IS NOT NULL
+  UNION ALL
+  SELECT DISTINCT 'approval_status', approval_status FROM decisions WHERE approval_status IS NOT NULL
+)
+SELECT filter, value, row_number() OVER (PARTITION BY filter ORDER BY value COLLATE "binary") AS position FROM vals
+"""
+
+SORT_REPORT_SQL = f"""
+WITH {common.DECISION_TABLE_SQL}
+SELECT row_number() OVER (ORDER BY amount ASC NULLS FIRST, transaction_id ASC NULLS FIRST, user_id ASC NULLS FIRST,
+    card_number ASC NULLS FIRST, amount ASC NULLS FIRST, description ASC NULLS FIRST,
+    transaction_type ASC NULLS FIRST, vendor ASC NULLS FIRST, approval_status ASC NULLS FIRST) AS position,
+  {_REPORT_COLS_SQL}
+FROM decisions
+"""
+
+UPSERT_DECISIONS_SQL = f"""
+WITH {common.DECISION_TABLE_SQL}
+SELECT transaction_id, user_id, card_number, amount, description, transaction_type, vendor, approval_status,
+  "partition", "offset"
+FROM decisions WHERE transaction_id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY "timestamp" DESC, "partition" DESC, "offset" DESC) = 1
+"""
+
+UPSERT_BY_KEY_SQL = """
+SELECT * FROM txn_history QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY seq DESC) = 1
+"""
+
+HISTORY_QUALITY_REPORT_SQL = f"""
+WITH h AS (
+  SELECT *, count(*) OVER (PARTITION BY seq) AS seq_n, max(seq) OVER (PARTITION BY transaction_id) AS max_seq
+  FROM txn_history
+)
+SELECT 'replayed_copy' AS issue, (SELECT count(*) - count(DISTINCT seq) FROM txn_history) AS rows
+UNION ALL SELECT 'corrected_id', count(*) FILTER (WHERE seq < max_seq) FROM h
+UNION ALL SELECT 'missing_field', count(*) FILTER (WHERE user_id IS NULL OR transaction_type IS NULL OR vendor IS NULL) FROM h
+UNION ALL SELECT 'bad_amount', count(*) FILTER (WHERE amount IS NOT NULL AND NOT regexp_full_match(amount, {common.AMOUNT_REGEX_SQL})) FROM h
+UNION ALL SELECT 'null_amount', count(*) FILTER (WHERE amount IS NULL) FROM h
+UNION ALL SELECT 'late_store', count(*) FILTER (WHERE stored_at > created_at + INTERVAL 1 HOUR) FROM h
+"""
