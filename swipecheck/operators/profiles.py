@@ -78,12 +78,50 @@ def user_profiles(cells: DataFrame) -> DataFrame:
     return spend.join(cats, "user_id").join(vends, "user_id")
 
 
-def scoring_profiles(cells: DataFrame) -> DataFrame:
+def scoring_profiles_from_rows(prows: DataFrame) -> DataFrame:
     """One row per user with what scoring needs: purchases, total and rank maps.
 
-    Requests then join this table on ``user_id`` alone and look their
-    category and vendor up in the maps, so they are shuffled only once.
+    A single chain over one scan of the profile rows: every row contributes a
+    category entry and a vendor entry, entries are counted per (user, kind,
+    value) with map-side partial aggregation, ranked per (user, kind) and
+    packed into maps per user.  Only the first aggregation touches row-sized
+    data; later shuffles move at most one row per distinct value of a user.
+    Requests then join this table on ``user_id`` alone.
     """
+    entries = prows.select(
+        "user_id",
+        "amount_value",
+        "seq",
+        F.explode(
+            F.array(
+                F.struct(F.lit("c").alias("kind"), F.col("transaction_type").alias("value")),
+                F.struct(F.lit("v").alias("kind"), F.col("vendor").alias("value")),
+            )
+        ).alias("e"),
+    ).select("user_id", "amount_value", "seq", "e.kind", "e.value")
+    counted = entries.groupBy("user_id", "kind", "value").agg(
+        F.count(F.lit(1)).alias("purchases"),
+        F.sum("amount_value").alias("total_amount"),
+        F.min("seq").alias("first_seq"),
+    )
+    w = Window.partitionBy("user_id", "kind").orderBy(F.desc("purchases"), F.asc("first_seq"), F.asc("value"))
+    ranked_entries = counted.withColumn("rank", F.row_number().over(w))
+    is_cat = F.col("kind") == "c"
+
+    def rank_map(kind: str) -> F.Column:
+        entry = F.when(F.col("kind") == kind, F.struct("value", "rank"))
+        return F.map_from_entries(F.collect_list(entry))
+
+    return ranked_entries.groupBy("user_id").agg(
+        F.sum(F.when(is_cat, F.col("purchases"))).cast("bigint").alias("purchases"),
+        F.sum(F.when(is_cat, F.col("total_amount"))).cast(TOTAL_TYPE).alias("total_amount"),
+        rank_map("c").alias("category_rank_map"),
+        rank_map("v").alias("vendor_rank_map"),
+    )
+
+
+def scoring_profiles(cells: DataFrame) -> DataFrame:
+    """Scoring profiles from per (user, category, vendor) aggregates."""
     spend = spend_stats(cells).select("user_id", "purchases", "total_amount")
     cats = _as_map(category_ranks(cells), "transaction_type", "rank", "category_rank_map")
     vends = _as_map(vendor_ranks(cells), "vendor", "rank", "vendor_rank_map")

@@ -26,7 +26,8 @@ def profile_cells(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def scoring_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
-    return prof.scoring_profiles(profile_cells(spark, base_dir))
+    """Per-user purchases, total and rank maps from one pass over the history."""
+    return prof.scoring_profiles_from_rows(hist.profile_rows(history(spark, base_dir)))
 
 
 def parsed_requests(spark: SparkSession, base_dir: str) -> DataFrame:
