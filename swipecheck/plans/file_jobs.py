@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from swipecheck.functions.amounts import amount_ok
 from swipecheck.operators import messages as msg
 from swipecheck.operators import scoring
 from swipecheck.operators.generate import generate_transactions as generate
@@ -33,8 +34,6 @@ def screen_csv_files(spark: SparkSession, base_dir: str) -> DataFrame:
     for c in ("user_id", "amount", "transaction_type", "vendor"):
         cond = F.col(c).isNull() | (F.col(c) == "")
         missing = cond if missing is None else missing | cond
-    from swipecheck.functions.amounts import amount_ok
-
     error = (
         F.when(F.col("error").isNotNull(), F.col("error"))
         .when(missing, F.lit("missing_field"))
@@ -114,3 +113,31 @@ SELECT file_name, line_no, f[1] AS transaction_id, f[2] AS user_id, f[3] AS card
   CASE WHEN len(f) < 7 THEN 'short_line' END AS error
 FROM t
 """
+
+# Transaction file rows, with empty fields counted as missing, scored against the history.
+SCREEN_CSV_FILES_SQL = f"""
+WITH {common.PROFILE_ROWS_SQL},
+rows AS ({READ_TRANSACTIONS_CSV_SQL.replace("WITH l AS", "SELECT * FROM (WITH l AS", 1)})),
+q AS (
+  SELECT *, CASE WHEN error IS NOT NULL THEN error
+    WHEN coalesce(user_id, '') = '' OR coalesce(amount, '') = '' OR coalesce(transaction_type, '') = ''
+      OR coalesce(vendor, '') = '' THEN 'missing_field'
+    WHEN NOT regexp_full_match(amount, {common.AMOUNT_REGEX_SQL}) THEN 'bad_amount' END AS err
+  FROM rows
+),
+sc AS (
+  SELECT q.*, CASE WHEN q.err IS NULL THEN
+      (CASE WHEN cr.r IS NOT NULL THEN 25 ELSE 0 END) + (CASE WHEN vr.r IS NOT NULL THEN 15 ELSE 0 END)
+      + (CASE WHEN (ss.s > 0 AND CAST(q.amount AS DECIMAL(18,2)) * ss.n < 2 * ss.s)
+               OR (ss.s < 0 AND CAST(q.amount AS DECIMAL(18,2)) * ss.n > 2 * ss.s) THEN 15 ELSE 0 END)
+      + coalesce(28.0 / pow(1.25, cr.r - 1), 0) + coalesce(17.0 / pow(1.1, vr.r - 1), 0) END AS raw
+  FROM q
+  LEFT JOIN ss ON ss.user_id = q.user_id
+  LEFT JOIN cr ON cr.user_id = q.user_id AND cr.transaction_type = q.transaction_type
+  LEFT JOIN vr ON vr.user_id = q.user_id AND vr.vendor = q.vendor
+)
+SELECT file_name, line_no, transaction_id, user_id, round(raw, 6) AS score,
+  CASE WHEN err IS NULL THEN CASE WHEN raw >= 65 THEN 'APPROVED' ELSE 'REJECTED' END END AS approval_status,
+  err AS error
+FROM sc
+"""

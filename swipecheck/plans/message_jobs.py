@@ -194,3 +194,54 @@ SELECT o.event_id, r.key AS record_key, CAST(e.key AS INTEGER) AS record_pos,
 FROM o, json_each(o.j, '$.records') AS r, json_each(r.value) AS e
 WHERE o.j IS NOT NULL AND r.type = 'ARRAY'
 """
+
+DECODE_PAYLOADS_SQL = f"""
+WITH f AS ({FLATTEN_DELIVERIES_SQL}),
+b AS (
+  SELECT event_id, record_key, record_pos,
+    CASE WHEN regexp_full_match(value_b64, '(?:[A-Za-z0-9+/]{{4}})*(?:[A-Za-z0-9+/]{{2}}==|[A-Za-z0-9+/]{{3}}=)?')
+         THEN from_base64(value_b64) END AS raw
+  FROM f
+),
+t AS (SELECT *, try(decode(raw)) AS payload FROM b)
+SELECT event_id, record_key, record_pos, payload, CASE WHEN payload IS NULL THEN 'bad_payload' END AS error
+FROM t
+"""
+
+
+# Requests carried by envelopes, parsed and scored as request messages are.
+SCREEN_DELIVERY_EVENTS_SQL = f"""
+WITH {common.PROFILE_ROWS_SQL},
+dp AS ({DECODE_PAYLOADS_SQL}),
+rq_valid AS (SELECT *, CASE WHEN json_valid(payload) THEN payload END AS jt FROM dp),
+rq_obj AS (SELECT *, CASE WHEN regexp_matches(jt, '^[ \\t\\n\\r]*\\{{') AND json_type(jt) = 'OBJECT' THEN jt END AS j FROM rq_valid),
+f AS (
+  SELECT event_id, record_key, record_pos, error AS decode_error, j IS NULL AS bad,
+    json_extract_string(j, '$.transaction_id') AS transaction_id, json_extract_string(j, '$.user_id') AS user_id,
+    json_extract_string(j, '$.card_number') AS card_number, json_extract_string(j, '$.amount') AS amount,
+    json_extract_string(j, '$.description') AS description, json_extract_string(j, '$.transaction_type') AS transaction_type,
+    json_extract_string(j, '$.vendor') AS vendor
+  FROM rq_obj
+),
+q AS (
+  SELECT *, CASE WHEN decode_error IS NOT NULL THEN decode_error WHEN bad THEN 'bad_json'
+    WHEN user_id IS NULL OR amount IS NULL OR transaction_type IS NULL OR vendor IS NULL THEN 'missing_field'
+    WHEN NOT regexp_full_match(amount, {common.AMOUNT_REGEX_SQL}) THEN 'bad_amount' END AS error
+  FROM f
+),
+sc AS (
+  SELECT q.*, CASE WHEN q.error IS NULL THEN
+      (CASE WHEN cr.r IS NOT NULL THEN 25 ELSE 0 END) + (CASE WHEN vr.r IS NOT NULL THEN 15 ELSE 0 END)
+      + (CASE WHEN (ss.s > 0 AND CAST(q.amount AS DECIMAL(18,2)) * ss.n < 2 * ss.s)
+               OR (ss.s < 0 AND CAST(q.amount AS DECIMAL(18,2)) * ss.n > 2 * ss.s) THEN 15 ELSE 0 END)
+      + coalesce(28.0 / pow(1.25, cr.r - 1), 0) + coalesce(17.0 / pow(1.1, vr.r - 1), 0) END AS raw
+  FROM q
+  LEFT JOIN ss ON ss.user_id = q.user_id
+  LEFT JOIN cr ON cr.user_id = q.user_id AND cr.transaction_type = q.transaction_type
+  LEFT JOIN vr ON vr.user_id = q.user_id AND vr.vendor = q.vendor
+)
+SELECT event_id, record_key, record_pos, transaction_id, user_id, card_number, amount, description, transaction_type,
+  vendor, round(raw, 6) AS score,
+  CASE WHEN error IS NULL THEN CASE WHEN raw >= 65 THEN 'APPROVED' ELSE 'REJECTED' END END AS approval_status, error
+FROM sc
+"""

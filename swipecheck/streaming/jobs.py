@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from decimal import Decimal, InvalidOperation
 from typing import Iterator
 
@@ -132,11 +133,6 @@ def screen_requests(
 # placed after every history row by adding this offset to an arrival counter.
 STREAM_ORDER_BASE = 1 << 62
 
-SEED_SCHEMA = (
-    "user_id string, purchases bigint, total_amount decimal(38,2), "
-    "cat_names array<string>, cat_counts array<bigint>, cat_first array<bigint>, "
-    "ven_names array<string>, ven_counts array<bigint>, ven_first array<bigint>"
-)
 STATE_SCHEMA = (
     "purchases bigint, total_amount string, arrivals bigint, "
     "cat_names array<string>, cat_counts array<bigint>, cat_first array<bigint>, "
@@ -162,10 +158,13 @@ def profile_seed(history: DataFrame) -> DataFrame:
             F.col("_i.first_seq").alias(p + "_first"),
         )
 
-    return (
-        spend.join(packed(prof.category_counts(cells), "transaction_type", "cat"), "user_id")
-        .join(packed(prof.vendor_counts(cells), "vendor", "ven"), "user_id")
+    seed = spend.join(packed(prof.category_counts(cells), "transaction_type", "cat"), "user_id").join(
+        packed(prof.vendor_counts(cells), "vendor", "ven"), "user_id"
     )
+    # One compact text column per user: it rides along with every request of
+    # the user but is parsed only when the user's state is first created.
+    body = F.to_json(F.struct(*[F.col(c) for c in seed.columns if c != "user_id"]))
+    return seed.select("user_id", body.alias("seed"))
 
 
 def _rank(names: list, counts: list, firsts: list, value: str) -> int | None:
@@ -195,12 +194,13 @@ def _decide_with_state(rules: ScoringRules):
             (n, total, arrivals, cn, cc, cf, vn, vc, vf) = state.get
             total = Decimal(total)
         else:
-            first = rows.iloc[0]
-            n = 0 if pd.isna(first["purchases"]) else int(first["purchases"])
-            total = Decimal(0) if first["total_amount"] is None or pd.isna(first["total_amount"]) else Decimal(str(first["total_amount"]))
+            seed = rows["seed"].iloc[0]
+            p = json.loads(seed, parse_float=Decimal) if isinstance(seed, str) else {}
+            n = int(p.get("purchases", 0))
+            total = Decimal(str(p.get("total_amount", 0)))
             arrivals = 0
-            cn, cc, cf = _as_list(first["cat_names"]), _as_list(first["cat_counts"]), _as_list(first["cat_first"])
-            vn, vc, vf = _as_list(first["ven_names"]), _as_list(first["ven_counts"]), _as_list(first["ven_first"])
+            cn, cc, cf = _as_list(p.get("cat_names")), _as_list(p.get("cat_counts")), _as_list(p.get("cat_first"))
+            vn, vc, vf = _as_list(p.get("ven_names")), _as_list(p.get("ven_counts")), _as_list(p.get("ven_first"))
         cn, cc, cf = list(cn), [int(x) for x in cc], [int(x) for x in cf]
         vn, vc, vf = list(vn), [int(x) for x in vc], [int(x) for x in vf]
         scores, statuses = [], []

@@ -45,6 +45,9 @@ CASES = {
     "upsert_by_key": (report_jobs.upsert_by_key, report_jobs.UPSERT_BY_KEY_SQL),
     "history_quality_report": (report_jobs.history_quality_report, report_jobs.HISTORY_QUALITY_REPORT_SQL),
     "read_transactions_csv": (file_jobs.read_transactions_csv, file_jobs.READ_TRANSACTIONS_CSV_SQL),
+    "screen_csv_files": (file_jobs.screen_csv_files, file_jobs.SCREEN_CSV_FILES_SQL),
+    "decode_payloads": (message_jobs.decode_payloads, message_jobs.DECODE_PAYLOADS_SQL),
+    "screen_delivery_events": (message_jobs.screen_delivery_events, message_jobs.SCREEN_DELIVERY_EVENTS_SQL),
 }
 
 
@@ -54,7 +57,8 @@ def test_matches_reference_sql(spark, sf01, name):
     assert_same(job(spark, sf01), sql, sf01)
 
 
-@pytest.mark.parametrize("name", ["decide", "parse_request_json", "read_transactions_csv", "upsert_by_key", "word_counts", "history_quality_report", "backfill_decisions"])
+@pytest.mark.parametrize("name", ["decide", "parse_request_json", "read_transactions_csv", "upsert_by_key", "word_counts",
+     "history_quality_report", "backfill_decisions", "screen_csv_files", "screen_delivery_events", "upsert_decisions"])
 def test_odd_tables(spark, odd, name):
     """Tables with nulls, repeated rows and repeated keys give the same answers."""
     job, sql = CASES[name]
