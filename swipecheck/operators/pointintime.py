@@ -29,6 +29,7 @@ from swipecheck.functions.amounts import amount_value
 from swipecheck.operators.history import current_rows, request_error
 from swipecheck.operators.scoring import DEFAULT_RULES, ScoringRules, raw_score
 from swipecheck.schemas import TOTAL_TYPE
+from swipecheck.session import checkpoint_root
 
 HOUR_MICROS = 3_600_000_000
 
@@ -68,9 +69,8 @@ def _level_entries(rows: DataFrame, occ: str, first: str, prefix: str) -> DataFr
     )
 
 
-def _rank_at_time(rows: DataFrame, occ: str, first: str, prefix: str) -> DataFrame:
+def _rank_at_time(rows: DataFrame, levels: DataFrame, occ: str, first: str, prefix: str) -> DataFrame:
     """Add ``{prefix}_rank``: the value's rank among the user's values just before the row."""
-    levels = _level_entries(rows, occ, first, prefix)
     k = F.col(occ) - 1
     joined = rows.withColumn(prefix + "_k", k).join(levels, ["user_id", prefix + "_k"], "left")
     T, f = F.col("seq"), F.col(first)
@@ -92,6 +92,7 @@ def decide_point_in_time(
     never enter anyone's history.  The stored approval status is ignored.
     """
     bucket = bucket if bucket is not None else hour_bucket()
+    checkpoint_root(history.sparkSession)
     cur = current_rows(
         history.select("transaction_id", "user_id", "transaction_type", "vendor", "amount", "seq", "created_at")
     )
@@ -106,10 +107,13 @@ def decide_point_in_time(
         amount_value("amount").alias("a"),
         bucket.alias("b"),
     )
+    # Cut lineage where a result feeds several branches, so the history is
+    # read and de-duplicated once (reliable checkpoints survive lost executors).
+    good = good.checkpoint(eager=True)
 
     cells = good.groupBy("user_id", "b", "transaction_type", "vendor").agg(
         F.count(F.lit(1)).alias("n"), F.sum("a").alias("s"), F.min("seq").alias("f")
-    )
+    ).checkpoint(eager=True)
     wb = Window.partitionBy("user_id").orderBy("b").rowsBetween(Window.unboundedPreceding, -1)
     user_ctx = (
         cells.groupBy("user_id", "b")
@@ -141,8 +145,12 @@ def decide_point_in_time(
         cat_ctx["first"].alias("cat_first"),
         (ven_ctx["off"] + F.row_number().over(ven_w)).alias("ven_occ"),
         ven_ctx["first"].alias("ven_first"),
+    ).checkpoint(eager=True)
+    cat_levels = _level_entries(timed, "cat_occ", "cat_first", "cat")
+    ven_levels = _level_entries(timed, "ven_occ", "ven_first", "ven")
+    ranked = _rank_at_time(
+        _rank_at_time(timed, cat_levels, "cat_occ", "cat_first", "cat"), ven_levels, "ven_occ", "ven_first", "ven"
     )
-    ranked = _rank_at_time(_rank_at_time(timed, "cat_occ", "cat_first", "cat"), "ven_occ", "ven_first", "ven")
     raw = raw_score(F.col("amount"), F.col("n_before"), F.col("s_before"), F.col("cat_rank"), F.col("ven_rank"), rules)
     decided = ranked.select(
         "transaction_id",
