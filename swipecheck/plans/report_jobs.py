@@ -100,6 +100,36 @@ def append_decisions_by_name(spark: SparkSession, base_dir: str, split_offset: i
     return spark.table(name).select(*DECISION_FIELDS)
 
 
+def category_vendor_mismatches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current history rows whose vendor the vendor list files under another category.
+
+    One row per (vendor, transaction_type) with the vendor's listed category and
+    the number of current rows; categories compare as exact strings, so case or
+    space variants of a category show up here too.  Vendors missing from the
+    list are not reported.  The vendor list is a small fixed table; Spark
+    broadcasts it when its measured size is under the broadcast threshold.
+    """
+    cur = hist.current_rows(common.history(spark, base_dir)).where(F.col("vendor").isNotNull())
+    listed = common.table(spark, base_dir, "vendor_catalog").select("vendor", F.col("category").alias("listed_category"))
+    joined = cur.join(listed, "vendor")
+    return (
+        joined.where(~F.col("transaction_type").eqNullSafe(F.col("listed_category")))
+        .groupBy("vendor", "transaction_type", "listed_category")
+        .agg(F.count(F.lit(1)).alias("rows"))
+    )
+
+
+CATEGORY_VENDOR_MISMATCHES_SQL = """
+WITH cur AS (
+  SELECT * FROM txn_history QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY seq DESC) = 1
+)
+SELECT c.vendor, c.transaction_type, v.category AS listed_category, count(*) AS rows
+FROM cur c JOIN vendor_catalog v ON v.vendor = c.vendor
+WHERE c.transaction_type IS DISTINCT FROM v.category
+GROUP BY ALL
+"""
+
+
 def report_columns() -> list[str]:
     return list(REPORT_COLUMNS)
 

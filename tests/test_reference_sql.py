@@ -44,6 +44,7 @@ CASES = {
     "upsert_decisions": (report_jobs.upsert_decisions, report_jobs.UPSERT_DECISIONS_SQL),
     "upsert_by_key": (report_jobs.upsert_by_key, report_jobs.UPSERT_BY_KEY_SQL),
     "history_quality_report": (report_jobs.history_quality_report, report_jobs.HISTORY_QUALITY_REPORT_SQL),
+    "category_vendor_mismatches": (report_jobs.category_vendor_mismatches, report_jobs.CATEGORY_VENDOR_MISMATCHES_SQL),
     "read_transactions_csv": (file_jobs.read_transactions_csv, file_jobs.READ_TRANSACTIONS_CSV_SQL),
     "screen_csv_files": (file_jobs.screen_csv_files, file_jobs.SCREEN_CSV_FILES_SQL),
     "decode_payloads": (message_jobs.decode_payloads, message_jobs.DECODE_PAYLOADS_SQL),
