@@ -48,3 +48,41 @@ def object_fields(text: Column, names: list[str]) -> tuple[Column, list[Column]]
     """Parse ``text`` once and return (variant, [field columns]) for ``names``."""
     v = parse_object(text)
     return v, [field_text(text, v, n).alias(n) for n in names]
+
+
+def parse_json_records(df, column: str, fields: list[str], keep: list[str] | None = None):
+    """JSON object text in ``column`` to declared string columns plus a ``_corrupt`` flag.
+
+    A value that is not a JSON object gives null fields with ``_corrupt`` true and
+    keeps its original text in ``_raw``.
+    """
+    keep = keep or []
+    v, cols = object_fields(F.col(column), fields)
+    return df.select(*keep, F.col(column).alias("_raw"), v.isNull().alias("_corrupt"), *cols)
+
+
+def _variant_type_to_ddl(t: str) -> str:
+    """Turn a variant schema string (OBJECT<a: STRING, ...>) into Spark DDL types."""
+    return (
+        t.replace("OBJECT<", "STRUCT<")
+        .replace("VOID", "STRING")
+        .replace("VARIANT", "STRING")
+    )
+
+
+def infer_json_records(df, column: str):
+    """Parse JSON object text in ``column`` into columns with a schema inferred from the data.
+
+    The schema is merged across all rows by a distributed aggregate
+    (``schema_of_variant_agg``); only the resulting schema string reaches the
+    driver.  Fields come out in alphabetical order, so append the result to a
+    table by column name.
+    """
+    text = F.col(column)
+    v = parse_object(text)
+    schema = df.select(F.schema_of_variant_agg(v).alias("s")).first()["s"]
+    if schema is None or not schema.startswith("OBJECT<"):
+        return df.select(F.lit(None).alias("_empty")).where(F.lit(False))
+    ddl = _variant_type_to_ddl(schema)
+    parsed = df.select(v.isNotNull().alias("_ok"), F.from_json(text, ddl).alias("_r"))
+    return parsed.where("_ok").select("_r.*")
