@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from swipecheck.functions.json_fields import infer_json_records
 from swipecheck.operators import history as hist
 from swipecheck.operators import messages as msg
 from swipecheck.operators import profiles as prof
@@ -85,6 +86,33 @@ def ingest_overwrite(stream: DataFrame, table: str, location: str, checkpoint: s
     run_to_end(stream.writeStream.foreachBatch(handle), checkpoint)
 
 
+def ingest_inferred_json(stream: DataFrame, folder: str, checkpoint: str) -> None:
+    """Load JSON object messages with a schema inferred from each non-empty micro-batch.
+
+    Each batch is written to its own partition; read the folder with
+    ``mergeSchema`` so batches with different fields line up by name.
+    """
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
+        text = batch.select(F.col("value").cast("string").alias("_t"))
+        write_batch(infer_json_records(text, "_t"), folder, batch_id)
+
+    run_to_end(stream.writeStream.foreachBatch(handle), checkpoint)
+
+
+def preview_stream(stream: DataFrame, rows: int = 20, interval: str = "5 seconds"):
+    """Print the first rows of every micro-batch to the console, as a smoke view of a topic."""
+    return (
+        stream.writeStream.format("console")
+        .option("numRows", rows)
+        .option("truncate", False)
+        .trigger(processingTime=interval)
+        .start()
+    )
+
+
 # --- Screening ------------------------------------------------------------------
 
 
@@ -97,7 +125,7 @@ def profiles_for_users(history: DataFrame, users: DataFrame) -> DataFrame:
     """
     touched = history.join(users, "user_id", "left_semi").select("transaction_id").distinct()
     rows = hist.profile_rows(history.join(touched, "transaction_id", "left_semi"))
-    return prof.scoring_profiles(prof.profile_cells(rows.join(users, "user_id", "left_semi")))
+    return prof.scoring_profiles_from_rows(rows.join(users, "user_id", "left_semi"))
 
 
 def screen_requests(

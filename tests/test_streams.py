@@ -120,3 +120,11 @@ def test_stateful_decide_matches_growing_history(spark, sf01):
     SELECT "partition", "offset", transaction_id, user_id, NULL, NULL, error FROM parsed WHERE error IS NOT NULL
     """
     assert_same(got.select("partition", "offset", "transaction_id", "user_id", "score", "approval_status", "error"), sql, sf01)
+
+
+def test_inferred_ingest_matches_decision_table(spark, sf001):
+    root = tempfile.mkdtemp(prefix="infer-")
+    stream = stream_topic_files(spark, sf001, "decision_messages.parquet", max_files_per_trigger=1)
+    jobs.ingest_inferred_json(stream, root + "/out", root + "/ck")
+    got = spark.read.option("mergeSchema", True).parquet(root + "/out").select(*DECISION_FIELDS)
+    same_rows(got, common.decision_table(spark, sf001).select(*DECISION_FIELDS))
