@@ -173,26 +173,53 @@ OUTPUT_SCHEMA = (
 
 
 def profile_seed(history: DataFrame) -> DataFrame:
-    """Per user: purchases, total, and per category / vendor the count and first seq."""
-    cells = prof.profile_cells(hist.profile_rows(history))
-    spend = prof.spend_stats(cells).select("user_id", "purchases", "total_amount")
-
-    def packed(counts: DataFrame, value: str, p: str) -> DataFrame:
-        items = F.array_sort(F.collect_list(F.struct(value, "purchases", "first_seq")))
-        return counts.groupBy("user_id").agg(items.alias("_i")).select(
-            "user_id",
-            F.col("_i." + value).alias(p + "_names"),
-            F.col("_i.purchases").alias(p + "_counts"),
-            F.col("_i.first_seq").alias(p + "_first"),
-        )
+    """Per user: purchases, total, and per category / vendor the count and first seq.
+
+    One chain over one scan: each profile row yields a category and a vendor
+    entry, entries are counted per (user, kind, value) with map-side partial
+    aggregation, then packed per user.  The result is one compact JSON text per
+    user; it rides along with every request of the user but is parsed only when
+    the user's state is first created.
+    """
+    prows = hist.profile_rows(history)
+    entries = prows.select(
+        "user_id",
+        "amount_value",
+        "seq",
+        F.explode(
+            F.array(
+                F.struct(F.lit("c").alias("kind"), F.col("transaction_type").alias("value")),
+                F.struct(F.lit("v").alias("kind"), F.col("vendor").alias("value")),
+            )
+        ).alias("e"),
+    ).select("user_id", "amount_value", "seq", "e.kind", "e.value")
+    counted = entries.groupBy("user_id", "kind", "value").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("amount_value").alias("s"), F.min("seq").alias("f")
+    )
+    is_cat = F.col("kind") == "c"
 
-    seed = spend.join(packed(prof.category_counts(cells), "transaction_type", "cat"), "user_id").join(
-        packed(prof.vendor_counts(cells), "vendor", "ven"), "user_id"
+    def items(kind: str):
+        return F.array_sort(F.collect_list(F.when(F.col("kind") == kind, F.struct("value", "n", "f"))))
+
+    per_user = counted.groupBy("user_id").agg(
+        F.sum(F.when(is_cat, F.col("n"))).cast("bigint").alias("purchases"),
+        F.sum(F.when(is_cat, F.col("s"))).cast("decimal(38,2)").alias("total_amount"),
+        items("c").alias("c"),
+        items("v").alias("v"),
+    )
+    body = F.to_json(
+        F.struct(
+            "purchases",
+            "total_amount",
+            F.col("c.value").alias("cat_names"),
+            F.col("c.n").alias("cat_counts"),
+            F.col("c.f").alias("cat_first"),
+            F.col("v.value").alias("ven_names"),
+            F.col("v.n").alias("ven_counts"),
+            F.col("v.f").alias("ven_first"),
+        )
     )
-    # One compact text column per user: it rides along with every request of
-    # the user but is parsed only when the user's state is first created.
-    body = F.to_json(F.struct(*[F.col(c) for c in seed.columns if c != "user_id"]))
-    return seed.select("user_id", body.alias("seed"))
+    return per_user.select("user_id", body.alias("seed"))
 
 
 def _rank(names: list, counts: list, firsts: list, value: str) -> int | None:
