@@ -29,7 +29,7 @@ from swipecheck.functions.amounts import amount_value
 from swipecheck.operators.history import current_rows, request_error
 from swipecheck.operators.scoring import DEFAULT_RULES, ScoringRules, raw_score
 from swipecheck.schemas import TOTAL_TYPE
-from swipecheck.session import checkpoint_root
+from swipecheck.session import materialize
 
 HOUR_MICROS = 3_600_000_000
 
@@ -92,7 +92,6 @@ def decide_point_in_time(
     never enter anyone's history.  The stored approval status is ignored.
     """
     bucket = bucket if bucket is not None else hour_bucket()
-    checkpoint_root(history.sparkSession)
     cur = current_rows(
         history.select("transaction_id", "user_id", "transaction_type", "vendor", "amount", "seq", "created_at")
     )
@@ -108,12 +107,15 @@ def decide_point_in_time(
         bucket.alias("b"),
     )
     # Cut lineage where a result feeds several branches, so the history is
-    # read and de-duplicated once (reliable checkpoints survive lost executors).
-    good = good.checkpoint(eager=True)
-
-    cells = good.groupBy("user_id", "b", "transaction_type", "vendor").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("a").alias("s"), F.min("seq").alias("f")
-    ).checkpoint(eager=True)
+    # read and de-duplicated once; the tables live in shared storage.
+    good = materialize(good, "backfill-rows")
+
+    cells = materialize(
+        good.groupBy("user_id", "b", "transaction_type", "vendor").agg(
+            F.count(F.lit(1)).alias("n"), F.sum("a").alias("s"), F.min("seq").alias("f")
+        ),
+        "backfill-cells",
+    )
     wb = Window.partitionBy("user_id").orderBy("b").rowsBetween(Window.unboundedPreceding, -1)
     user_ctx = (
         cells.groupBy("user_id", "b")
@@ -145,7 +147,8 @@ def decide_point_in_time(
         cat_ctx["first"].alias("cat_first"),
         (ven_ctx["off"] + F.row_number().over(ven_w)).alias("ven_occ"),
         ven_ctx["first"].alias("ven_first"),
-    ).checkpoint(eager=True)
+    )
+    timed = materialize(timed, "backfill-timed")
     cat_levels = _level_entries(timed, "cat_occ", "cat_first", "cat")
     ven_levels = _level_entries(timed, "ven_occ", "ven_first", "ven")
     ranked = _rank_at_time(
