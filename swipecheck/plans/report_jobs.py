@@ -87,16 +87,16 @@ def upsert_decisions(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
-def append_decisions_by_name(spark: SparkSession, base_dir: str, split_offset: int = 1000) -> DataFrame:
-    """Append a later batch of decisions, columns in another order, to the decision table by name."""
-    msgs = common.table(spark, base_dir, "decision_messages")
-    name = "decisions_" + scratch_path(spark, "t").rsplit("-", 1)[1]
+def append_batches_by_name(spark: SparkSession, batches: list[DataFrame]) -> DataFrame:
+    """Create an empty decision table, append each batch by column name and read it back.
+
+    Columns are matched by name, so a batch may list them in any order.
+    """
     location = scratch_path(spark, "decision_table")
+    name = "decisions_" + location.rsplit("-", 1)[1]
     catalog.recreate_table(spark, name, DECISION_FIELDS, "parquet", location)
-    first = parse_decisions(msgs.where(F.col("offset") < split_offset))
-    later = parse_decisions(msgs.where(F.col("offset") >= split_offset))
-    catalog.append_by_name(first, name)
-    catalog.append_by_name(later.select(*sorted(later.columns)), name)
+    for batch in batches:
+        catalog.append_by_name(batch, name)
     return spark.table(name).select(*DECISION_FIELDS)
 
 

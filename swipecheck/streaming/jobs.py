@@ -62,7 +62,8 @@ def ingest_text_table(stream: DataFrame, table: str, location: str, checkpoint:
     cols = ", ".join(f"`{c}` string" for c in CLICK_FIELDS)
     spark.sql(f"DROP TABLE IF EXISTS {table}")
     spark.sql(
-        f"CREATE TABLE {table} ({cols}, batch_id bigint) USING csv PARTITIONED BY (batch_id) LOCATION '{location}'"
+        f"CREATE TABLE {table} ({cols}, batch_id bigint) USING csv{catalog.TEXT_TABLE_OPTIONS} "
+        f"PARTITIONED BY (batch_id) LOCATION '{location}'"
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:

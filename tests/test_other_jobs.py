@@ -135,8 +135,9 @@ def test_table_writes(spark, sf001):
     short = message_jobs.parse_short_txns(spark, sf001)
     loaded = file_jobs.load_short_txn_table(spark, sf001)
     assert rows_of(tuple(r) for r in loaded.collect()) == rows_of(tuple(r)[2:6] for r in short.collect())
-    appended = report_jobs.append_decisions_by_name(spark, sf001)
     table = common.decision_table(spark, sf001).select(*DECISION_FIELDS)
+    first, later = table.where("user_id < '5'"), table.where("NOT (user_id < '5') OR user_id IS NULL")
+    appended = report_jobs.append_batches_by_name(spark, [first, later.select(*reversed(later.columns))])
     assert rows_of(tuple(r) for r in appended.collect()) == rows_of(tuple(r) for r in table.collect())
 
 
