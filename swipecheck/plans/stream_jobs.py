@@ -8,7 +8,6 @@ the final sink as a DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from swipecheck.plans import common
 from swipecheck.schemas import CLICK_FIELDS, CLICK_TOPIC, DECISION_FIELDS, DECISION_TOPIC, REQUEST_TOPIC, SHORT_TXN_TOPIC, TEXT_TOPIC, TXN_FIELDS

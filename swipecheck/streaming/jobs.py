@@ -7,7 +7,7 @@ from decimal import Decimal, InvalidOperation
 from typing import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
@@ -17,7 +17,7 @@ from swipecheck.operators import messages as msg
 from swipecheck.operators import profiles as prof
 from swipecheck.operators import scoring
 from swipecheck.operators.scoring import DEFAULT_RULES, ScoringRules
-from swipecheck.schemas import CLICK_FIELDS, DECISION_FIELDS, DECISION_TOPIC, SHORT_TXN_FIELDS, TXN_FIELDS
+from swipecheck.schemas import CLICK_FIELDS, DECISION_FIELDS, DECISION_TOPIC, SHORT_TXN_FIELDS
 from swipecheck.sources import catalog
 from swipecheck.sources.topics import write_topic_files
 from swipecheck.streaming.sinks import batch_id_column, run_to_end, write_batch

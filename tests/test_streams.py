@@ -8,7 +8,6 @@ import tempfile
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from swipecheck.operators import messages as msg
 from swipecheck.plans import common, scoring_jobs, stream_jobs
 from swipecheck.plans.common import PARSED_REQUESTS_SQL, PROFILE_ROWS_SQL
 from swipecheck.schemas import DECISION_FIELDS, REQUEST_TOPIC, TXN_FIELDS
