@@ -17,7 +17,7 @@ from swipecheck.streaming import jobs
 from swipecheck.streaming.sinks import read_batches, run_to_end
 
 
-def topic_stream(spark: SparkSession, base_dir: str, table: str, topics: list[str]) -> DataFrame:
+def _topic_stream(spark: SparkSession, base_dir: str, table: str, topics: list[str]) -> DataFrame:
     return stream_topic_files(spark, base_dir, f"{table}.parquet", topics=topics, max_files_per_trigger=1)
 
 
@@ -30,7 +30,7 @@ def ingest_decision_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     root = scratch_path(spark, "ingest_decisions")
     table = _table_name("decisions", root)
     jobs.ingest_decisions(
-        topic_stream(spark, base_dir, "decision_messages", [DECISION_TOPIC]),
+        _topic_stream(spark, base_dir, "decision_messages", [DECISION_TOPIC]),
         table, root + "/table", root + "/quarantine", root + "/checkpoint",
     )
     return spark.table(table).select(*DECISION_FIELDS)
@@ -41,7 +41,7 @@ def ingest_click_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     root = scratch_path(spark, "ingest_clicks")
     table = _table_name("clicks", root)
     jobs.ingest_text_table(
-        topic_stream(spark, base_dir, "line_messages", [CLICK_TOPIC]), table, root + "/table", root + "/checkpoint"
+        _topic_stream(spark, base_dir, "line_messages", [CLICK_TOPIC]), table, root + "/table", root + "/checkpoint"
     )
     return spark.table(table).select(*CLICK_FIELDS)
 
@@ -51,7 +51,7 @@ def ingest_short_txn_overwrite(spark: SparkSession, base_dir: str) -> DataFrame:
     root = scratch_path(spark, "ingest_short_txns")
     table = _table_name("short_txns", root)
     jobs.ingest_overwrite(
-        topic_stream(spark, base_dir, "line_messages", [SHORT_TXN_TOPIC]), table, root + "/table", root + "/checkpoint"
+        _topic_stream(spark, base_dir, "line_messages", [SHORT_TXN_TOPIC]), table, root + "/table", root + "/checkpoint"
     )
     return spark.table(table)
 
@@ -60,7 +60,7 @@ def screen_request_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Decide streamed requests against the stored history and publish the decisions."""
     root = scratch_path(spark, "screen_requests")
     jobs.screen_requests(
-        topic_stream(spark, base_dir, "request_messages", [REQUEST_TOPIC]),
+        _topic_stream(spark, base_dir, "request_messages", [REQUEST_TOPIC]),
         lambda: common.history(spark, base_dir),
         root + "/decided", root + "/decision_topic", root + "/checkpoint",
     )
@@ -74,7 +74,7 @@ def stateful_stream_decide(spark: SparkSession, base_dir: str) -> DataFrame:
     root = scratch_path(spark, "stateful_decide")
     jobs.profile_seed(common.history(spark, base_dir)).write.parquet(root + "/seed")
     seed = spark.read.parquet(root + "/seed")
-    decided = jobs.stateful_decide(topic_stream(spark, base_dir, "request_messages", [REQUEST_TOPIC]), seed)
+    decided = jobs.stateful_decide(_topic_stream(spark, base_dir, "request_messages", [REQUEST_TOPIC]), seed)
     run_to_end(decided.writeStream.format("parquet").option("path", root + "/decided").outputMode("append"), root + "/checkpoint")
     return spark.read.parquet(root + "/decided")
 
@@ -82,7 +82,7 @@ def stateful_stream_decide(spark: SparkSession, base_dir: str) -> DataFrame:
 def stream_word_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Word counts of each micro-batch of the text topic (batch_id, word, n)."""
     root = scratch_path(spark, "word_counts")
-    jobs.batch_word_counts(topic_stream(spark, base_dir, "line_messages", [TEXT_TOPIC]), root + "/out", root + "/checkpoint")
+    jobs.batch_word_counts(_topic_stream(spark, base_dir, "line_messages", [TEXT_TOPIC]), root + "/out", root + "/checkpoint")
     return read_batches(spark, root + "/out", keep_batch_id=True).select("batch_id", "word", "n")
 
 
@@ -98,7 +98,7 @@ def stream_status_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Running counts of decisions and distinct users per approval status."""
     root = scratch_path(spark, "status_counts")
     jobs.running_status_counts(
-        topic_stream(spark, base_dir, "decision_messages", [DECISION_TOPIC]), root + "/updates", root + "/checkpoint"
+        _topic_stream(spark, base_dir, "decision_messages", [DECISION_TOPIC]), root + "/updates", root + "/checkpoint"
     )
     return jobs.status_counts_from_updates(read_batches(spark, root + "/updates", keep_batch_id=True))
 
@@ -106,6 +106,6 @@ def stream_status_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 def stream_dedupe_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     """The request topic without redelivered copies that arrive within a day of the first."""
     root = scratch_path(spark, "dedupe_requests")
-    deduped = jobs.dedupe_requests(topic_stream(spark, base_dir, "request_messages", [REQUEST_TOPIC]))
+    deduped = jobs.dedupe_requests(_topic_stream(spark, base_dir, "request_messages", [REQUEST_TOPIC]))
     run_to_end(deduped.writeStream.format("parquet").option("path", root + "/out").outputMode("append"), root + "/checkpoint")
     return spark.read.parquet(root + "/out").select("key", "value", "topic", "partition", "offset", "timestamp")
