@@ -18,7 +18,9 @@ def catalogue() -> dict[str, Job]:
         for name in dir(module):
             fn = getattr(module, name)
             if callable(fn) and getattr(fn, "__module__", None) == module.__name__ and not name.startswith("_"):
-                params = list(getattr(fn, "__code__", None).co_varnames[:2]) if hasattr(fn, "__code__") else []
-                if params == ["spark", "base_dir"]:
+                code = getattr(fn, "__code__", None)
+                params = list(code.co_varnames[: code.co_argcount]) if code else []
+                required = code.co_argcount - len(fn.__defaults__ or ()) if code else 0
+                if params[:2] == ["spark", "base_dir"] and required == 2:
                     jobs[name] = fn
     return jobs

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from swipecheck.operators import approx, reports
 from swipecheck.operators import history as hist
-from swipecheck.operators.history import latest_per_key
-from swipecheck.operators.messages import parse_decisions
-from swipecheck.plans import common
+from swipecheck.plans import common, stream_jobs
+from swipecheck.streaming import jobs as stream_ops
 from swipecheck.schemas import DECISION_FIELDS
 from swipecheck.session import scratch_path
 from swipecheck.sources import catalog
@@ -74,17 +73,15 @@ def upsert_by_key(spark: SparkSession, base_dir: str) -> DataFrame:
 def upsert_decisions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Keep one decision per transaction id, the latest (timestamp, partition, offset) winning.
 
-    Reducing is idempotent, so replaying a micro-batch (appending its messages
-    again) and reducing gives the same table.
+    The decision topic streams into a log whose micro-batches overwrite their
+    own partitions, so a replayed micro-batch changes nothing; the reduced
+    key-value table is then written and returned.
     """
-    msgs = common.table(spark, base_dir, "decision_messages")
-    parsed = parse_decisions(msgs, keep=["timestamp", "partition", "offset"]).where(
-        F.col("transaction_id").isNotNull()
-    )
-    latest = latest_per_key(parsed, "transaction_id", ["timestamp", "partition", "offset"])
-    out = scratch_path(spark, "decision_items")
-    latest.select(*DECISION_FIELDS, "partition", "offset").write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    root = scratch_path(spark, "decision_items")
+    stream_ops.log_decisions(stream_jobs.topic_stream(spark, base_dir, "decision_messages", ["txn-decisions"]), root + "/log", root + "/checkpoint")
+    items = stream_ops.current_items(spark.read.parquet(root + "/log"))
+    items.write.mode("overwrite").parquet(root + "/items")
+    return spark.read.parquet(root + "/items")
 
 
 def append_batches_by_name(spark: SparkSession, batches: list[DataFrame]) -> DataFrame:

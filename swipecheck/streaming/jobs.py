@@ -114,6 +114,26 @@ def preview_stream(stream: DataFrame, rows: int = 20, interval: str = "5 seconds
     )
 
 
+def log_decisions(stream: DataFrame, log: str, checkpoint: str) -> None:
+    """Append each micro-batch of parsed decisions, with their position, to a decision log.
+
+    A replayed micro-batch overwrites its own partition of the log, so the log
+    never holds a message twice.
+    """
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        parsed = msg.parse_decisions(batch, keep=["timestamp", "partition", "offset"])
+        write_batch(parsed.where(F.col("transaction_id").isNotNull()), log, batch_id)
+
+    run_to_end(stream.writeStream.foreachBatch(handle), checkpoint)
+
+
+def current_items(log: DataFrame) -> DataFrame:
+    """The key-value view of a decision log: per transaction id the latest (timestamp, partition, offset)."""
+    latest = hist.latest_per_key(log.drop("batch_id"), "transaction_id", ["timestamp", "partition", "offset"])
+    return latest.select(*DECISION_FIELDS, "partition", "offset")
+
+
 # --- Screening ------------------------------------------------------------------
 
 

@@ -13,7 +13,7 @@ def test_catalogue_holds_the_jobs():
     jobs = catalogue()
     for name in ("decide", "backfill_decisions", "screen_request_stream", "decision_dashboard", "write_transactions_csv"):
         assert name in jobs
-    assert "_topic_stream" not in jobs
+    assert "topic_stream" not in jobs
 
 
 def test_run_one_job(spark, sf001, capsys):

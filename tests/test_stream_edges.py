@@ -7,6 +7,8 @@ import json
 import os
 import tempfile
 
+from pyspark.sql import functions as F
+
 from swipecheck.operators import history as hist
 from swipecheck.operators import profiles, scoring
 from swipecheck.operators import messages as msg
@@ -107,3 +109,33 @@ def test_stateful_state_carries_across_batches(spark):
     got = {r["offset"]: r for r in spark.read.parquet(root + "/out").collect()}
     assert got[0]["score"] == 0 and got[0]["approval_status"] == "REJECTED"
     assert got[1]["score"] == 100 and got[1]["approval_status"] == "APPROVED"
+
+
+def test_replayed_micro_batch_adds_nothing(spark, sf001):
+    """Remove the last commit so the final micro-batch runs again; the log and the items stay the same."""
+    topic = tempfile.mkdtemp(prefix="dec-")
+    root = tempfile.mkdtemp(prefix="run-")
+    src = spark.read.parquet(os.path.join(sf001, "decision_messages.parquet"))
+    for i, (lo, hi) in enumerate([(0, 30), (30, 10**9)]):
+        out = tempfile.mkdtemp(prefix="part-")
+        src.where((F.col("offset") >= lo) & (F.col("offset") < hi)).coalesce(1).write.mode("overwrite").parquet(out)
+        part = [f for f in os.listdir(out) if f.endswith(".parquet")][0]
+        os.rename(os.path.join(out, part), os.path.join(topic, f"{i}.parquet"))
+
+    def run():
+        stream = stream_topic_files(spark, topic, max_files_per_trigger=1)
+        jobs.log_decisions(stream, root + "/log", root + "/ck")
+
+    run()
+    first = sorted(map(tuple, spark.read.parquet(root + "/log").collect()), key=str)
+    commits = os.path.join(root, "ck", "commits")
+    last = max(int(f) for f in os.listdir(commits) if f.isdigit())
+    os.remove(os.path.join(commits, str(last)))
+    crc = os.path.join(commits, f".{last}.crc")
+    if os.path.exists(crc):
+        os.remove(crc)
+    run()
+    again = sorted(map(tuple, spark.read.parquet(root + "/log").collect()), key=str)
+    assert again == first
+    items = jobs.current_items(spark.read.parquet(root + "/log"))
+    assert items.count() == items.select("transaction_id").distinct().count()
