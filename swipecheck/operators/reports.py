@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from swipecheck.operators.ordering import with_positions
@@ -78,6 +78,11 @@ def sort_report(table: DataFrame, column: str = "amount", ascending: bool = True
 
 
 def preview(df: DataFrame, n: int = 20, order: Sequence[str] = ("partition", "offset")) -> DataFrame:
-    """The first ``n`` rows in ``order`` with their 1-based position (a distributed top-n)."""
+    """The first ``n`` rows in ``order`` with their 1-based position.
+
+    A distributed top-n (each task keeps its n smallest rows); numbering then
+    runs over at most ``n`` rows.
+    """
     top = df.orderBy(*order).limit(n)
-    return with_positions(top, [F.col(c).asc() for c in order]).select("position", *df.columns)
+    pos = F.row_number().over(Window.orderBy(*order)).cast("bigint")
+    return top.select(pos.alias("position"), *df.columns)
