@@ -386,8 +386,15 @@ def status_counts_from_updates(updates: DataFrame) -> DataFrame:
 
 
 def dedupe_requests(stream: DataFrame, wait: str = "1 day") -> DataFrame:
-    """Drop redelivered requests (same key and value bytes) arriving within ``wait`` of the first copy."""
-    return stream.withWatermark("timestamp", wait).dropDuplicatesWithinWatermark(["key", "value"])
+    """Drop redelivered requests (same key and value bytes) that arrive within ``wait`` of the first copy.
+
+    The wait is measured on arrival (the micro-batch's processing time), not on
+    the producer's timestamp, so a message that arrives late is still kept;
+    only copies are dropped.  State holds one entry per distinct message seen
+    within the wait.
+    """
+    arrived = stream.withColumn("_arrived", F.current_timestamp())
+    return arrived.withWatermark("_arrived", wait).dropDuplicatesWithinWatermark(["key", "value"]).drop("_arrived")
 
 
 def publish(records: DataFrame, folder: str) -> None:

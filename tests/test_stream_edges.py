@@ -21,10 +21,22 @@ from tests.test_scoring_cases import history_df
 T0 = dt.datetime(2026, 1, 1)
 
 
-def write_topic_file(spark, folder: str, name: str, rows: list[tuple]) -> None:
-    """rows: (topic, partition, offset, key text or None, value text or None)."""
+def write_topic_file(spark, folder: str, name: str, rows: list[tuple], shift: dict | None = None) -> None:
+    """rows: (topic, partition, offset, key text or None, value text or None).
+
+    ``shift`` moves the producer time of the message at a given offset by a timedelta.
+    """
+    shift = shift or {}
     data = [
-        (None if k is None else k.encode(), None if v is None else v.encode(), t, p, o, T0 + dt.timedelta(seconds=o), 0)
+        (
+            None if k is None else k.encode(),
+            None if v is None else v.encode(),
+            t,
+            p,
+            o,
+            T0 + dt.timedelta(seconds=o) + shift.get(o, dt.timedelta(0)),
+            0,
+        )
         for t, p, o, k, v in rows
     ]
     out = tempfile.mkdtemp(prefix="topicfile-")
@@ -139,3 +151,20 @@ def test_replayed_micro_batch_adds_nothing(spark, sf001):
     assert again == first
     items = jobs.current_items(spark.read.parquet(root + "/log"))
     assert items.count() == items.select("transaction_id").distinct().count()
+
+
+def test_dedupe_keeps_late_originals_and_drops_copies(spark):
+    topic = tempfile.mkdtemp(prefix="dup-")
+    root = tempfile.mkdtemp(prefix="run-")
+    first = request(0, "1", "Dining", "A", "1.00")
+    copy = (REQUEST_TOPIC, 1, 5, first[3], first[4])
+    late = request(1, "2", "Dining", "B", "2.00")
+    ten_days = dt.timedelta(days=10)
+    write_topic_file(spark, topic, "a.parquet", [first, request(2, "3", "Rent", "C", "3.00")], {0: ten_days, 2: ten_days})
+    # The copy arrives in the next batch; the other message was produced ten days before the first batch.
+    write_topic_file(spark, topic, "b.parquet", [copy, late], {5: ten_days})
+    stream = stream_topic_files(spark, topic, topics=[REQUEST_TOPIC], max_files_per_trigger=1)
+    deduped = jobs.dedupe_requests(stream)
+    run_to_end(deduped.writeStream.format("parquet").option("path", root + "/out").outputMode("append"), root + "/ck")
+    got = sorted((r["partition"], r["offset"]) for r in spark.read.parquet(root + "/out").collect())
+    assert got == [(0, 0), (0, 1), (0, 2)]
