@@ -108,17 +108,23 @@ def test_word_counts_are_per_batch(spark):
     assert got == [(0, "word", 1), (1, "word", 1)]
 
 
-def test_stateful_state_carries_across_batches(spark):
-    """A request in a later batch sees the requests of earlier batches."""
+def test_stateful_state_survives_a_restart(spark):
+    """A request after a restart is scored against the state saved before the stop."""
     topic = tempfile.mkdtemp(prefix="req-")
     root = tempfile.mkdtemp(prefix="run-")
     seed = jobs.profile_seed(history_df(spark).where("seq > 100"))
+
+    def run():
+        stream = stream_topic_files(spark, topic, topics=[REQUEST_TOPIC], max_files_per_trigger=1)
+        decided = jobs.stateful_decide(stream, seed)
+        run_to_end(decided.writeStream.format("parquet").option("path", root + "/out").outputMode("append"), root + "/ck")
+
     write_topic_file(spark, topic, "a.parquet", [request(0, "77", "Dining", "Noodle Yard", "10.00")])
+    run()
     write_topic_file(spark, topic, "b.parquet", [request(1, "77", "Dining", "Noodle Yard", "10.00")])
-    stream = stream_topic_files(spark, topic, topics=[REQUEST_TOPIC], max_files_per_trigger=1)
-    decided = jobs.stateful_decide(stream, seed)
-    run_to_end(decided.writeStream.format("parquet").option("path", root + "/out").outputMode("append"), root + "/ck")
+    run()
     got = {r["offset"]: r for r in spark.read.parquet(root + "/out").collect()}
+    assert len(got) == 2
     assert got[0]["score"] == 0 and got[0]["approval_status"] == "REJECTED"
     assert got[1]["score"] == 100 and got[1]["approval_status"] == "APPROVED"
 
