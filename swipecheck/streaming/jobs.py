@@ -20,7 +20,7 @@ from swipecheck.operators.scoring import DEFAULT_RULES, ScoringRules
 from swipecheck.schemas import CLICK_FIELDS, DECISION_FIELDS, DECISION_TOPIC, SHORT_TXN_FIELDS
 from swipecheck.sources import catalog
 from swipecheck.sources.topics import write_topic_files
-from swipecheck.streaming.sinks import batch_id_column, run_to_end, write_batch
+from swipecheck.streaming.sinks import run_to_end, write_batch
 
 # --- Loading topics into tables -------------------------------------------------
 
@@ -46,8 +46,7 @@ def ingest_decisions(
             return
         batch = batch.persist()
         parsed = msg.parse_decisions(batch, keep=["partition", "offset"])
-        rows = parsed.select(*DECISION_FIELDS, batch_id_column(batch_id))
-        rows.write.option("partitionOverwriteMode", "dynamic").insertInto(table, overwrite=True)
+        catalog.overwrite_partition(parsed, table, "batch_id", batch_id, DECISION_FIELDS)
         text = F.col("value").cast("string")
         bad = batch.join(parsed.select("partition", "offset"), ["partition", "offset"], "left_anti")
         write_batch(bad.select("partition", "offset", text.alias("raw_value")), quarantine, batch_id)
@@ -56,28 +55,42 @@ def ingest_decisions(
     run_to_end(stream.writeStream.foreachBatch(handle), checkpoint)
 
 
-def ingest_text_table(stream: DataFrame, table: str, location: str, checkpoint: str) -> None:
-    """Recreate a four-column text table, then insert each non-empty batch of clicks by position."""
+def ingest_text_table(
+    stream: DataFrame, table: str, location: str, checkpoint: str, recreate: bool = True
+) -> None:
+    """Insert each non-empty batch of clicks into a four-column text table by position.
+
+    A fresh start (``recreate``) drops and recreates the table empty; a restart
+    from ``checkpoint`` passes ``recreate=False`` and keeps what earlier batches wrote.
+    """
     spark = stream.sparkSession
     cols = ", ".join(f"`{c}` string" for c in CLICK_FIELDS)
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    if recreate:
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
     spark.sql(
-        f"CREATE TABLE {table} ({cols}, batch_id bigint) USING csv{catalog.TEXT_TABLE_OPTIONS} "
+        f"CREATE TABLE IF NOT EXISTS {table} ({cols}, batch_id bigint) USING csv{catalog.TEXT_TABLE_OPTIONS} "
         f"PARTITIONED BY (batch_id) LOCATION '{location}'"
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        clicks = msg.parse_clicks(batch).select(*CLICK_FIELDS, batch_id_column(batch_id))
-        clicks.write.option("partitionOverwriteMode", "dynamic").insertInto(table, overwrite=True)
+        catalog.overwrite_partition(msg.parse_clicks(batch), table, "batch_id", batch_id, CLICK_FIELDS)
 
     run_to_end(stream.writeStream.foreachBatch(handle), checkpoint)
 
 
-def ingest_overwrite(stream: DataFrame, table: str, location: str, checkpoint: str) -> None:
-    """Each non-empty micro-batch of short transactions replaces an external table's rows."""
-    catalog.recreate_table(stream.sparkSession, table, SHORT_TXN_FIELDS, "parquet", location)
+def ingest_overwrite(
+    stream: DataFrame, table: str, location: str, checkpoint: str, recreate: bool = True
+) -> None:
+    """Each non-empty micro-batch of short transactions replaces an external table's rows.
+
+    A fresh start (``recreate``) defines the table anew; a restart keeps it.
+    """
+    if recreate:
+        catalog.recreate_table(stream.sparkSession, table, SHORT_TXN_FIELDS, "parquet", location)
+    else:
+        catalog.create_table_if_missing(stream.sparkSession, table, SHORT_TXN_FIELDS, "parquet", location)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
@@ -26,6 +25,3 @@ def run_to_end(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
         raise RuntimeError(str(query.exception()))
     return query
 
-
-def batch_id_column(batch_id: int):
-    return F.lit(batch_id).cast("bigint").alias("batch_id")

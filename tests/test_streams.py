@@ -127,3 +127,54 @@ def test_inferred_ingest_matches_decision_table(spark, sf001):
     jobs.ingest_inferred_json(stream, root + "/out", root + "/ck")
     got = spark.read.option("mergeSchema", True).parquet(root + "/out").select(*DECISION_FIELDS)
     same_rows(got, common.decision_table(spark, sf001).select(*DECISION_FIELDS))
+
+
+def _resume_twice(spark, sf001, table: str, run):
+    """Run ``run(folder, first)`` on the first half of a topic, then resume after the rest lands."""
+    full = split_topic(os.path.join(sf001, table), 2)
+    live = tempfile.mkdtemp(prefix="live-")
+    for i, name in enumerate(sorted(os.listdir(full))):
+        os.link(os.path.join(full, name), os.path.join(live, name))
+        run(live, i == 0)
+
+
+def test_decision_ingest_resumes(spark, sf001):
+    root = tempfile.mkdtemp(prefix="run-")
+    table = "resume_decisions"
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+
+    def run(folder, first):
+        stream = stream_topic_files(spark, folder, max_files_per_trigger=1)
+        jobs.ingest_decisions(stream, table, root + "/table", root + "/q", root + "/ck")
+
+    _resume_twice(spark, sf001, "decision_messages.parquet", run)
+    same_rows(spark.table(table).select(*DECISION_FIELDS), common.decision_table(spark, sf001).select(*DECISION_FIELDS))
+
+
+def test_status_counts_resume(spark, sf001):
+    root = tempfile.mkdtemp(prefix="run-")
+
+    def run(folder, first):
+        stream = stream_topic_files(spark, folder, max_files_per_trigger=1)
+        jobs.running_status_counts(stream, root + "/updates", root + "/ck")
+
+    _resume_twice(spark, sf001, "decision_messages.parquet", run)
+    got = jobs.status_counts_from_updates(read_batches(spark, root + "/updates", keep_batch_id=True))
+    table = common.decision_table(spark, sf001)
+    want = table.groupBy("approval_status").agg(F.count(F.lit(1)).alias("decisions"), F.count_distinct("user_id").alias("users"))
+    same_rows(got.select(*want.columns), want)
+
+
+def test_click_table_resumes(spark, sf001):
+    from swipecheck.plans import message_jobs
+
+    root = tempfile.mkdtemp(prefix="run-")
+
+    def run(folder, first):
+        stream = stream_topic_files(spark, folder, topics=["clicks"], max_files_per_trigger=1)
+        jobs.ingest_text_table(stream, "resume_clicks", root + "/table", root + "/ck", recreate=first)
+
+    _resume_twice(spark, sf001, "line_messages.parquet", run)
+    clicks = message_jobs.parse_clicks(spark, sf001).select("recordtime", "eventid", "url", "ip")
+    clicks = clicks.select(*[F.when(F.col(c) != "", F.col(c)).alias(c) for c in clicks.columns])
+    same_rows(spark.table("resume_clicks").select("recordtime", "eventid", "url", "ip"), clicks)
