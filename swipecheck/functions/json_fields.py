@@ -9,11 +9,13 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Leading JSON whitespace, then the opening brace of an object.
 _OBJECT_START = r"^[ \t\n\r]*\{"
+_CORRUPT = "_corrupt_record"
 
 
 def utf8_text(value: Column | str) -> Column:
@@ -44,21 +46,51 @@ def field_text(text: Column, variant: Column, name: str) -> Column:
     return F.when(is_number & (number != ""), number).otherwise(as_string)
 
 
-def object_fields(text: Column, names: list[str]) -> tuple[Column, list[Column]]:
-    """Parse ``text`` once and return (variant, [field columns]) for ``names``."""
-    v = parse_object(text)
-    return v, [field_text(text, v, n).alias(n) for n in names]
+def select_object_fields(df: DataFrame, text: str, names: list[str], keep: list[str]) -> DataFrame:
+    """Parse the JSON object text in column ``text`` once into ``names`` plus ``_is_object``.
+
+    ``from_json`` with a corrupt-record column reads the fields and flags
+    malformed text.  Most values are JSON strings, which it returns exactly.
+    Only rows whose text has a bare number after a colon also build a variant,
+    so ``field_text`` can keep their numbers as written.  Each step is its own
+    projection, so the parse runs once per row rather than once per field.
+    """
+    schema = T.StructType(
+        [T.StructField(n, T.StringType()) for n in names] + [T.StructField(_CORRUPT, T.StringType())]
+    )
+    t = F.col("_t")
+    parsed = df.select(
+        *keep,
+        F.col(text).alias("_t"),
+        F.from_json(F.col(text), schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}).alias("_p"),
+    )
+    # from_json stops after the first value, so text after the object is
+    # caught by requiring the text to end with its closing brace.
+    shaped = t.rlike(_OBJECT_START) & t.rlike(r"\}[ \t\n\r]*\z")
+    ok = F.coalesce(shaped & F.col("_p").isNotNull() & F.col("_p." + _CORRUPT).isNull(), F.lit(False))
+    flagged = parsed.select(*keep, "_t", "_p", ok.alias("_is_object"), t.rlike(r":[ \t\n\r]*-?[0-9]").alias("_num"))
+    with_variant = flagged.select(
+        *keep, "_t", "_p", "_is_object", "_num", F.when(F.col("_is_object") & F.col("_num"), F.try_parse_json(t)).alias("_v")
+    )
+    fields = [
+        F.when(
+            F.col("_is_object"),
+            F.when(F.col("_num"), field_text(t, F.col("_v"), n)).otherwise(F.col("_p." + n)),
+        ).alias(n)
+        for n in names
+    ]
+    return with_variant.select(*keep, "_t", "_is_object", *fields)
 
 
-def parse_json_records(df, column: str, fields: list[str], keep: list[str] | None = None):
+def parse_json_records(df: DataFrame, column: str, fields: list[str], keep: list[str] | None = None) -> DataFrame:
     """JSON object text in ``column`` to declared string columns plus a ``_corrupt`` flag.
 
     A value that is not a JSON object gives null fields with ``_corrupt`` true and
     keeps its original text in ``_raw``.
     """
     keep = keep or []
-    v, cols = object_fields(F.col(column), fields)
-    return df.select(*keep, F.col(column).alias("_raw"), v.isNull().alias("_corrupt"), *cols)
+    out = select_object_fields(df, column, fields, keep)
+    return out.select(*keep, F.col("_t").alias("_raw"), (~F.col("_is_object")).alias("_corrupt"), *fields)
 
 
 def _variant_type_to_ddl(t: str) -> str:
@@ -70,7 +102,7 @@ def _variant_type_to_ddl(t: str) -> str:
     )
 
 
-def infer_json_records(df, column: str):
+def infer_json_records(df: DataFrame, column: str) -> DataFrame:
     """Parse JSON object text in ``column`` into columns with a schema inferred from the data.
 
     The schema is merged across all rows by a distributed aggregate

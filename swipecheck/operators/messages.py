@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swipecheck.functions.delimited import join_fields, split_fields
-from swipecheck.functions.json_fields import object_fields, utf8_text
+from swipecheck.functions.json_fields import select_object_fields, utf8_text
 from swipecheck.operators.history import request_error
 from swipecheck.schemas import CLICK_FIELDS, DECISION_FIELDS, SHORT_TXN_FIELDS, TXN_FIELDS
 
@@ -25,10 +25,9 @@ def parse_request_text(df: DataFrame, text: str, keep: list[str]) -> DataFrame:
     when user_id, amount, transaction_type or vendor is null; 'bad_amount' when
     the amount is not a plain amount.  ``raw_value`` keeps the original text.
     """
-    v, fields = object_fields(F.col(text), TXN_FIELDS)
-    df = df.select(*keep, F.col(text).alias("raw_value"), v.isNull().alias("_bad"), *fields)
-    error = F.when(F.col("_bad"), F.lit("bad_json")).otherwise(request_error())
-    return df.select(*keep, *TXN_FIELDS, error.alias("error"), "raw_value")
+    df = select_object_fields(df, text, TXN_FIELDS, keep)
+    error = F.when(~F.col("_is_object"), F.lit("bad_json")).otherwise(request_error())
+    return df.select(*keep, *TXN_FIELDS, error.alias("error"), F.col("_t").alias("raw_value"))
 
 
 def parse_requests(messages: DataFrame, keep: list[str] = POSITION) -> DataFrame:
@@ -41,8 +40,8 @@ def parse_decisions(messages: DataFrame, keep: list[str] | None = None) -> DataF
     """Decision messages whose value is a JSON object, as the 8 decision fields."""
     keep = keep or []
     df = messages.select(*keep, utf8_text("value").alias("_text"))
-    v, fields = object_fields(F.col("_text"), DECISION_FIELDS)
-    return df.select(*keep, v.isNotNull().alias("_ok"), *fields).where("_ok").drop("_ok")
+    parsed = select_object_fields(df, "_text", DECISION_FIELDS, keep)
+    return parsed.where("_is_object").select(*keep, *DECISION_FIELDS)
 
 
 def quarantine_requests(parsed: DataFrame) -> DataFrame:
