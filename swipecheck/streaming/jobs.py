@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 from decimal import Decimal, InvalidOperation
-from typing import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -19,7 +19,7 @@ from swipecheck.operators import scoring
 from swipecheck.operators.scoring import DEFAULT_RULES, ScoringRules
 from swipecheck.schemas import CLICK_FIELDS, DECISION_FIELDS, DECISION_TOPIC, SHORT_TXN_FIELDS
 from swipecheck.sources import catalog
-from swipecheck.sources.topics import write_topic_files
+from swipecheck.sources.topics import write_kafka
 from swipecheck.streaming.sinks import run_to_end, write_batch
 
 # --- Loading topics into tables -------------------------------------------------
@@ -162,19 +162,41 @@ def profiles_for_users(history: DataFrame, users: DataFrame) -> DataFrame:
     return prof.scoring_profiles_from_rows(rows.join(users, "user_id", "left_semi"))
 
 
+def publish_to_folder(folder: str) -> Callable[[DataFrame, int], None]:
+    """A publisher that writes each batch's decision messages to a file-backed topic folder."""
+
+    def publish(records: DataFrame, batch_id: int) -> None:
+        write_batch(records.withColumn("topic", F.lit(DECISION_TOPIC)), folder, batch_id)
+
+    return publish
+
+
+def publish_to_kafka(bootstrap_servers: str, topic: str = DECISION_TOPIC) -> Callable[[DataFrame, int], None]:
+    """A publisher that sends each batch's decision messages to Kafka (needs the Kafka connector)."""
+
+    def publish(records: DataFrame, batch_id: int) -> None:
+        write_kafka(records, bootstrap_servers, topic)
+
+    return publish
+
+
 def screen_requests(
     stream: DataFrame,
-    read_history,
+    read_history: Callable[[], DataFrame],
     decisions: str,
-    decision_topic: str,
+    decision_topic: str | Callable[[DataFrame, int], None],
     checkpoint: str,
     rules: ScoringRules = DEFAULT_RULES,
 ) -> None:
     """Decide each micro-batch of requests against the history as it stands, and publish.
 
     ``read_history`` is called per batch, so rows appended to the history
-    between batches are seen.  Bad requests are kept with an error and no decision.
+    between batches are seen.  Bad requests are kept with an error and no
+    decision.  ``decision_topic`` is a folder for a file-backed topic or a
+    publisher such as ``publish_to_kafka(...)``; it receives (key, value)
+    messages, one per decided request.
     """
+    publish = publish_to_folder(decision_topic) if isinstance(decision_topic, str) else decision_topic
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         parsed = msg.parse_requests(batch).drop("raw_value").persist()
@@ -182,8 +204,7 @@ def screen_requests(
         decided = scoring.decide(parsed, profiles_for_users(read_history(), users), rules)
         write_batch(decided, decisions, batch_id)
         out = batch.sparkSession.read.parquet(f"{decisions}/batch_id={batch_id}")
-        records = scoring.decision_records(out).select("key", "value", F.lit(DECISION_TOPIC).alias("topic"))
-        write_batch(records, decision_topic, batch_id)
+        publish(scoring.decision_records(out).select("key", "value"), batch_id)
         parsed.unpersist()
 
     run_to_end(stream.writeStream.foreachBatch(handle), checkpoint)
@@ -408,7 +429,3 @@ def dedupe_requests(stream: DataFrame, wait: str = "1 day") -> DataFrame:
     """
     arrived = stream.withColumn("_arrived", F.current_timestamp())
     return arrived.withWatermark("_arrived", wait).dropDuplicatesWithinWatermark(["key", "value"]).drop("_arrived")
-
-
-def publish(records: DataFrame, folder: str) -> None:
-    write_topic_files(records, folder)
