@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from swipecheck.functions.amounts import amount_value
 from swipecheck.operators import deliveries as dlv
 from swipecheck.operators import messages as msg
 from swipecheck.operators import reports, scoring
@@ -104,6 +106,23 @@ def screen_delivery_events(spark: SparkSession, base_dir: str) -> DataFrame:
     return result.select(*dlv.RECORD_KEY, *TXN_FIELDS, "score", "approval_status", "error")
 
 
+def request_velocity(spark: SparkSession, base_dir: str, window: str = "1 hour") -> DataFrame:
+    """Scoring requests per user and hour of producer time, with their amount total.
+
+    Bursts of requests from one user in a short span are a common fraud sign.
+    One row per (user_id, window) for requests with a user and a plain amount;
+    redeliveries count again, as the scorer sees them.  The aggregation is
+    partial map-side, so a busy user collapses before the shuffle.
+    """
+    msgs = common.table(spark, base_dir, "request_messages")
+    parsed = msg.parse_requests(msgs, keep=["partition", "offset", "timestamp"])
+    rows = parsed.where(F.col("error").isNull())
+    return rows.groupBy("user_id", F.window("timestamp", window).alias("w")).agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.sum(amount_value("amount")).cast("decimal(38,2)").alias("total_amount"),
+    ).select("user_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "requests", "total_amount")
+
+
 def approx_top_vendors(spark: SparkSession, base_dir: str) -> DataFrame:
     return top_vendors(parse_request_json(spark, base_dir))
 
@@ -244,3 +263,14 @@ SELECT event_id, record_key, record_pos, transaction_id, user_id, card_number, a
   CASE WHEN error IS NULL THEN CASE WHEN raw >= 65 THEN 'APPROVED' ELSE 'REJECTED' END END AS approval_status, error
 FROM sc
 """
+
+REQUEST_VELOCITY_SQL = f"""
+WITH {common.PARSED_REQUESTS_SQL},
+t AS (SELECT "partition", "offset", "timestamp" FROM request_messages)
+SELECT p.user_id, time_bucket(INTERVAL 1 HOUR, t."timestamp") AS window_start,
+  time_bucket(INTERVAL 1 HOUR, t."timestamp") + INTERVAL 1 HOUR AS window_end,
+  count(*) AS requests, CAST(sum(CAST(p.amount AS DECIMAL(18,2))) AS DECIMAL(38,2)) AS total_amount
+FROM parsed p JOIN t USING ("partition", "offset")
+WHERE p.error IS NULL
+GROUP BY ALL
+"""

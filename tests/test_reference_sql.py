@@ -32,6 +32,7 @@ CASES = {
     "word_counts": (message_jobs.word_counts, message_jobs.WORD_COUNTS_SQL),
     "dedupe_messages": (message_jobs.dedupe_messages, message_jobs.DEDUPE_MESSAGES_SQL),
     "read_topics": (message_jobs.read_topics, message_jobs.READ_TOPICS_SQL),
+    "request_velocity": (message_jobs.request_velocity, message_jobs.REQUEST_VELOCITY_SQL),
     "flatten_deliveries": (message_jobs.flatten_deliveries, message_jobs.FLATTEN_DELIVERIES_SQL),
     "scan_decisions": (report_jobs.scan_decisions, report_jobs.SCAN_DECISIONS_SQL),
     "filter_by_users": (report_jobs.filter_by_users, report_jobs.FILTER_BY_USERS_SQL),
