@@ -144,3 +144,21 @@ def test_table_writes(spark, sf001):
 def test_history_user_filter_default(spark, sf001):
     rows = scoring_jobs.user_history(spark, sf001).collect()
     assert rows and all(r["user_id"] == "900" for r in rows)
+
+
+def test_user_profiles_agree_with_counts(spark, sf01):
+    profiles = {r["user_id"]: r for r in scoring_jobs.user_profiles(spark, sf01).collect()}
+    spend = {r["user_id"]: r for r in scoring_jobs.spend_stats(spark, sf01).collect()}
+    cats: dict[str, dict] = {}
+    for r in scoring_jobs.category_counts(spark, sf01).collect():
+        cats.setdefault(r["user_id"], {})[r["transaction_type"]] = r["purchases"]
+    vends: dict[str, dict] = {}
+    for r in scoring_jobs.vendor_counts(spark, sf01).collect():
+        vends.setdefault(r["user_id"], {})[r["vendor"]] = r["purchases"]
+    assert set(profiles) == set(spend) == set(cats) == set(vends)
+    for u, p in profiles.items():
+        assert p["purchases"] == spend[u]["purchases"] >= 1
+        assert p["total_amount"] == spend[u]["total_amount"]
+        assert dict(p["category_counts"]) == cats[u]
+        assert dict(p["vendor_counts"]) == vends[u]
+        assert sum(p["category_counts"].values()) == p["purchases"] == sum(p["vendor_counts"].values())
