@@ -277,20 +277,35 @@ def profile_seed(history: DataFrame) -> DataFrame:
     return per_user.select("user_id", body.alias("seed"))
 
 
-def _rank(names: list, counts: list, firsts: list, value: str) -> int | None:
-    if value not in names:
-        return None
-    order = sorted(range(len(names)), key=lambda i: (-counts[i], firsts[i], names[i].encode("utf-8")))
-    return 1 + [names[i] for i in order].index(value)
-
-
-def _bump(names: list, counts: list, firsts: list, value: str, order_key: int) -> None:
-    if value in names:
-        counts[names.index(value)] += 1
-    else:
-        names.append(value)
-        counts.append(1)
-        firsts.append(order_key)
+class _Tally:
+    """Counts and first-seen order keys of one user's categories (or vendors)."""
+
+    def __init__(self, names, counts, firsts):
+        self.names = list(names)
+        self.counts = [int(c) for c in counts]
+        self.firsts = [int(f) for f in firsts]
+        self.index = {n: i for i, n in enumerate(self.names)}
+
+    def rank(self, value: str) -> int | None:
+        """1 + the values ahead: more purchases, or as many and seen earlier.
+
+        First-seen keys are unique per value, so they settle every tie.
+        """
+        i = self.index.get(value)
+        if i is None:
+            return None
+        c, f = self.counts[i], self.firsts[i]
+        return 1 + sum(1 for c2, f2 in zip(self.counts, self.firsts) if c2 > c or (c2 == c and f2 < f))
+
+    def add(self, value: str, order_key: int) -> None:
+        i = self.index.get(value)
+        if i is None:
+            self.index[value] = len(self.names)
+            self.names.append(value)
+            self.counts.append(1)
+            self.firsts.append(order_key)
+        else:
+            self.counts[i] += 1
 
 
 def _as_list(v) -> list:
@@ -311,15 +326,14 @@ def _decide_with_state(rules: ScoringRules):
             arrivals = 0
             cn, cc, cf = _as_list(p.get("cat_names")), _as_list(p.get("cat_counts")), _as_list(p.get("cat_first"))
             vn, vc, vf = _as_list(p.get("ven_names")), _as_list(p.get("ven_counts")), _as_list(p.get("ven_first"))
-        cn, cc, cf = list(cn), [int(x) for x in cc], [int(x) for x in cf]
-        vn, vc, vf = list(vn), [int(x) for x in vc], [int(x) for x in vf]
+        cats, vends = _Tally(cn, cc, cf), _Tally(vn, vc, vf)
         scores, statuses = [], []
         for t, v, a in zip(rows["transaction_type"], rows["vendor"], rows["amount"]):
             try:
                 amt = Decimal(a)
             except (InvalidOperation, TypeError):
                 amt = None
-            cr, vr = _rank(cn, cc, cf, t), _rank(vn, vc, vf, v)
+            cr, vr = cats.rank(t), vends.rank(v)
             pts = 0.0
             if cr is not None:
                 pts += rules.category_seen_points + rules.category_rank_points / rules.category_rank_decay ** (cr - 1)
@@ -330,10 +344,12 @@ def _decide_with_state(rules: ScoringRules):
             scores.append(round(pts, 6))
             statuses.append("APPROVED" if pts >= rules.threshold else "REJECTED")
             arrivals += 1
-            _bump(cn, cc, cf, t, STREAM_ORDER_BASE + arrivals)
-            _bump(vn, vc, vf, v, STREAM_ORDER_BASE + arrivals)
+            cats.add(t, STREAM_ORDER_BASE + arrivals)
+            vends.add(v, STREAM_ORDER_BASE + arrivals)
             n += 1
             total += amt if amt is not None else 0
+        cn, cc, cf = cats.names, cats.counts, cats.firsts
+        vn, vc, vf = vends.names, vends.counts, vends.firsts
         state.update((n, str(total), arrivals, cn, cc, cf, vn, vc, vf))
         yield pd.DataFrame(
             {
