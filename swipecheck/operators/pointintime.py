@@ -95,20 +95,23 @@ def decide_point_in_time(
     cur = current_rows(
         history.select("transaction_id", "user_id", "transaction_type", "vendor", "amount", "seq", "created_at")
     )
-    rows = cur.withColumn("error", request_error())
-    good = rows.where(F.col("error").isNull()).select(
-        "transaction_id",
-        "user_id",
-        "transaction_type",
-        "vendor",
-        "amount",
-        "seq",
-        amount_value("amount").alias("a"),
-        bucket.alias("b"),
-    )
     # Cut lineage where a result feeds several branches, so the history is
     # read and de-duplicated once; the tables live in shared storage.
-    good = materialize(good, "backfill-rows")
+    rows = materialize(
+        cur.select(
+            "transaction_id",
+            "user_id",
+            "transaction_type",
+            "vendor",
+            "amount",
+            "seq",
+            amount_value("amount").alias("a"),
+            bucket.alias("b"),
+            request_error().alias("error"),
+        ),
+        "backfill-rows",
+    )
+    good = rows.where(F.col("error").isNull()).drop("error")
 
     cells = materialize(
         good.groupBy("user_id", "b", "transaction_type", "vendor").agg(
