@@ -119,11 +119,11 @@ def infer_object_schema(messages: DataFrame) -> DataFrame:
     return agg.select("field", dtype.alias("data_type"), "objects_with_field")
 
 
-def parse_short_txns(messages: DataFrame) -> DataFrame:
+def parse_short_txns(messages: DataFrame, keep: list[str] = POSITION) -> DataFrame:
     """Short transactions split on commas into 4 untrimmed string columns."""
     df = messages.where(F.col("value").isNotNull())
     cols, error = split_fields(F.col("value").cast("string"), SHORT_TXN_FIELDS)
-    return df.select("partition", "offset", *cols, error.alias("error"))
+    return df.select(*keep, *cols, error.alias("error"))
 
 
 def parse_clicks(messages: DataFrame) -> DataFrame:

@@ -70,23 +70,11 @@ def _as_map(df: DataFrame, key: str, value: str, name: str) -> DataFrame:
     return df.groupBy("user_id").agg(F.map_from_entries(F.collect_list(F.struct(key, value))).alias(name))
 
 
-def user_profiles(cells: DataFrame) -> DataFrame:
-    """One row per user: purchases, total, and count maps per category and per vendor."""
-    spend = spend_stats(cells).select("user_id", "purchases", "total_amount")
-    cats = _as_map(category_counts(cells), "transaction_type", "purchases", "category_counts")
-    vends = _as_map(vendor_counts(cells), "vendor", "purchases", "vendor_counts")
-    return spend.join(cats, "user_id").join(vends, "user_id")
-
+def _entries(prows: DataFrame) -> DataFrame:
+    """Every profile row as a category entry and a vendor entry, counted per (user, kind, value).
 
-def scoring_profiles_from_rows(prows: DataFrame) -> DataFrame:
-    """One row per user with what scoring needs: purchases, total and rank maps.
-
-    A single chain over one scan of the profile rows: every row contributes a
-    category entry and a vendor entry, entries are counted per (user, kind,
-    value) with map-side partial aggregation, ranked per (user, kind) and
-    packed into maps per user.  Only the first aggregation touches row-sized
-    data; later shuffles move at most one row per distinct value of a user.
-    Requests then join this table on ``user_id`` alone.
+    The count is partial map-side, so a user with many rows collapses before
+    the shuffle; later steps see at most one row per distinct value of a user.
     """
     entries = prows.select(
         "user_id",
@@ -99,27 +87,46 @@ def scoring_profiles_from_rows(prows: DataFrame) -> DataFrame:
             )
         ).alias("e"),
     ).select("user_id", "amount_value", "seq", "e.kind", "e.value")
-    counted = entries.groupBy("user_id", "kind", "value").agg(
+    return entries.groupBy("user_id", "kind", "value").agg(
         F.count(F.lit(1)).alias("purchases"),
         F.sum("amount_value").alias("total_amount"),
         F.min("seq").alias("first_seq"),
     )
-    w = Window.partitionBy("user_id", "kind").orderBy(F.desc("purchases"), F.asc("first_seq"), F.asc("value"))
-    ranked_entries = counted.withColumn("rank", F.row_number().over(w))
+
+
+def _per_user(entries: DataFrame, item: str, cat_name: str, ven_name: str) -> DataFrame:
+    """Pack entries per user: purchases and total from the category entries, and one map per kind."""
     is_cat = F.col("kind") == "c"
 
-    def rank_map(kind: str) -> F.Column:
-        entry = F.when(F.col("kind") == kind, F.struct("value", "rank"))
-        return F.map_from_entries(F.collect_list(entry))
+    def as_map(kind: str) -> F.Column:
+        return F.map_from_entries(F.collect_list(F.when(F.col("kind") == kind, F.struct("value", item))))
 
-    return ranked_entries.groupBy("user_id").agg(
+    return entries.groupBy("user_id").agg(
         F.sum(F.when(is_cat, F.col("purchases"))).cast("bigint").alias("purchases"),
         F.sum(F.when(is_cat, F.col("total_amount"))).cast(TOTAL_TYPE).alias("total_amount"),
-        rank_map("c").alias("category_rank_map"),
-        rank_map("v").alias("vendor_rank_map"),
+        as_map("c").alias(cat_name),
+        as_map("v").alias(ven_name),
     )
 
 
+def user_profiles(prows: DataFrame) -> DataFrame:
+    """One row per user: purchases, total, and count maps per category and per vendor (one pass)."""
+    return _per_user(_entries(prows), "purchases", "category_counts", "vendor_counts")
+
+
+def scoring_profiles_from_rows(prows: DataFrame) -> DataFrame:
+    """One row per user with what scoring needs: purchases, total and rank maps.
+
+    A single chain over one scan of the profile rows: entries are counted per
+    (user, kind, value), ranked per (user, kind) and packed into maps per
+    user.  Only the first aggregation touches row-sized data.  Requests then
+    join this table on ``user_id`` alone.
+    """
+    w = Window.partitionBy("user_id", "kind").orderBy(F.desc("purchases"), F.asc("first_seq"), F.asc("value"))
+    ranked_entries = _entries(prows).withColumn("rank", F.row_number().over(w))
+    return _per_user(ranked_entries, "rank", "category_rank_map", "vendor_rank_map")
+
+
 def scoring_profiles(cells: DataFrame) -> DataFrame:
     """Scoring profiles from per (user, category, vendor) aggregates."""
     spend = spend_stats(cells).select("user_id", "purchases", "total_amount")

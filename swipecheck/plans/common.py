@@ -9,6 +9,7 @@ from swipecheck.operators import history as hist
 from swipecheck.operators import messages as msg
 from swipecheck.operators import profiles as prof
 from swipecheck.schemas import CLICK_TOPIC, SHORT_TXN_TOPIC, TEXT_TOPIC
+from swipecheck.session import materialize
 from swipecheck.sources.tables import read_table
 
 
@@ -47,6 +48,15 @@ def decision_table(spark: SparkSession, base_dir: str) -> DataFrame:
     return msg.parse_decisions(table(spark, base_dir, "decision_messages"))
 
 
+def stored_decision_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The decision table written once under the checkpoint root, for reports that read it twice.
+
+    Reports with two branches (rows plus a total, or two filter lists) then scan
+    stored Parquet instead of parsing the topic once per branch.
+    """
+    return materialize(decision_table(spark, base_dir), "decision-table")
+
+
 def line_topic(spark: SparkSession, base_dir: str, topic: str) -> DataFrame:
     return table(spark, base_dir, "line_messages").where(F.col("topic") == topic)
 

@@ -63,8 +63,7 @@ def parse_clicks(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def format_delimited(spark: SparkSession, base_dir: str) -> DataFrame:
-    src = common.short_txn_messages(spark, base_dir)
-    parsed = msg.parse_short_txns(src).join(src.select("partition", "offset", "key"), ["partition", "offset"])
+    parsed = msg.parse_short_txns(common.short_txn_messages(spark, base_dir), keep=["partition", "offset", "key"])
     return msg.format_delimited(parsed)
 
 

@@ -30,7 +30,7 @@ def user_history(spark: SparkSession, base_dir: str, user: str = "900") -> DataF
 
 
 def user_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
-    return prof.user_profiles(common.profile_cells(spark, base_dir))
+    return prof.user_profiles(hist.profile_rows(common.history(spark, base_dir)))
 
 
 def category_counts(spark: SparkSession, base_dir: str) -> DataFrame:
