@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swipecheck.schemas import AMOUNT_TYPE
+from swipecheck.session import materialize
 
 
 def approx_distinct_users(table: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -33,9 +34,12 @@ def top_vendors(requests: DataFrame, share: float = 0.01) -> DataFrame:
     """Vendors carrying at least ``share`` of requests with a vendor.
 
     Counts come from a hash aggregate with map-side combining, so they are
-    exact; the total is a scalar subquery.
+    exact.  The per-vendor counts are stored once, and the total is summed
+    from them, so the requests are read and parsed a single time.
     """
-    rows = requests.where(F.col("vendor").isNotNull())
-    total = rows.agg(F.count(F.lit(1))).scalar()
-    counts = rows.groupBy("vendor").agg(F.count(F.lit(1)).alias("count_estimate"))
+    counts = materialize(
+        requests.where(F.col("vendor").isNotNull()).groupBy("vendor").agg(F.count(F.lit(1)).alias("count_estimate")),
+        "vendor-counts",
+    )
+    total = counts.agg(F.sum("count_estimate")).scalar()
     return counts.where(F.col("count_estimate") >= total * F.lit(share))
