@@ -4,19 +4,62 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from swipecheck.functions.payloads import decode_base64_text
 from swipecheck.operators.messages import parse_request_text
 from swipecheck.schemas import TXN_FIELDS
 
-ENVELOPE_SCHEMA = "struct<records: map<string, array<struct<key: string, value: string>>>>"
+# One carried record: its base64 key and value.
+RECORD_SCHEMA = T.StructType([T.StructField("key", T.StringType()), T.StructField("value", T.StringType())])
 RECORD_KEY = ["event_id", "record_key", "record_pos"]
 
 
+def flatten_with_envelope_flags(events: DataFrame) -> DataFrame:
+    """One row per carried record, plus one flagged row per envelope that is not a JSON object.
+
+    Each body is parsed once.  Record rows carry their base64 key and value as
+    written and a null ``envelope_error``; a body that is not a JSON object
+    gives a single row with ``envelope_error`` 'bad_envelope' and null record
+    columns.  Empty lists and objects without 'records' give no row.
+    """
+    schema = T.StructType(
+        [
+            T.StructField("records", T.MapType(T.StringType(), T.ArrayType(RECORD_SCHEMA))),
+            T.StructField("_corrupt_record", T.StringType()),
+        ]
+    )
+    parsed = events.select(
+        "event_id",
+        "body",
+        F.from_json("body", schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}).alias("e"),
+    )
+    is_object = F.coalesce(
+        F.col("body").rlike(r"^[ \t\n\r]*\{")
+        & F.col("body").rlike(r"\}[ \t\n\r]*\z")
+        & F.col("e").isNotNull()
+        & F.col("e._corrupt_record").isNull(),
+        F.lit(False),
+    )
+    env = parsed.select("event_id", is_object.alias("_ok"), F.col("e.records").alias("_records"))
+    lists = env.select(
+        "event_id", "_ok", F.explode_outer(F.when(F.col("_ok"), F.col("_records"))).alias("record_key", "recs")
+    )
+    rows = lists.select("event_id", "_ok", "record_key", F.posexplode_outer("recs").alias("record_pos", "r"))
+    return rows.where(~F.col("_ok") | F.col("record_pos").isNotNull()).select(
+        "event_id",
+        "record_key",
+        "record_pos",
+        F.col("r.key").alias("key_b64"),
+        F.col("r.value").alias("value_b64"),
+        F.when(~F.col("_ok"), F.lit("bad_envelope")).alias("envelope_error"),
+    )
+
+
 def envelope_errors(events: DataFrame) -> DataFrame:
     """Envelopes whose body is not a JSON object, flagged 'bad_envelope'."""
-    ok = F.col("body").rlike(r"^[ \t\n\r]*\{") & F.try_parse_json("body").isNotNull()
-    return events.where(~F.coalesce(ok, F.lit(False))).select("event_id", F.lit("bad_envelope").alias("error"))
+    flagged = flatten_with_envelope_flags(events).where(F.col("envelope_error").isNotNull())
+    return flagged.select("event_id", F.col("envelope_error").alias("error"))
 
 
 def flatten_deliveries(events: DataFrame) -> DataFrame:
@@ -24,11 +67,8 @@ def flatten_deliveries(events: DataFrame) -> DataFrame:
 
     Bodies that are not JSON objects or lack a 'records' object give no row.
     """
-    env = events.select("event_id", F.from_json("body", ENVELOPE_SCHEMA).alias("e"))
-    lists = env.select("event_id", F.explode("e.records").alias("record_key", "recs"))
-    return lists.select("event_id", "record_key", F.posexplode("recs").alias("record_pos", "r")).select(
-        *RECORD_KEY, F.col("r.key").alias("key_b64"), F.col("r.value").alias("value_b64")
-    )
+    flat = flatten_with_envelope_flags(events).where(F.col("envelope_error").isNull())
+    return flat.select(*RECORD_KEY, "key_b64", "value_b64")
 
 
 def decode_payloads(records: DataFrame) -> DataFrame:
@@ -40,9 +80,20 @@ def decode_payloads(records: DataFrame) -> DataFrame:
 
 
 def delivered_requests(events: DataFrame) -> DataFrame:
-    """Requests carried by envelopes: 7 fields and error per record."""
-    decoded = decode_payloads(flatten_deliveries(events))
-    parsed = parse_request_text(decoded.withColumnRenamed("error", "_decode_error"), "payload", RECORD_KEY + ["_decode_error"])
+    """Requests carried by envelopes: 7 fields and error per record.
+
+    Envelopes that are not JSON objects come through as one row each with
+    error 'bad_envelope' and a null record key, so one pass over the bodies
+    serves both the records and the flagged envelopes.
+    """
+    flat = flatten_with_envelope_flags(events)
+    payload = decode_base64_text(F.col("value_b64"))
+    decoded = flat.select(
+        *RECORD_KEY,
+        payload.alias("payload"),
+        F.coalesce("envelope_error", F.when(payload.isNull(), F.lit("bad_payload"))).alias("_decode_error"),
+    )
+    parsed = parse_request_text(decoded, "payload", RECORD_KEY + ["_decode_error"])
     bad = F.col("_decode_error").isNotNull()
     return parsed.select(
         *RECORD_KEY,

@@ -97,12 +97,14 @@ def screen_delivery_events(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     events = common.table(spark, base_dir, "delivery_events")
     out = scratch_path(spark, "screen_delivery_events")
-    dlv.envelope_errors(events).write.mode("overwrite").parquet(out + "/bad_envelopes")
     decided = scoring.decide(dlv.delivered_requests(events), common.scoring_profiles(spark, base_dir))
     decided.write.mode("overwrite").parquet(out + "/decided")
     result = spark.read.parquet(out + "/decided")
-    publish_decisions(result, out + "/decision_topic")
-    return result.select(*dlv.RECORD_KEY, *TXN_FIELDS, "score", "approval_status", "error")
+    is_envelope = F.col("error") == "bad_envelope"
+    result.where(is_envelope).select("event_id", "error").write.mode("overwrite").parquet(out + "/bad_envelopes")
+    records = result.where(~F.coalesce(is_envelope, F.lit(False)))
+    publish_decisions(records, out + "/decision_topic")
+    return records.select(*dlv.RECORD_KEY, *TXN_FIELDS, "score", "approval_status", "error")
 
 
 def request_velocity(spark: SparkSession, base_dir: str, window: str = "1 hour") -> DataFrame:
