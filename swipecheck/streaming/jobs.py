@@ -277,6 +277,19 @@ def profile_seed(history: DataFrame) -> DataFrame:
     return per_user.select("user_id", body.alias("seed"))
 
 
+def store_seed(seed: DataFrame, table: str, location: str) -> DataFrame:
+    """Write the seed profiles as a table bucketed by user_id and return it.
+
+    The bucket count is the session's shuffle partition count, the count the
+    stateful stream takes at its first start.  Each micro-batch then joins its
+    requests to the seed without shuffling the seed, and the stateful step
+    reuses that partitioning.
+    """
+    buckets = int(seed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    seed.write.bucketBy(buckets, "user_id").sortBy("user_id").option("path", location).saveAsTable(table)
+    return seed.sparkSession.table(table)
+
+
 class _Tally:
     """Counts and first-seen order keys of one user's categories (or vendors)."""
 
