@@ -34,9 +34,13 @@ from swipecheck.session import materialize
 HOUR_MICROS = 3_600_000_000
 
 
-def hour_bucket(created_at: str = "created_at") -> Column:
-    """Default time bucket: the hour of ``created_at`` (rows sort by seq as by created_at)."""
-    return F.floor(F.unix_micros(F.col(created_at)) / F.lit(HOUR_MICROS))
+def hour_bucket(created_at: str = "created_at", hours: int = 1) -> Column:
+    """Time bucket of ``hours`` hours of ``created_at`` (rows sort by seq as by created_at).
+
+    Narrower buckets split a very active user over more window tasks; wider
+    ones keep the per-bucket context table smaller.
+    """
+    return F.floor(F.unix_micros(F.col(created_at)) / F.lit(HOUR_MICROS * hours))
 
 
 def _occurrence_context(cells: DataFrame, value: str, prefix: str) -> DataFrame:

@@ -140,10 +140,14 @@ def category_approval_rates(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def backfill_decisions(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Decide every stored transaction against its user's earlier rows; write and return the decisions."""
+def backfill_decisions(spark: SparkSession, base_dir: str, bucket_hours: int = 1) -> DataFrame:
+    """Decide every stored transaction against its user's earlier rows; write and return the decisions.
+
+    ``bucket_hours`` sets the time span one window task covers for one user.
+    """
     out = scratch_path(spark, "backfill_decisions")
-    pointintime.decide_point_in_time(common.history(spark, base_dir)).write.mode("overwrite").parquet(out)
+    bucket = pointintime.hour_bucket(hours=bucket_hours)
+    pointintime.decide_point_in_time(common.history(spark, base_dir), bucket=bucket).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
 

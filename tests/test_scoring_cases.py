@@ -121,4 +121,8 @@ def test_buckets_do_not_change_results(spark):
     h = history_df(spark)
     one = {r["seq"]: r["score"] for r in pointintime.decide_point_in_time(h, bucket=F.lit(0)).collect()}
     many = {r["seq"]: r["score"] for r in pointintime.decide_point_in_time(h, bucket=F.col("seq")).collect()}
-    assert one == many
+    days = {
+        r["seq"]: r["score"]
+        for r in pointintime.decide_point_in_time(h, bucket=pointintime.hour_bucket(hours=24)).collect()
+    }
+    assert one == many == days
