@@ -18,6 +18,19 @@ _OBJECT_START = r"^[ \t\n\r]*\{"
 _CORRUPT = "_corrupt_record"
 
 
+def one_object(text: Column) -> Column:
+    """True unless the text holds more than one top-level JSON value.
+
+    Parsers that stop after the first value accept ``{...}{...}``; wrapping
+    the text in brackets turns it into an array that only parses when there
+    is exactly one value.  The check runs only where a closing brace is
+    followed by an opening one.
+    """
+    suspicious = text.rlike(r"\}[ \t\n\r]*\{")
+    single = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.when(suspicious, F.coalesce(single, F.lit(False))).otherwise(F.lit(True))
+
+
 def utf8_text(value: Column | str) -> Column:
     """Message bytes as text; null when null or not valid UTF-8."""
     c = F.col(value) if isinstance(value, str) else value
@@ -65,8 +78,9 @@ def select_object_fields(df: DataFrame, text: str, names: list[str], keep: list[
         F.from_json(F.col(text), schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}).alias("_p"),
     )
     # from_json stops after the first value, so text after the object is
-    # caught by requiring the text to end with its closing brace.
-    shaped = t.rlike(_OBJECT_START) & t.rlike(r"\}[ \t\n\r]*\z")
+    # caught by requiring the text to end with its closing brace and to hold
+    # a single value.
+    shaped = t.rlike(_OBJECT_START) & t.rlike(r"\}[ \t\n\r]*\z") & one_object(t)
     ok = F.coalesce(shaped & F.col("_p").isNotNull() & F.col("_p." + _CORRUPT).isNull(), F.lit(False))
     flagged = parsed.select(*keep, "_t", "_p", ok.alias("_is_object"), t.rlike(r":[ \t\n\r]*-?[0-9]").alias("_num"))
     with_variant = flagged.select(

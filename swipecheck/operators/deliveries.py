@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from swipecheck.functions.json_fields import one_object
 from swipecheck.functions.payloads import decode_base64_text
 from swipecheck.operators.messages import parse_request_text
 from swipecheck.schemas import TXN_FIELDS
@@ -37,6 +38,7 @@ def flatten_with_envelope_flags(events: DataFrame) -> DataFrame:
     is_object = F.coalesce(
         F.col("body").rlike(r"^[ \t\n\r]*\{")
         & F.col("body").rlike(r"\}[ \t\n\r]*\z")
+        & one_object(F.col("body"))
         & F.col("e").isNotNull()
         & F.col("e._corrupt_record").isNull(),
         F.lit(False),
