@@ -7,9 +7,12 @@ the sequence length and not on the corpus; every piece then finds its place by i
 
 from __future__ import annotations
 
+import re
+from array import array
 from collections import defaultdict, deque
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -26,25 +29,61 @@ _CACHED_WORDS = 200_000
 _LOW_BITS = (1 << 33) - 1
 
 
-@lru_cache(maxsize=1)
-def _tokenizer(path: str) -> tuple[Tokenizer, dict[str, bytes]]:
-    return Tokenizer.from_file(path), {}
+#: Lower-case words of Latin letters only, which the tokenizer's pre-processing leaves whole and unchanged.
+_PLAIN = re.compile("[a-zß-öø-ÿ]+")
+#: Closing punctuation that never joins the letters before it.
+_TAIL = ",.;:!?*&$%#"
+#: Byte-level vocabularies write each byte as a printable character: bytes that are not printable follow from 256 on.
+_PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_BYTE_CHARACTERS = {byte: 256 + i for i, byte in enumerate(b for b in range(256) if b not in _PRINTABLE)}
+
+
+class WordEncoder:
+    """Token ids of single words as little-endian unsigned 32-bit numbers, keeping the words met first."""
+
+    def __init__(self, path: str):
+        self.tokenizer = Tokenizer.from_file(path)
+        self.known: dict[str, bytes] = {}
+
+    def encode(self, words: list[str]) -> list[bytes]:
+        """Ids of each word; words of letters are looked up without their case and closing punctuation."""
+        parts = []
+        for word in words:
+            stem = word.rstrip(_TAIL)
+            plain = stem.lower()
+            parts.append((plain, word[len(stem) :]) if _PLAIN.fullmatch(plain) else (word, ""))
+        ids = self._encode_new({part for pair in parts for part in pair} - self.known.keys())
+        found = [(ids.get(a) or self.known.get(a, b"")) + (ids.get(b) or self.known.get(b, b"")) for a, b in parts]
+        self.known.update(islice(ids.items(), max(0, _CACHED_WORDS - len(self.known))))
+        return found
+
+    def _encode_new(self, words: set[str], block: int = 2000) -> dict[str, bytes]:
+        merge, ids, others = self.tokenizer.model.tokenize, {}, []
+        for word in words:
+            if _PLAIN.fullmatch(word):
+                symbols = word if word.isascii() else word.encode().decode("latin-1").translate(_BYTE_CHARACTERS)
+                ids[word] = array("I", [token.id for token in merge(symbols)]).tobytes()
+            else:
+                others.append(word)
+        for at in range(0, len(others), block):
+            some = others[at : at + block]
+            for word, encoding in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
+                ids[word] = array("I", encoding.ids).tobytes()
+        return ids
+
+
+_encoder = lru_cache(maxsize=1)(WordEncoder)
 
 
 def token_ids(texts: pa.Array, tokenizer_path: str, end_id: int = 0) -> Iterator[bytes]:
     """Token ids of each text and a closing ``end_id``, as little-endian unsigned 32-bit numbers.
 
-    The tokenizer must treat white-space-separated words independently and drop the white space.  Each distinct
-    word of ``texts`` is then encoded once, and words met before are kept (up to a fixed number, to bound memory).
+    The tokenizer must be a byte-level one that ignores case, drops white space, and merges runs of letters and runs
+    of punctuation each on their own.  Each distinct word of ``texts`` is then encoded once.
     """
-    tokenizer, known = _tokenizer(tokenizer_path)
     words = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
     coded = words.flatten().dictionary_encode()
-    distinct = coded.dictionary.to_pylist()
-    new = [word for word in distinct if word not in known]
-    encoded = dict(zip(new, (np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch_fast(new, add_special_tokens=False))))
-    table = [encoded.get(word) or known.get(word, b"") for word in distinct]
-    known.update(item for item, _ in zip(encoded.items(), range(_CACHED_WORDS - len(known))))
+    table = _encoder(tokenizer_path).encode(coded.dictionary.to_pylist())
     codes, bounds = coded.indices.to_numpy(), pc.list_value_length(words).to_numpy().cumsum()
     end, start = np.array([end_id], "<u4").tobytes(), 0
     for stop in bounds.tolist():
