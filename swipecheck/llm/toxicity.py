@@ -169,7 +169,7 @@ def fit_logistic(rows: np.ndarray, features: np.ndarray, labels: np.ndarray, siz
 def train(examples: DataFrame, model: np.ndarray, candidates: int = 4096, min_texts: int = 4) -> tuple[np.ndarray, np.ndarray, float]:
     """Fit the scorer on ``examples`` (``text``, ``label`` 0 or 1).
 
-    The ``candidates`` features most typical of label 1 enter the regression.  Returns their sorted hashes, their
+    The ``candidates`` features most typical of label 1, and at least three times as common there, enter the regression.  Returns their sorted hashes, their
     weights and the intercept.  Only hits of these features reach the driver, so bound the number of examples.
     """
 
@@ -183,7 +183,8 @@ def train(examples: DataFrame, model: np.ndarray, candidates: int = 4096, min_te
     totals = examples.agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("n1")).first()
     share = ((totals["n1"] or 0) + 1) / (totals["n"] + 2)
     gain = F.col("n1") * F.log((F.col("n1") + share) / (F.col("n") + 1) / share)
-    top = counts.where(F.col("n1") >= min_texts).orderBy(gain.desc(), "feature").limit(candidates).select("feature").toPandas()
+    telling = (F.col("n1") >= min_texts) & (F.col("n1") >= 3 * share * F.col("n"))
+    top = counts.where(telling).orderBy(gain.desc(), "feature").limit(candidates).select("feature").toPandas()
     wanted = np.sort(top["feature"].to_numpy(np.int64))
     if not len(wanted):
         return np.zeros(1, np.int64), np.zeros(1), log(share / (1 - share))
@@ -215,7 +216,7 @@ class ToxicityScorer(NamedTuple):
         return 1 / (1 + np.exp(-total.clip(-30, 30)))
 
 
-def train_scorer(docs: DataFrame, labels: DataFrame, usable: Column | None = None, training_texts: int = 30_000) -> ToxicityScorer:
+def train_scorer(docs: DataFrame, labels: DataFrame, usable: Column | None = None, training_texts: int = 20_000) -> ToxicityScorer:
     """Train on ``docs`` (``doc_id``, ``text``) and ``labels`` (``doc_id``, ``toxic``: 0 or 1).
 
     ``usable`` is a condition on ``doc_id`` for labels that may be learned from.  About ``training_texts`` labelled texts,
