@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text", max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -32,6 +32,7 @@ def map_texts(docs: DataFrame, function: Callable[[pa.RecordBatch], dict], schem
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, max_bytes=max_bytes):
             yield pa.RecordBatch.from_pydict(function(part))
+            pa.default_memory_pool().release_unused()
 
     return docs.mapInArrow(run, schema)
 
@@ -42,5 +43,6 @@ def filter_texts(docs: DataFrame, keep: Callable[[pa.Array], np.ndarray], max_by
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, max_bytes=max_bytes):
             yield part.filter(pa.array(keep(part.column("text"))))
+            pa.default_memory_pool().release_unused()
 
     return docs.mapInArrow(run, docs.schema)
