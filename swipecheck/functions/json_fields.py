@@ -1,8 +1,7 @@
 """Reading JSON message values into string columns.
 
-Values are parsed once into a VARIANT.  A JSON string field is taken as is; a
-JSON number keeps the text it was written with (the variant would normalise
-``1.50`` to ``1.5``), so its text is cut from the raw value.
+A value counts as an object only if the text holds exactly one, in strict JSON.  Numbers keep the text they were
+written with: they are put in quotes before the fields are read, so no parser rewrites ``1.50`` as ``1.5``.
 """
 
 from __future__ import annotations
@@ -15,7 +14,10 @@ from pyspark.sql import types as T
 
 # Leading JSON whitespace, then the opening brace of an object.
 _OBJECT_START = r"^[ \t\n\r]*\{"
-_CORRUPT = "_corrupt_record"
+_OBJECT_END = r"\}[ \t\n\r]*\z"
+_STRICT = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Strings and other text without digits, then a number outside any string.
+_BARE_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9\-]++)*+)(-?[0-9][0-9.eE+\-]*+)'
 
 
 def one_object(text: Column) -> Column:
@@ -37,63 +39,40 @@ def utf8_text(value: Column | str) -> Column:
     return F.try_validate_utf8(c.cast("string"))
 
 
-def parse_object(text: Column) -> Column:
-    """The variant of a JSON object, or null for anything that is not one."""
-    return F.when(text.rlike(_OBJECT_START), F.try_parse_json(text))
+def quote_numbers(text: Column) -> Column:
+    """Valid JSON text with every number turned into a string of the same characters."""
+    return F.regexp_replace(text, _BARE_NUMBER, '$1"$2"')
 
 
-def field_text(text: Column, variant: Column, name: str) -> Column:
-    """One top-level field as text.
+def _read_objects(text: Column, fields: list[str]) -> Column:
+    """The values in ``text`` as an array of structs; null where the text is not strict JSON."""
+    schema = T.ArrayType(T.StructType([T.StructField(n, T.StringType()) for n in fields]))
+    return F.from_json(F.concat(F.lit("["), text, F.lit("]")), schema, _STRICT)
 
-    Strings come back unchanged, numbers as written, booleans as ``true`` or
-    ``false``; an absent field or JSON null gives null.
-    """
-    path = "$." + name if re.fullmatch(r"[A-Za-z_][A-Za-z0-9_]*", name) else f"$['{name}']"
-    as_string = F.try_variant_get(variant, path, "string")
-    number = F.regexp_extract(
-        text, '"' + re.escape(name) + r'"[ \t\n\r]*:[ \t\n\r]*(-?[0-9][0-9.eE+\-]*)', 1
-    )
-    is_number = F.schema_of_variant(F.variant_get(variant, path, "variant")).rlike(
-        "^(BIGINT|INT|SMALLINT|TINYINT|DECIMAL|DOUBLE|FLOAT)"
-    )
-    return F.when(is_number & (number != ""), number).otherwise(as_string)
+
+def is_object(text: Column) -> Column:
+    """True if the text is one strict JSON object and nothing else; false for null."""
+    single = _read_objects(text, ["_"])
+    shaped = text.rlike(_OBJECT_START) & text.rlike(_OBJECT_END)
+    return F.coalesce(shaped & (F.size(single) == 1) & single[0].isNotNull(), F.lit(False))
+
+
+def parse_object(text: Column) -> Column:
+    """The variant of a JSON object, or null for anything that is not one."""
+    return F.when(is_object(text), F.try_parse_json(text))
 
 
 def select_object_fields(df: DataFrame, text: str, names: list[str], keep: list[str]) -> DataFrame:
-    """Parse the JSON object text in column ``text`` once into ``names`` plus ``_is_object``.
+    """Parse the JSON object text in column ``text`` into ``names`` plus ``_is_object``.
 
-    ``from_json`` with a corrupt-record column reads the fields and flags
-    malformed text.  Most values are JSON strings, which it returns exactly.
-    Only rows whose text has a bare number after a colon also build a variant,
-    so ``field_text`` can keep their numbers as written.  Each step is its own
-    projection, so the parse runs once per row rather than once per field.
+    Strings come back unchanged, numbers as written, booleans as ``true`` or ``false``; an absent field or JSON null
+    gives null, and a repeated key its last value.  Each step is its own projection, so that parses run once per row.
     """
-    schema = T.StructType(
-        [T.StructField(n, T.StringType()) for n in names] + [T.StructField(_CORRUPT, T.StringType())]
-    )
     t = F.col("_t")
-    parsed = df.select(
-        *keep,
-        F.col(text).alias("_t"),
-        F.from_json(F.col(text), schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}).alias("_p"),
-    )
-    # from_json stops after the first value, so text after the object is
-    # caught by requiring the text to end with its closing brace and to hold
-    # a single value.
-    shaped = t.rlike(_OBJECT_START) & t.rlike(r"\}[ \t\n\r]*\z") & one_object(t)
-    ok = F.coalesce(shaped & F.col("_p").isNotNull() & F.col("_p." + _CORRUPT).isNull(), F.lit(False))
-    flagged = parsed.select(*keep, "_t", "_p", ok.alias("_is_object"), t.rlike(r":[ \t\n\r]*-?[0-9]").alias("_num"))
-    with_variant = flagged.select(
-        *keep, "_t", "_p", "_is_object", "_num", F.when(F.col("_is_object") & F.col("_num"), F.try_parse_json(t)).alias("_v")
-    )
-    fields = [
-        F.when(
-            F.col("_is_object"),
-            F.when(F.col("_num"), field_text(t, F.col("_v"), n)).otherwise(F.col("_p." + n)),
-        ).alias(n)
-        for n in names
-    ]
-    return with_variant.select(*keep, "_t", "_is_object", *fields)
+    flagged = df.select(*keep, F.col(text).alias("_t")).select(*keep, "_t", is_object(t).alias("_is_object"))
+    quoted = F.when(F.col("_is_object"), quote_numbers(t))
+    parsed = flagged.select(*keep, "_t", "_is_object", F.get(_read_objects(quoted, names), F.lit(0)).alias("_p"))
+    return parsed.select(*keep, "_t", "_is_object", *[F.col("_p." + n).alias(n) for n in names])
 
 
 def parse_json_records(df: DataFrame, column: str, fields: list[str], keep: list[str] | None = None) -> DataFrame:
@@ -108,12 +87,9 @@ def parse_json_records(df: DataFrame, column: str, fields: list[str], keep: list
 
 
 def _variant_type_to_ddl(t: str) -> str:
-    """Turn a variant schema string (OBJECT<a: STRING, ...>) into Spark DDL types."""
-    return (
-        t.replace("OBJECT<", "STRUCT<")
-        .replace("VOID", "STRING")
-        .replace("VARIANT", "STRING")
-    )
+    """Turn a variant schema string (OBJECT<a: STRING, ...>) into Spark DDL types; field names stay as they are."""
+    t = re.sub(r"(^|: |<)OBJECT<", r"\1STRUCT<", t)
+    return re.sub(r"(: |<)(?:VOID|VARIANT)(?=[,>])", r"\1STRING", t)
 
 
 def infer_json_records(df: DataFrame, column: str) -> DataFrame:

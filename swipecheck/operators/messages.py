@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swipecheck.functions.delimited import join_fields, split_fields
-from swipecheck.functions.json_fields import select_object_fields, utf8_text
+from swipecheck.functions.json_fields import is_object, quote_numbers, select_object_fields, utf8_text
 from swipecheck.operators.history import request_error
 from swipecheck.schemas import CLICK_FIELDS, DECISION_FIELDS, SHORT_TXN_FIELDS, TXN_FIELDS
 
@@ -32,8 +32,9 @@ def parse_request_text(df: DataFrame, text: str, keep: list[str]) -> DataFrame:
 
 def parse_requests(messages: DataFrame, keep: list[str] = POSITION) -> DataFrame:
     """Scoring request messages (UTF-8 JSON values) into the 7 fields plus ``error``."""
-    df = messages.select(*keep, utf8_text("value").alias("_text"))
-    return parse_request_text(df, "_text", keep)
+    df = messages.select(*keep, utf8_text("value").alias("_text"), F.col("value").cast("string").alias("_raw"))
+    # Values that are not UTF-8 keep their bytes as text for whoever looks into them.
+    return parse_request_text(df, "_text", [*keep, "_raw"]).withColumn("raw_value", F.col("_raw")).drop("_raw")
 
 
 def parse_decisions(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -71,14 +72,14 @@ def json_to_delimited(messages: DataFrame) -> DataFrame:
     """A JSON object of scalars to one comma-joined line of its values, in document order."""
     text = utf8_text("value")
     df = messages.select("partition", "offset", text.alias("_t"))
-    v = F.when(F.col("_t").rlike(r"^[ \t\n\r]*\{"), F.try_parse_json("_t"))
+    v = F.when(is_object(F.col("_t")), F.try_parse_json("_t"))
     df = df.select("partition", "offset", "_t", v.alias("_v"))
     scalar = F.forall(
         F.map_values(F.try_variant_get("_v", "$", "map<string,variant>")),
         lambda x: ~F.coalesce(F.schema_of_variant(x).rlike("^(OBJECT|ARRAY)"), F.lit(False)),
     )
     kept = df.where(F.col("_v").isNotNull() & scalar)
-    line = F.array_join(F.map_values(F.from_json("_t", "map<string,string>")), ",", "")
+    line = F.array_join(F.map_values(F.from_json(quote_numbers(F.col("_t")), "map<string,string>")), ",", "")
     return kept.select("partition", "offset", line.alias("line"))
 
 
@@ -90,7 +91,7 @@ def infer_object_schema(messages: DataFrame) -> DataFrame:
     'boolean' when all are booleans, 'string' for other mixes.
     """
     text = utf8_text("value")
-    v = F.when(text.rlike(r"^[ \t\n\r]*\{"), F.try_parse_json(text))
+    v = F.when(is_object(text), F.try_parse_json(text))
     fields = messages.select(F.explode(F.try_variant_get(v, "$", "map<string,variant>")).alias("field", "val"))
     kind = F.schema_of_variant("val")
     typed = fields.select(

@@ -13,7 +13,7 @@ from swipecheck.operators.approx import top_vendors
 from swipecheck.plans import common
 from swipecheck.plans.scoring_jobs import publish_decisions
 from swipecheck.schemas import CLICK_TOPIC, DECISION_TOPIC, REQUEST_TOPIC, SHORT_TXN_TOPIC, TEXT_TOPIC, TXN_FIELDS
-from swipecheck.session import scratch_path
+from swipecheck.session import materialize, scratch_path
 from swipecheck.sources import topics
 
 ALL_TOPICS = [REQUEST_TOPIC, DECISION_TOPIC, SHORT_TXN_TOPIC, CLICK_TOPIC, TEXT_TOPIC]
@@ -24,7 +24,9 @@ def message_values(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def parse_request_json(spark: SparkSession, base_dir: str) -> DataFrame:
-    return common.parsed_requests(spark, base_dir).drop("raw_value")
+    """Requests as fields; the stored table behind the result keeps the original text of those that are not JSON."""
+    raw = F.when(F.col("error") == "bad_json", F.col("raw_value"))
+    return materialize(common.parsed_requests(spark, base_dir).withColumn("raw_value", raw), "parsed_requests").drop("raw_value")
 
 
 def quarantine_bad_requests(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -82,7 +84,10 @@ def read_topics(spark: SparkSession, base_dir: str, names: list[str] | None = No
 
 
 def flatten_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
-    return dlv.flatten_deliveries(common.table(spark, base_dir, "delivery_events"))
+    """Records carried by trigger envelopes; envelopes that are not JSON are set aside in a table of their own."""
+    events = common.table(spark, base_dir, "delivery_events")
+    dlv.envelope_errors(events).write.parquet(scratch_path(spark, "bad_envelopes"))
+    return dlv.flatten_deliveries(events)
 
 
 def decode_payloads(spark: SparkSession, base_dir: str) -> DataFrame:

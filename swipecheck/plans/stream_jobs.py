@@ -1,6 +1,6 @@
 """Streaming jobs run over file-backed topics until everything available is processed.
 
-Each job reads its topic's Parquet file from ``base_dir`` as a stream from the
+Each job reads its topic's Parquet files from ``base_dir`` as a stream from the
 earliest file, writes to a new folder under the checkpoint root and returns
 the final sink as a DataFrame.
 """
@@ -17,9 +17,17 @@ from swipecheck.streaming import jobs
 from swipecheck.streaming.sinks import read_batches, run_to_end
 
 
-def topic_stream(spark: SparkSession, base_dir: str, table: str, topics: list[str]) -> DataFrame:
-    """Stream one stored message table as a topic, one file per micro-batch, from the earliest file."""
-    return stream_topic_files(spark, base_dir, f"{table}.parquet", topics=topics, max_files_per_trigger=1)
+def topic_stream(
+    spark: SparkSession, base_dir: str, table: str, topics: list[str] | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Stream one stored message table, a file or a folder of files, as a topic from its earliest file.
+
+    Without ``max_files_per_trigger`` a micro-batch takes every file there is.  Set it for the stateful job in
+    production: the requests that one user sends within a micro-batch share a task.
+    """
+    # A stream source refuses the path of a single file but takes a pattern that matches it.
+    path = f"{base_dir.rstrip('/')}/{table}.parque[t]"
+    return stream_topic_files(spark, path, topics=topics, max_files_per_trigger=max_files_per_trigger)
 
 
 def _table_name(prefix: str, folder: str) -> str:
@@ -91,8 +99,7 @@ def stream_word_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 def stream_batch_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Records and non-empty partitions per topic in each micro-batch of the line topics."""
     root = scratch_path(spark, "batch_stats")
-    stream = stream_topic_files(spark, base_dir, "line_messages.parquet", max_files_per_trigger=1)
-    jobs.batch_stats(stream, root + "/out", root + "/checkpoint")
+    jobs.batch_stats(topic_stream(spark, base_dir, "line_messages"), root + "/out", root + "/checkpoint")
     return read_batches(spark, root + "/out", keep_batch_id=True).select("batch_id", "topic", "records", "partitions")
 
 

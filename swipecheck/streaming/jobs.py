@@ -40,6 +40,7 @@ def ingest_decisions(
         f"CREATE TABLE IF NOT EXISTS {table} ({cols}, batch_id bigint) USING parquet "
         f"PARTITIONED BY (batch_id) LOCATION '{location}'"
     )
+    catalog.recover_partitions(spark, table, location)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
@@ -68,9 +69,11 @@ def ingest_text_table(
     if recreate:
         spark.sql(f"DROP TABLE IF EXISTS {table}")
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {table} ({cols}, batch_id bigint) USING csv{catalog.TEXT_TABLE_OPTIONS} "
+        f"CREATE TABLE IF NOT EXISTS {table} ({cols}, batch_id bigint) USING csv{catalog.EXACT_TEXT_TABLE_OPTIONS} "
         f"PARTITIONED BY (batch_id) LOCATION '{location}'"
     )
+    if not recreate:
+        catalog.recover_partitions(spark, table, location)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():

@@ -44,8 +44,6 @@ def test_click_stream_equals_parse(spark, sf001):
     from swipecheck.plans import message_jobs
 
     clicks = message_jobs.parse_clicks(spark, sf001).select("recordtime", "eventid", "url", "ip")
-    # A text table reads an empty field back as null.
-    clicks = clicks.select(*[F.when(F.col(c) != "", F.col(c)).alias(c) for c in clicks.columns])
     same_rows(stream_jobs.ingest_click_stream(spark, sf001), clicks)
 
 
@@ -176,5 +174,40 @@ def test_click_table_resumes(spark, sf001):
 
     _resume_twice(spark, sf001, "line_messages.parquet", run)
     clicks = message_jobs.parse_clicks(spark, sf001).select("recordtime", "eventid", "url", "ip")
-    clicks = clicks.select(*[F.when(F.col(c) != "", F.col(c)).alias(c) for c in clicks.columns])
     same_rows(spark.table("resume_clicks").select("recordtime", "eventid", "url", "ip"), clicks)
+
+
+def _as_folders(spark, base: str) -> str:
+    """The tables under ``base`` again, each message table split into three files."""
+    folder = tempfile.mkdtemp(prefix="tables-")
+    for name in os.listdir(base):
+        if name.endswith("_messages.parquet"):
+            spark.read.parquet(os.path.join(base, name)).repartition(3).write.parquet(os.path.join(folder, name))
+        else:
+            os.symlink(os.path.join(base, name), os.path.join(folder, name))
+    return folder
+
+
+def test_streams_read_tables_of_several_files(spark, sf001):
+    split = _as_folders(spark, sf001)
+    for job in (
+        stream_jobs.ingest_decision_stream, stream_jobs.ingest_click_stream, stream_jobs.ingest_short_txn_overwrite,
+        stream_jobs.screen_request_stream, stream_jobs.stream_word_counts, stream_jobs.stream_batch_stats,
+        stream_jobs.stream_status_counts,
+    ):
+        same_rows(job(spark, split), job(spark, sf001))
+    assert stream_jobs.stateful_stream_decide(spark, split).count() == stream_jobs.stateful_stream_decide(spark, sf001).count()
+    same_rows(*(stream_jobs.stream_dedupe_requests(spark, base).select("key", "value") for base in (split, sf001)))
+
+
+def test_decisions_stay_visible_to_a_new_driver(spark, sf001):
+    root = tempfile.mkdtemp(prefix="run-")
+
+    def run(folder, first):
+        if not first:
+            spark.sql("DROP TABLE restarted")  # what a driver without a lasting catalog knows
+        stream = stream_topic_files(spark, folder, topics=["txn-decisions"], max_files_per_trigger=1)
+        jobs.ingest_decisions(stream, "restarted", root + "/table", root + "/bad", root + "/ck")
+
+    _resume_twice(spark, sf001, "decision_messages.parquet", run)
+    same_rows(spark.table("restarted").select(*DECISION_FIELDS), common.decision_table(spark, sf001).select(*DECISION_FIELDS))
