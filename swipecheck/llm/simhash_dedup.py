@@ -65,32 +65,34 @@ def _variants(prints: DataFrame, column: str, flips: list[int]) -> DataFrame:
     return prints.select("*", masks).select("fingerprint", F.col(column).bitwiseXOR(F.col("mask")).alias("variant"))
 
 
-def _with_possible_partner(prints: DataFrame, max_distance: int) -> DataFrame:
-    """Drop fingerprints that cannot have a partner within ``max_distance`` bits.
+def _half_variants(prints: DataFrame, max_distance: int) -> DataFrame:
+    """Variants of the 32-bit halves on which any two fingerprints within ``max_distance`` bits meet.
 
-    Of two partners' 32-bit halves, one pair differs in at most half the bits, so the same meeting in the middle on
-    halves finds them with a few dozen variants instead of thousands.  The rest need not emit their full set.
+    Of the two pairs of halves, one differs in at most half the bits, so a few dozen variants do for each fingerprint.
     """
-    flips = _flips(32, (max_distance // 2 + 1) // 2)
     halves = F.array(F.shiftrightunsigned("fingerprint", 32), F.col("fingerprint").bitwiseAND(0xFFFFFFFF) + F.lit(1 << 32))
-    variants = _variants(prints.select("fingerprint", F.explode(halves).alias("half")), "half", flips)
-    met = variants.groupBy("variant").agg(F.min("fingerprint").alias("low"), F.max("fingerprint").alias("high"))
-    return variants.join(met.where("low <> high").select("variant"), "variant").select("fingerprint").distinct()
+    return _variants(prints.select("fingerprint", F.explode(halves).alias("half")), "half", _flips(32, (max_distance // 2 + 1) // 2))
 
 
-def links(prints: DataFrame, max_distance: int = 4) -> DataFrame:
-    """Pairs ``a``, ``b`` that connect all distinct fingerprints at most ``max_distance`` (even) bits apart.
+def links(prints: DataFrame, max_distance: int = 4, few: int = 8) -> DataFrame:
+    """Pairs ``a``, ``b`` that connect all fingerprints at most ``max_distance`` (even) bits apart.
 
-    All fingerprints on one variant lie within ``max_distance`` of each other, and there are at most as many as
-    there are variants of one fingerprint.  Linking each to the next one keeps them connected without listing all pairs.
+    Fingerprints first meet on variants of their halves.  Up to ``few`` on one variant are compared with each other.
+    Where more meet, as in large groups of copies, each emits all variants of its whole fingerprint.  Those on one
+    whole variant lie within ``max_distance`` of each other, so linking each to the next connects them all without listing
+    their pairs.
     """
     if max_distance % 2:
         raise ValueError("max_distance must be even: half of it is the reach of each side")
-    near = _with_possible_partner(prints.select("fingerprint").distinct(), max_distance)
-    variants = _variants(near, "fingerprint", _flips(64, max_distance // 2))
+    halves = _half_variants(prints.select("fingerprint").distinct(), max_distance)
+    sizes = halves.groupBy("variant").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    met = materialize(halves.join(sizes, "variant"), "met-fingerprints")
+    one = met.where(F.col("n") <= few).select("variant", F.col("fingerprint").alias("a"))
+    compared = one.join(one.withColumnRenamed("a", "b"), "variant").where("a > b").select("a", "b")
+    whole = _variants(met.where(F.col("n") > few).select("fingerprint").distinct(), "fingerprint", _flips(64, max_distance // 2))
     previous = F.lag("fingerprint").over(Window.partitionBy("variant").orderBy("fingerprint"))
-    pairs = variants.select(F.col("fingerprint").alias("a"), previous.alias("b")).where("b is not null").distinct()
-    return pairs.where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_distance)
+    chained = whole.select(F.col("fingerprint").alias("a"), previous.alias("b")).where("b is not null")
+    return compared.unionByName(chained).where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_distance).distinct()
 
 
 def _grouped(docs: DataFrame, width: int, max_distance: int) -> DataFrame:
