@@ -86,7 +86,8 @@ def links(prints: DataFrame, max_distance: int = 4, few: int = 8) -> DataFrame:
         raise ValueError("max_distance must be even: half of it is the reach of each side")
     halves = _half_variants(prints.select("fingerprint").distinct(), max_distance)
     sizes = halves.groupBy("variant").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    met = materialize(halves.join(sizes, "variant"), "met-fingerprints")
+    # Spark estimates the variants as no larger than the fingerprints and would broadcast them.
+    met = materialize(halves.join(sizes.hint("merge"), "variant"), "met-fingerprints")
     one = met.where(F.col("n") <= few).select("variant", F.col("fingerprint").alias("a"))
     compared = one.join(one.withColumnRenamed("a", "b"), "variant").where("a > b").select("a", "b")
     whole = _variants(met.where(F.col("n") > few).select("fingerprint").distinct(), "fingerprint", _flips(64, max_distance // 2))
