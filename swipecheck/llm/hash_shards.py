@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from math import ceil, log2
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swipecheck.session import materialize
@@ -56,8 +56,8 @@ def shard_rows(rows: DataFrame, limit: int) -> DataFrame:
             return placed
         left = materialize(with_cell.join(over, "_cell").drop("_cell"), "oversized")
         if high == _LAST_BIT:
-            copy = F.row_number().over(Window.partitionBy("hash").orderBy("bytes"))
-            left = materialize(left.withColumn("_stem", _prefix("hash", _LAST_BIT)).withColumn("_hash", F.xxhash64("hash", copy)), "copies")
+            numbered = F.xxhash64("hash", F.monotonically_increasing_id())
+            left = materialize(left.withColumn("_stem", _prefix("hash", _LAST_BIT)).withColumn("_hash", numbered), "copies")
             low, high, stem = 1, 8, True
         else:
             low, high = high + 1, min(_LAST_BIT, high + 8)

@@ -101,13 +101,14 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, length: int = 2048, end_i
     schema = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, max_bytes=16 << 20):
+        for part in slices(batches):
             rows = []
             for doc, ids in zip(part.column("doc_id").to_pylist(), token_ids(part.column("text"), tokenizer_path, end_id)):
                 for piece, at in enumerate(range(0, len(ids), 4 * length)):
                     cut = ids[at : at + 4 * length]
                     rows.append((doc, piece, at // 4, len(cut) // 4, cut))
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
+            pa.default_memory_pool().release_unused()
 
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(run, "doc_id bigint, piece int, start bigint, length bigint, ids binary")
 

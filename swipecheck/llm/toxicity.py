@@ -33,7 +33,7 @@ _REPEAT = re.compile(r"(.)\1*", re.DOTALL)
 
 #: Symbols of the language model: 0 for anything between words, 1 to 26 for a to z, 27 for parts of other letters.
 _SYMBOLS = 28
-_SYMBOL_OF = np.array([b - 96 if 97 <= b <= 122 else b - 64 if 65 <= b <= 90 else 27 if b >= 128 else 0 for b in range(256)], np.int64)
+_SYMBOL_OF = np.array([b - 96 if 97 <= b <= 122 else b - 64 if 65 <= b <= 90 else 27 if b >= 128 else 0 for b in range(256)], np.int16)
 _SKIP_COST = log(0.05)
 
 
@@ -169,8 +169,8 @@ def fit_logistic(rows: np.ndarray, features: np.ndarray, labels: np.ndarray, siz
 def train(examples: DataFrame, model: np.ndarray, candidates: int = 4096, min_texts: int = 4) -> tuple[np.ndarray, np.ndarray, float]:
     """Fit the scorer on ``examples`` (``text``, ``label`` 0 or 1).
 
-    The ``candidates`` features most typical of label 1, and at least three times as common there, enter the regression.  Returns their sorted hashes, their
-    weights and the intercept.  Only hits of these features reach the driver, so bound the number of examples.
+    The ``candidates`` features most typical of label 1, and at least three times as common there, enter the regression.
+    Returns their sorted hashes, their weights and the intercept.  Only hits of these features reach the driver, so bound the number of examples.
     """
 
     def count(batch: pa.RecordBatch) -> dict:
@@ -179,7 +179,7 @@ def train(examples: DataFrame, model: np.ndarray, candidates: int = 4096, min_te
         found, place = np.unique(feature, return_inverse=True)
         return {"feature": found, "n": np.bincount(place, minlength=len(found)), "n1": np.bincount(place, label, len(found)).astype(np.int64)}
 
-    counts = map_texts(examples, count, "feature bigint, n bigint, n1 bigint").groupBy("feature").agg(F.sum("n").alias("n"), F.sum("n1").alias("n1"))
+    counts = map_texts(examples, count, "feature bigint, n bigint, n1 bigint", max_bytes=1 << 20).groupBy("feature").agg(F.sum("n").alias("n"), F.sum("n1").alias("n1"))
     totals = examples.agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("n1")).first()
     share = ((totals["n1"] or 0) + 1) / (totals["n"] + 2)
     gain = F.col("n1") * F.log((F.col("n1") + share) / (F.col("n") + 1) / share)
