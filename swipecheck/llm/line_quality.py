@@ -58,22 +58,22 @@ def train_line_model(documents: list[tuple[str, int]], steps: int = 300, rate: f
     size = len(NAMES) + 1
     if len({label for _, label in chains}) < 2:
         return LineModel(np.eye(size)[-1], np.zeros((2, 2)))
-    longest = max(len(rows) for rows, _ in chains)
-    x, real = np.zeros((len(chains), longest, size)), np.zeros((len(chains), longest), bool)
-    for i, (rows, _) in enumerate(chains):
-        x[i, : len(rows)], real[i, : len(rows)] = rows, True
-    good = np.array([label for _, label in chains])
-    y = np.repeat(good[:, None], longest, axis=1)
-    line = np.zeros(size)
+    sizes = np.array([len(rows) for rows, _ in chains])
+    x, good = np.concatenate([rows for rows, _ in chains]), np.array([label for _, label in chains])
+    real = np.arange(sizes.max()) < sizes[:, None]
+    from_bad, line = np.repeat(good == 0, sizes), np.zeros(size)
     for _ in range(steps):
-        line += rate * (((y - 1 / (1 + np.exp(-(x @ line)))) * real)[..., None] * x).sum(axis=(0, 1)) / real.sum() * 4
-    y = np.where((good[:, None] == 0) & (x @ line > 1), 1, y)
+        line += rate * 4 * (~from_bad - 1 / (1 + np.exp(-(x @ line)))) @ x / len(x)
+    content = ~from_bad | (x @ line > 1)
+    y, scores = np.zeros(real.shape, bool), np.zeros(real.shape)
+    y[real] = content
     follow = np.zeros((2, 2))
     pairs = real[:, 1:] & real[:, :-1]
     seen = np.array([[(pairs & (y[:, :-1] == a) & (y[:, 1:] == b)).sum() for b in (0, 1)] for a in (0, 1)])
     for _ in range(steps):
-        marginal, expected = _expectations(x @ line, follow, real, pairs)
-        line += rate * (((y - marginal) * real)[..., None] * x).sum(axis=(0, 1)) / real.sum() * 4
+        scores[real] = x @ line
+        marginal, expected = _expectations(scores, follow, real, pairs)
+        line += rate * 4 * (content - marginal[real]) @ x / len(x)
         follow += rate * ((seen - expected) / max(1, pairs.sum()) - 1e-3 * follow)
     return LineModel(line, follow)
 
