@@ -87,13 +87,16 @@ def _rank_at_time(rows: DataFrame, levels: DataFrame, occ: str, first: str, pref
 
 
 def decide_point_in_time(
-    history: DataFrame, rules: ScoringRules = DEFAULT_RULES, bucket: Column | None = None
+    history: DataFrame, rules: ScoringRules = DEFAULT_RULES, bucket: Column | None = None, digits: int | None = 6
 ) -> DataFrame:
     """Decide each current transaction against only the same user's earlier valid rows.
 
     Returns transaction_id, user_id, seq, score, approval_status, error.  Rows
     missing a needed field or with a bad amount get an error, no decision, and
     never enter anyone's history.  The stored approval status is ignored.
+    Scores are rounded to ``digits`` decimals, or left as they are with None.
+
+    ``created_at`` must rise with ``seq``: buckets are cut by time and ordered by seq inside.
     """
     bucket = bucket if bucket is not None else hour_bucket()
     cur = current_rows(
@@ -166,7 +169,7 @@ def decide_point_in_time(
         "transaction_id",
         "user_id",
         "seq",
-        F.round(raw, 6).alias("score"),
+        (raw if digits is None else F.round(raw, digits)).alias("score"),
         F.when(raw >= rules.threshold, "APPROVED").otherwise("REJECTED").alias("approval_status"),
         F.lit(None).cast("string").alias("error"),
     )

@@ -86,3 +86,25 @@ def preview(df: DataFrame, n: int = 20, order: Sequence[str] = ("partition", "of
     top = df.orderBy(*order).limit(n)
     pos = F.row_number().over(Window.orderBy(*order)).cast("bigint")
     return top.select(pos.alias("position"), *df.columns)
+
+
+def threshold_backtest(decided: DataFrame) -> DataFrame:
+    """Compare decisions at every whole threshold from 0 to 100 with the recorded ones.
+
+    ``decided`` has ``score`` and the recorded ``approval_status``; rows with any other status than APPROVED or
+    REJECTED are left out.  Scores are first counted per whole number, so only about 200 rows meet the thresholds.
+    """
+    known = decided.where(F.col("approval_status").isin("APPROVED", "REJECTED"))
+    levels = known.groupBy(F.floor("score").alias("level"), "approval_status").agg(F.count(F.lit(1)).alias("n"))
+    thresholds = F.explode(F.sequence(F.lit(0), F.lit(100))).alias("threshold")
+    # A row that counts nothing keeps every threshold in the report.
+    none = decided.sparkSession.range(1).select(F.lit(0).cast("bigint"), F.lit("APPROVED"), F.lit(0).cast("bigint"))
+    met = levels.union(none).select(thresholds, "level", "approval_status", "n")
+    passes, recorded = F.col("level") >= F.col("threshold"), F.col("approval_status") == "APPROVED"
+    counts = {
+        "still_approved": passes & recorded,
+        "still_rejected": ~passes & ~recorded,
+        "newly_approved": passes & ~recorded,
+        "newly_rejected": ~passes & recorded,
+    }
+    return met.groupBy("threshold").agg(*[F.sum(F.when(c, F.col("n")).otherwise(0)).alias(name) for name, c in counts.items()])

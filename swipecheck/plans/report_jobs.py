@@ -106,7 +106,8 @@ def category_vendor_mismatches(spark: SparkSession, base_dir: str) -> DataFrame:
     list are not reported.  The vendor list is a small fixed table; Spark
     broadcasts it when its measured size is under the broadcast threshold.
     """
-    cur = hist.current_rows(common.history(spark, base_dir)).where(F.col("vendor").isNotNull())
+    rows = common.history(spark, base_dir).select("transaction_id", "seq", "vendor", "transaction_type")
+    cur = hist.current_rows(rows).where(F.col("vendor").isNotNull())
     listed = common.table(spark, base_dir, "vendor_catalog").select("vendor", F.col("category").alias("listed_category"))
     joined = cur.join(listed, "vendor")
     return (

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from swipecheck.operators import history as hist
 from swipecheck.operators import pointintime
 from swipecheck.operators import profiles as prof
-from swipecheck.operators import scoring
+from swipecheck.operators import reports, scoring
 from swipecheck.plans import common
 from swipecheck.schemas import DECISION_TOPIC, TXN_FIELDS
 from swipecheck.session import scratch_path
@@ -151,6 +151,14 @@ def backfill_decisions(spark: SparkSession, base_dir: str, bucket_hours: int = 1
     return spark.read.parquet(out)
 
 
+def threshold_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How every approval threshold would have decided the stored transactions, against their recorded status."""
+    history = common.history(spark, base_dir)
+    scores = pointintime.decide_point_in_time(history, digits=None).where("error is null").select("transaction_id", "score")
+    recorded = hist.current_rows(history.select("transaction_id", "seq", "approval_status")).drop("seq")
+    return reports.threshold_backtest(scores.join(recorded, "transaction_id"))
+
+
 def publish_decisions(decided: DataFrame, topic_folder: str) -> None:
     """Write one 8-field JSON decision per decided row to a file-backed decision topic."""
     records = scoring.decision_records(decided).select(
@@ -256,7 +264,7 @@ FROM scored WHERE error IS NULL GROUP BY ALL
 """
 
 # Brute force: every row against all earlier valid rows of its user.
-BACKFILL_DECISIONS_SQL = f"""
+_POINT_IN_TIME_SQL = f"""
 WITH cur AS (
   SELECT * FROM txn_history
   QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY seq DESC) = 1
@@ -292,9 +300,23 @@ scored AS (
   LEFT JOIN cat ON cat.transaction_id = g.transaction_id AND cat.c = g.transaction_type
   LEFT JOIN ven ON ven.transaction_id = g.transaction_id AND ven.v = g.vendor
 )
+"""
+
+BACKFILL_DECISIONS_SQL = _POINT_IN_TIME_SQL + """
 SELECT transaction_id, user_id, seq, round(raw, 6) AS score,
   CASE WHEN raw >= 65 THEN 'APPROVED' ELSE 'REJECTED' END AS approval_status, CAST(NULL AS VARCHAR) AS error
 FROM scored
 UNION ALL
 SELECT transaction_id, user_id, seq, NULL, NULL, error FROM rows WHERE error IS NOT NULL
 """
+
+THRESHOLD_BACKTEST_SQL = _POINT_IN_TIME_SQL + """,
+known AS (
+  SELECT raw, approval_status = 'APPROVED' AS ok FROM scored JOIN cur USING (transaction_id)
+  WHERE approval_status IN ('APPROVED', 'REJECTED')
+)
+SELECT CAST(t AS INTEGER) AS threshold,
+  count(*) FILTER (WHERE raw >= t AND ok) AS still_approved, count(*) FILTER (WHERE raw < t AND NOT ok) AS still_rejected,
+  count(*) FILTER (WHERE raw >= t AND NOT ok) AS newly_approved, count(*) FILTER (WHERE raw < t AND ok) AS newly_rejected
+FROM range(101) r(t) LEFT JOIN known ON true GROUP BY t
+"""

@@ -21,6 +21,7 @@ CASES = {
     "user_decision_summary": (scoring_jobs.user_decision_summary, scoring_jobs.USER_DECISION_SUMMARY_SQL),
     "category_approval_rates": (scoring_jobs.category_approval_rates, scoring_jobs.CATEGORY_APPROVAL_RATES_SQL),
     "backfill_decisions": (scoring_jobs.backfill_decisions, scoring_jobs.BACKFILL_DECISIONS_SQL),
+    "threshold_backtest": (scoring_jobs.threshold_backtest, scoring_jobs.THRESHOLD_BACKTEST_SQL),
     "message_values": (message_jobs.message_values, message_jobs.MESSAGE_VALUES_SQL),
     "parse_request_json": (message_jobs.parse_request_json, message_jobs.PARSE_REQUEST_JSON_SQL),
     "quarantine_bad_requests": (message_jobs.quarantine_bad_requests, message_jobs.QUARANTINE_BAD_REQUESTS_SQL),
@@ -60,7 +61,7 @@ def test_matches_reference_sql(spark, sf01, name):
 
 
 @pytest.mark.parametrize("name", ["decide", "parse_request_json", "read_transactions_csv", "upsert_by_key", "word_counts",
-     "history_quality_report", "backfill_decisions", "screen_csv_files", "screen_delivery_events", "upsert_decisions"])
+     "history_quality_report", "backfill_decisions", "threshold_backtest", "screen_csv_files", "screen_delivery_events", "upsert_decisions"])
 def test_odd_tables(spark, odd, name):
     """Tables with nulls, repeated rows and repeated keys give the same answers."""
     job, sql = CASES[name]
