@@ -72,7 +72,7 @@ def select_object_fields(df: DataFrame, text: str, names: list[str], keep: list[
     flagged = df.select(*keep, F.col(text).alias("_t")).select(*keep, "_t", is_object(t).alias("_is_object"))
     quoted = F.when(F.col("_is_object"), quote_numbers(t))
     parsed = flagged.select(*keep, "_t", "_is_object", F.get(_read_objects(quoted, names), F.lit(0)).alias("_p"))
-    return parsed.select(*keep, "_t", "_is_object", *[F.col("_p." + n).alias(n) for n in names])
+    return parsed.select(*keep, "_t", "_is_object", *[F.col("_p").getField(n).alias(n) for n in names])
 
 
 def parse_json_records(df: DataFrame, column: str, fields: list[str], keep: list[str] | None = None) -> DataFrame:
@@ -108,3 +108,15 @@ def infer_json_records(df: DataFrame, column: str) -> DataFrame:
     ddl = _variant_type_to_ddl(schema)
     parsed = df.select(v.isNotNull().alias("_ok"), F.from_json(text, ddl).alias("_r"))
     return parsed.where("_ok").select("_r.*")
+
+
+def found_text_fields(df: DataFrame, column: str) -> DataFrame:
+    """JSON object text in ``column`` to one string column per top-level field found in any row, numbers as written.
+
+    Only the distinct field names reach the driver: they become columns, in alphabetical order.  Names that differ only
+    in case need ``spark.sql.caseSensitive``.  Objects without any field give rows of one null column, ``_empty``.
+    """
+    text = F.col(column)
+    names = df.where(is_object(text)).select(F.explode(F.json_object_keys(text)).alias("name")).distinct()
+    fields = sorted(row["name"] for row in names.collect()) or ["_empty"]
+    return select_object_fields(df, column, fields, []).where("_is_object").select(*[F.col(f"`{f.replace('`', '``')}`") for f in fields])

@@ -66,8 +66,8 @@ def profile_rows(history: DataFrame) -> DataFrame:
 def history_quality_report(history: DataFrame) -> DataFrame:
     """Count stored rows per kind of defect; every kind is listed, 0 when absent.
 
-    Row flags are summed inside the (transaction_id, seq) aggregation, so one
-    pass with map-side partial aggregation yields every count.
+    Row flags are summed inside the (transaction_id, seq) aggregation.  Rows are
+    shuffled once, by transaction id, which serves both groupings.
     """
     flags = {
         "missing_field": F.col("user_id").isNull() | F.col("transaction_type").isNull() | F.col("vendor").isNull(),
@@ -75,8 +75,9 @@ def history_quality_report(history: DataFrame) -> DataFrame:
         "null_amount": F.col("amount").isNull(),
         "late_store": F.col("stored_at") > F.col("created_at") + F.expr("INTERVAL 1 HOUR"),
     }
-    by_seq = history.groupBy("transaction_id", "seq").agg(
-        F.count(F.lit(1)).alias("n"), *[F.count_if(cond).alias(name) for name, cond in flags.items()]
+    flagged = history.select("transaction_id", "seq", *[cond.alias(name) for name, cond in flags.items()])
+    by_seq = flagged.repartition("transaction_id").groupBy("transaction_id", "seq").agg(
+        F.count(F.lit(1)).alias("n"), *[F.count_if(name).alias(name) for name in flags]
     )
     by_id = by_seq.groupBy("transaction_id").agg(
         F.sum(F.col("n") - 1).alias("replayed_copy"),

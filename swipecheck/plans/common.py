@@ -48,13 +48,13 @@ def decision_table(spark: SparkSession, base_dir: str) -> DataFrame:
     return msg.parse_decisions(table(spark, base_dir, "decision_messages"))
 
 
-def stored_decision_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The decision table written once under the checkpoint root, for reports that read it twice.
+def stored_decision_table(spark: SparkSession, base_dir: str, columns: list[str]) -> DataFrame:
+    """``columns`` of the decision table written once under the checkpoint root, for reports that read it twice.
 
     Reports with two branches (rows plus a total, or two filter lists) then scan
     stored Parquet instead of parsing the topic once per branch.
     """
-    return materialize(decision_table(spark, base_dir), "decision-table")
+    return materialize(decision_table(spark, base_dir).select(*columns), "decision-table")
 
 
 def line_topic(spark: SparkSession, base_dir: str, topic: str) -> DataFrame:

@@ -40,11 +40,11 @@ def decision_dashboard(
     spark: SparkSession, base_dir: str, users: list[str] | None = None, statuses: list[str] | None = None
 ) -> DataFrame:
     """The dashboard: decisions of the chosen users and statuses plus the unfiltered total."""
-    return reports.decision_report(common.stored_decision_table(spark, base_dir), users or [], statuses or [])
+    return reports.decision_report(common.stored_decision_table(spark, base_dir, reports.REPORT_COLUMNS), users or [], statuses or [])
 
 
 def filter_options(spark: SparkSession, base_dir: str, users: list[str] | None = None) -> DataFrame:
-    return reports.filter_options(common.stored_decision_table(spark, base_dir), users or [])
+    return reports.filter_options(common.stored_decision_table(spark, base_dir, ["user_id", "approval_status"]), users or [])
 
 
 def sort_report(spark: SparkSession, base_dir: str, column: str = "amount", ascending: bool = True) -> DataFrame:

@@ -11,7 +11,7 @@ from swipecheck.operators import profiles as prof
 from swipecheck.operators import reports, scoring
 from swipecheck.plans import common
 from swipecheck.schemas import DECISION_TOPIC, TXN_FIELDS
-from swipecheck.session import scratch_path
+from swipecheck.session import dropping_intermediates, scratch_path
 from swipecheck.sources.topics import write_topic_files
 
 
@@ -147,16 +147,20 @@ def backfill_decisions(spark: SparkSession, base_dir: str, bucket_hours: int = 1
     """
     out = scratch_path(spark, "backfill_decisions")
     bucket = pointintime.hour_bucket(hours=bucket_hours)
-    pointintime.decide_point_in_time(common.history(spark, base_dir), bucket=bucket).write.mode("overwrite").parquet(out)
+    with dropping_intermediates(spark):
+        pointintime.decide_point_in_time(common.history(spark, base_dir), bucket=bucket).write.parquet(out)
     return spark.read.parquet(out)
 
 
 def threshold_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
     """How every approval threshold would have decided the stored transactions, against their recorded status."""
+    out = scratch_path(spark, "threshold_backtest")
     history = common.history(spark, base_dir)
-    scores = pointintime.decide_point_in_time(history, digits=None).where("error is null").select("transaction_id", "score")
     recorded = hist.current_rows(history.select("transaction_id", "seq", "approval_status")).drop("seq")
-    return reports.threshold_backtest(scores.join(recorded, "transaction_id"))
+    with dropping_intermediates(spark):
+        scores = pointintime.decide_point_in_time(history, digits=None).where("error is null").select("transaction_id", "score")
+        reports.threshold_backtest(scores.join(recorded, "transaction_id")).write.parquet(out)
+    return spark.read.parquet(out)
 
 
 def publish_decisions(decided: DataFrame, topic_folder: str) -> None:

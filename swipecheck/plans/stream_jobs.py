@@ -8,7 +8,9 @@ the final sink as a DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from swipecheck.functions.json_fields import found_text_fields
 from swipecheck.plans import common
 from swipecheck.schemas import CLICK_FIELDS, CLICK_TOPIC, DECISION_FIELDS, DECISION_TOPIC, REQUEST_TOPIC, SHORT_TXN_TOPIC, TEXT_TOPIC, TXN_FIELDS
 from swipecheck.session import scratch_path
@@ -45,6 +47,16 @@ def ingest_decision_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.table(table).select(*DECISION_FIELDS)
 
 
+def ingest_inferred_decisions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load the decision topic into a table whose columns are the fields found in the messages, all as text."""
+    root = scratch_path(spark, "inferred_decisions")
+    topic = topic_stream(spark, base_dir, "decision_messages", [DECISION_TOPIC])
+    jobs.ingest_inferred_json(topic, root + "/table", root + "/checkpoint", found_text_fields)
+    table = spark.read.option("mergeSchema", True).parquet(root + "/table")
+    missing = F.lit(None).cast("string")
+    return table.select(*[F.col(c) if c in table.columns else missing.alias(c) for c in [*DECISION_FIELDS, "channel"]])
+
+
 def ingest_click_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Load click lines into a freshly recreated four-column text table."""
     root = scratch_path(spark, "ingest_clicks")

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
+_intermediates: ContextVar[list[str] | None] = ContextVar("intermediates", default=None)
+
 
 def build_session(app_name: str = "swipecheck", master: str | None = None) -> SparkSession:
     """A session with the settings the jobs expect: UTC, AQE and no UI."""
@@ -29,7 +33,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this setting must point at storage every executor can reach.
-    Only a local session without the setting gets a fresh folder of its own.
+    Only a local session without the setting uses a new folder in its warehouse.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
@@ -40,10 +44,9 @@ def checkpoint_root(spark: SparkSession) -> str:
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set; point it at shared storage for tables and checkpoints"
         )
-    root = tempfile.mkdtemp(prefix="swipecheck-")
-    spark.conf.set(CHECKPOINT_CONF, root)
+    root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/scratch-{uuid.uuid4().hex[:12]}"
     spark.sparkContext.setCheckpointDir(root)
-    return root
+    return spark.sparkContext.getCheckpointDir()
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
@@ -60,5 +63,24 @@ def materialize(df, name: str):
     afterwards does not lose them.
     """
     path = scratch_path(df.sparkSession, name)
+    if (written := _intermediates.get()) is not None:
+        written.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+@contextmanager
+def dropping_intermediates(spark: SparkSession) -> Iterator[None]:
+    """Delete the tables that :func:`materialize` writes inside the block when it ends.
+
+    Results must be written elsewhere before the block ends, since they may still read these tables.
+    """
+    written: list[str] = []
+    token = _intermediates.set(written)
+    try:
+        yield
+    finally:
+        _intermediates.reset(token)
+        for folder in written:
+            path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)

@@ -103,18 +103,21 @@ def ingest_overwrite(
     run_to_end(stream.writeStream.foreachBatch(handle), checkpoint)
 
 
-def ingest_inferred_json(stream: DataFrame, folder: str, checkpoint: str) -> None:
+def ingest_inferred_json(
+    stream: DataFrame, folder: str, checkpoint: str, records: Callable[[DataFrame, str], DataFrame] = infer_json_records
+) -> None:
     """Load JSON object messages with a schema inferred from each non-empty micro-batch.
 
     Each batch is written to its own partition; read the folder with
-    ``mergeSchema`` so batches with different fields line up by name.
+    ``mergeSchema`` so batches with different fields line up by name.  ``records``
+    turns the messages' text into columns: typed ones, or text with ``found_text_fields``.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
         text = batch.select(F.col("value").cast("string").alias("_t"))
-        write_batch(infer_json_records(text, "_t"), folder, batch_id)
+        write_batch(records(text, "_t"), folder, batch_id)
 
     run_to_end(stream.writeStream.foreachBatch(handle), checkpoint)
 
