@@ -12,7 +12,7 @@ from swipecheck.llm.decontaminate import drop_contaminated
 from swipecheck.llm.line_templates import drop_recurring_lines
 from swipecheck.llm.simhash_dedup import drop_near_duplicates
 from swipecheck.llm.toxicity import drop_toxic
-from swipecheck.session import materialize
+from swipecheck.session import dropping_intermediates, scratch_path
 from swipecheck.sources.tables import read_table
 
 
@@ -54,5 +54,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` table; each stage's result is stored before the next one reads it."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), f"corpus-{name}")
+        kept = scratch_path(spark, f"corpus-{name}")
+        with dropping_intermediates(spark):
+            stage(spark, docs, sf_dir).write.parquet(kept)
+        docs = spark.read.parquet(kept)
     return docs
