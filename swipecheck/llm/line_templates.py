@@ -1,13 +1,18 @@
-"""Removal of lines whose template recurs in several documents.
+"""Removal of sentences whose template recurs in several documents.
 
-Lines are parsed down a tree of fixed depth, as log parsers do: by number of words, then by leading words, with
-words that hold a digit already generalised.  At a leaf, the rest of the line is cut into a few equal fields and each
-template leaves one of them open.  Two lines that differ inside one field only therefore share a template.
+Lines are cut at sentence ends, so that a passage gives the same sentences whatever text surrounds it.  Sentences are
+parsed down a tree of fixed depth, as log parsers do: by number of words, then by leading words, with words that hold a
+digit already generalised.  At a leaf, the rest of the sentence is cut into a few equal fields and each template leaves
+one of them open.  Two sentences that differ inside one field only therefore share a template.
+
+A short sentence recurs by chance, so it is compared together with those after it, and with those before it, up to the
+least number of words.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -19,58 +24,101 @@ from swipecheck.llm.batches import map_texts
 from swipecheck.session import materialize
 
 _DIGIT = re.compile(r"\d")
+_END = re.compile(r"""[.!?]["')\]”’»]?[ \t]|[。！？\n]""")
+
+
+def sentences(text: str) -> list[str]:
+    """``text`` cut after line breaks and sentence ends; joined, the parts give the text again."""
+    cuts = [0, *(m.end() for m in _END.finditer(text)), len(text)]
+    return [text[a:b] for a, b in zip(cuts, cuts[1:]) if a < b]
 
 
-def templates(line: str, leading: int = 2, fields: int = 4, min_words: int = 8) -> list[int]:
-    """Hashes of the templates that fit a line, one per field left open; none below ``min_words`` words."""
-    words = line.split()
+def templates(words: list[str], leading: int = 2, fields: int = 4) -> list[int]:
+    """Hashes of the templates that fit the words of a sentence, one per field left open."""
     size = len(words)
-    if size < min_words:
-        return []
-    if _DIGIT.search(line):
-        words = ["<*>" if _DIGIT.search(word) else word for word in words]
+    words = ["<*>" if _DIGIT.search(word) else word for word in words] if _DIGIT.search(" ".join(words)) else words
     cuts = [leading + (size - leading) * i // fields for i in range(fields + 1)]
     parts = [" ".join(words[a:b]) for a, b in zip(cuts, cuts[1:])]
     leaf = f"{size} {' '.join(words[:leading])}"
     return [xxhash.xxh64_intdigest("\n".join([leaf, *parts[:i], "", *parts[i + 1 :]]), i) for i in range(fields)]
 
 
-def recurring_lines(docs: DataFrame, leading: int = 2, fields: int = 4, min_words: int = 8) -> DataFrame:
-    """Lines that repeat a template of an earlier document: ``doc`` and ``line_no`` (from 0).
+def _surroundings(split: list[list[str]], at: int, min_words: int) -> Iterator[int]:
+    """Hashes of sentence ``at`` with those after it and with those before it, as far as they give ``min_words`` words."""
+    for step in (1, -1):
+        words, i = split[at], at + step
+        while len(words) < min_words and 0 <= i < len(split):
+            words = words + split[i] if step > 0 else split[i] + words
+            i += step
+        if len(words) >= min_words:
+            yield xxhash.xxh64_intdigest(" ".join(words), 100 + step)
+
+
+def text_templates(text: str, leading: int = 2, fields: int = 4, min_words: int = 8) -> Iterator[tuple[int, int]]:
+    """Number (from 0) and template hash for all sentences of ``text`` and all their templates."""
+    found = [(number, words) for number, sentence in enumerate(sentences(text)) if (words := sentence.split())]
+    split = [words for _, words in found]
+    for at, (number, words) in enumerate(found):
+        for template in templates(words, leading, fields) if len(words) >= min_words else _surroundings(split, at, min_words):
+            yield number, template
+
 
-    ``docs`` has ``doc`` and ``text``.  The document with the smallest ``doc`` keeps its lines; repeats within one
-    document do not count.  Only counts per template are shuffled, so a line found in most documents costs no more.
+def recurring_sentences(docs: DataFrame, leading: int = 2, fields: int = 4, min_words: int = 8) -> DataFrame:
+    """Sentences that repeat a template of an earlier document: ``doc`` and ``sentence`` (its number, from 0).
+
+    ``docs`` has ``doc`` and ``text``.  The document with the smallest ``doc`` keeps its sentences; repeats within one
+    document do not count.  Only counts per template are shuffled, so one found in most documents costs no more.
     """
 
     def run(batch: pa.RecordBatch) -> dict:
         docs, numbers, hashes = [], [], []
         for doc, text in zip(batch.column("doc").to_pylist(), batch.column("text")):
-            for number, line in enumerate((text.as_py() or "").split("\n")):
-                if found := templates(line, leading, fields, min_words):
-                    docs += [doc] * fields
-                    numbers += [number] * fields
-                    hashes += found
-        return {"doc": np.array(docs, np.int64), "line_no": np.array(numbers, np.int32), "template": np.array(hashes, np.uint64).view(np.int64)}
-
-    found = materialize(map_texts(docs, run, "doc bigint, line_no int, template bigint"), "line-templates")
+            for number, template in text_templates(text.as_py() or "", leading, fields, min_words):
+                docs.append(doc)
+                numbers.append(number)
+                hashes.append(template)
+        return {"doc": np.array(docs, np.int64), "sentence": np.array(numbers, np.int32), "template": np.array(hashes, np.uint64).view(np.int64)}
+
+    found = materialize(map_texts(docs, run, "doc bigint, sentence int, template bigint"), "sentence-templates")
     first = found.groupBy("template").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last")
-    return found.join(first, "template").where("doc > first").select("doc", "line_no").distinct()
+    return found.join(first, "template").where("doc > first").select("doc", "sentence").distinct()
+
+
+def without_sentences(text: str, dropped: set[int]) -> str:
+    """``text`` without the sentences of these numbers; a line goes with its last sentence, other line breaks stay."""
+    lines: list[list[str]] = [[]]
+    touched = [False]
+    for number, sentence in enumerate(sentences(text)):
+        if number in dropped:
+            touched[-1] = True
+        else:
+            lines[-1].append(sentence.removesuffix("\n"))
+        if sentence.endswith("\n"):
+            lines.append([])
+            touched.append(False)
+    whole = ["".join(line).rstrip() if cut else "".join(line) for line, cut in zip(lines, touched)]
+    return "\n".join(line for line, cut in zip(whole, touched) if line or not cut)
 
 
 def drop_recurring_lines(docs: DataFrame, leading: int = 2, fields: int = 4, min_words: int = 8) -> DataFrame:
-    """Remove from each document's ``text`` the lines whose template an earlier document (by ``doc_id``) has.
+    """Remove from each document's ``text`` the sentences whose template an earlier document (by ``doc_id``) has.
 
-    All columns of ``docs`` return unchanged but ``text``.  Lines of fewer than ``min_words`` words always stay: they
-    recur by chance.  A document that loses all its words is dropped as a copy; null, empty and blank texts stay as
-    they are.  Rows with equal ``doc_id`` count as one document, rows without one are told apart by their text.
+    All columns of ``docs`` return unchanged but ``text``.  Sentences of fewer than ``min_words`` words go only where
+    those next to them recur too.  A document that loses all its words is dropped as a copy; null, empty and blank texts
+    stay as they are.  Rows with equal ``doc_id`` count as one document, rows without one are told apart by their text.
     """
+
+    @F.arrow_udf("string")
+    def shortened(texts: pa.Array, dropped: pa.Array) -> pa.Array:
+        pairs = zip(texts, dropped.to_pylist())
+        return pa.array([None if numbers is None else without_sentences(text.as_py(), set(numbers)) for text, numbers in pairs], pa.string())
+
     keyed = docs.select(F.struct("*").alias("row"), F.coalesce(F.col("doc_id").cast("bigint"), F.xxhash64("text")).alias("doc"))
-    lines = recurring_lines(keyed.select("doc", "row.text"), leading, fields, min_words)
-    dropped = lines.groupBy("doc").agg(F.collect_set("line_no").alias("dropped"))
-    joined = keyed.join(dropped, "doc", "left").select("row", "dropped", F.split("row.text", "\n").alias("lines"))
-    numbers = F.sequence(F.lit(0), F.size("lines") - 1)
-    kept = F.transform(F.array_except(numbers, "dropped"), lambda i: F.get("lines", i))
-    text = F.when(F.col("dropped").isNull(), F.col("row.text")).otherwise(F.array_join(kept, "\n"))
-    cleaned = joined.select("row", "dropped", text.alias("kept_text"))
-    whole = cleaned.where(F.col("dropped").isNull() | F.col("kept_text").rlike(r"\S"))
-    return whole.select([F.col("kept_text").alias(c) if c == "text" else F.col(f"row.`{c}`") for c in docs.columns])
+    found = recurring_sentences(keyed.select("doc", "row.text"), leading, fields, min_words)
+    dropped = found.groupBy("doc").agg(F.collect_set("sentence").alias("dropped"))
+    touched = F.col("dropped").isNotNull() & F.col("row.text").isNotNull()
+    joined = keyed.join(dropped, "doc", "left").select("row", F.when(touched, F.col("dropped")).alias("dropped"))
+    cleaned = joined.withColumn("shortened", shortened(F.when(F.col("dropped").isNotNull(), F.col("row.text")), "dropped"))
+    whole = cleaned.where(F.col("dropped").isNull() | F.col("shortened").rlike(r"\S"))
+    text = F.when(F.col("dropped").isNull(), F.col("row.text")).otherwise(F.col("shortened"))
+    return whole.select([text.alias(c) if c == "text" else F.col(f"row.`{c}`") for c in docs.columns])

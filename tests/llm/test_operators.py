@@ -31,6 +31,13 @@ def test_recurring_lines(spark):
     assert got == {1: rows[0][1], 2: "kept", 4: "kept", 5: "end"}
 
 
+def test_recurring_passages_inside_longer_lines(spark):
+    shared = f"Here stands {PASSAGE}. So it is.\nAnd {PASSAGE} again! Yes."
+    rows = [(1, f"Some text of its own. {shared} More of it."), (2, f"Other words come first. {shared} Then others.\n\nSo it is. Yes.")]
+    got = {r["doc_id"]: r["text"] for r in line_templates.drop_recurring_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert got == {1: rows[0][1], 2: "Other words come first.\nThen others.\n\nSo it is. Yes."}
+
+
 def test_odd_rows_keep_their_columns(spark, odd_docs):
     benchmark = spark.createDataFrame([(1, None), (2, "short"), (3, PASSAGE)], "item_id bigint, text string")
     for kept in (line_templates.drop_recurring_lines(odd_docs), decontaminate.drop_contaminated(odd_docs, benchmark)):
