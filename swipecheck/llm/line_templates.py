@@ -6,7 +6,7 @@ digit already generalised.  At a leaf, the rest of the sentence is cut into a fe
 one of them open.  Two sentences that differ inside one field only therefore share a template.
 
 A short sentence recurs by chance, so it is compared together with those after it, and with those before it, up to the
-least number of words.
+least number of words.  A short line is also compared by itself: enough documents that hold it rule out chance.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ from swipecheck.llm.batches import map_texts
 from swipecheck.session import materialize
 
 _DIGIT = re.compile(r"\d")
+_LETTER = re.compile(r"[^\W\d_]")
 _END = re.compile(r"""[.!?]["')\]”’»]?[ \t]|[。！？\n]""")
 
 
@@ -33,10 +34,15 @@ def sentences(text: str) -> list[str]:
     return [text[a:b] for a, b in zip(cuts, cuts[1:]) if a < b]
 
 
+def _general(words: list[str]) -> list[str]:
+    """``words`` with a placeholder for those that hold a digit."""
+    return ["<*>" if _DIGIT.search(word) else word for word in words]
+
+
 def templates(words: list[str], leading: int = 2, fields: int = 4) -> list[int]:
     """Hashes of the templates that fit the words of a sentence, one per field left open."""
     size = len(words)
-    words = ["<*>" if _DIGIT.search(word) else word for word in words] if _DIGIT.search(" ".join(words)) else words
+    words = _general(words) if _DIGIT.search(" ".join(words)) else words
     cuts = [leading + (size - leading) * i // fields for i in range(fields + 1)]
     parts = [" ".join(words[a:b]) for a, b in zip(cuts, cuts[1:])]
     leaf = f"{size} {' '.join(words[:leading])}"
@@ -55,19 +61,34 @@ def _surroundings(split: list[list[str]], at: int, min_words: int) -> Iterator[i
 
 
 def text_templates(text: str, leading: int = 2, fields: int = 4, min_words: int = 8) -> Iterator[tuple[int, int]]:
-    """Number (from 0) and template hash for all sentences of ``text`` and all their templates."""
-    found = [(number, words) for number, sentence in enumerate(sentences(text)) if (words := sentence.split())]
+    """Number (from 0) and template hash for all sentences of ``text`` and all their templates.
+
+    The last bit of a hash is set for short lines compared by themselves, which have no open field.  Lines without letters
+    are layout or bare values and are not compared so.
+    """
+    cut = sentences(text)
+    found = [(number, words) for number, sentence in enumerate(cut) if (words := sentence.split())]
     split = [words for _, words in found]
     for at, (number, words) in enumerate(found):
         for template in templates(words, leading, fields) if len(words) >= min_words else _surroundings(split, at, min_words):
-            yield number, template
-
-
-def recurring_sentences(docs: DataFrame, leading: int = 2, fields: int = 4, min_words: int = 8) -> DataFrame:
+            yield number, template & ~1
+    line: list[str] = []
+    first = 0
+    for number, sentence in enumerate(cut):
+        line += sentence.split() if len(line) < min_words else []
+        if sentence.endswith("\n") or number == len(cut) - 1:
+            if len(line) < min_words and _LETTER.search(" ".join(line)):
+                template = xxhash.xxh64_intdigest(" ".join(_general(line))) | 1
+                yield from ((i, template) for i in range(first, number + 1))
+            line, first = [], number + 1
+
+
+def recurring_sentences(docs: DataFrame, leading: int = 2, fields: int = 4, min_words: int = 8, short_line_docs: int = 7) -> DataFrame:
     """Sentences that repeat a template of an earlier document: ``doc`` and ``sentence`` (its number, from 0).
 
     ``docs`` has ``doc`` and ``text``.  The document with the smallest ``doc`` keeps its sentences; repeats within one
-    document do not count.  Only counts per template are shuffled, so one found in most documents costs no more.
+    document do not count.  A short line recurs when at least ``short_line_docs`` documents hold it.  Templates are counted
+    before they are shuffled, so one found in most documents costs no more.
     """
 
     def run(batch: pa.RecordBatch) -> dict:
@@ -80,7 +101,9 @@ def recurring_sentences(docs: DataFrame, leading: int = 2, fields: int = 4, min_
         return {"doc": np.array(docs, np.int64), "sentence": np.array(numbers, np.int32), "template": np.array(hashes, np.uint64).view(np.int64)}
 
     found = materialize(map_texts(docs, run, "doc bigint, sentence int, template bigint"), "sentence-templates")
-    first = found.groupBy("template").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last")
+    long = found.where("template & 1 = 0").groupBy("template").agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
+    short = found.where("template & 1 = 1").select("template", "doc").distinct().groupBy("template").agg(F.min("doc").alias("first"), F.count(F.lit(1)).alias("n"))
+    first = long.where("first < last").drop("last").union(short.where(F.col("n") >= short_line_docs).drop("n"))
     return found.join(first, "template").where("doc > first").select("doc", "sentence").distinct()
 
 
@@ -100,11 +123,11 @@ def without_sentences(text: str, dropped: set[int]) -> str:
     return "\n".join(line for line, cut in zip(whole, touched) if line or not cut)
 
 
-def drop_recurring_lines(docs: DataFrame, leading: int = 2, fields: int = 4, min_words: int = 8) -> DataFrame:
+def drop_recurring_lines(docs: DataFrame, leading: int = 2, fields: int = 4, min_words: int = 8, short_line_docs: int = 7) -> DataFrame:
     """Remove from each document's ``text`` the sentences whose template an earlier document (by ``doc_id``) has.
 
     All columns of ``docs`` return unchanged but ``text``.  Sentences of fewer than ``min_words`` words go only where
-    those next to them recur too.  A document that loses all its words is dropped as a copy; null, empty and blank texts
+    those next to them recur too, or as a line that ``short_line_docs`` documents hold.  A document that loses all its words is dropped as a copy; null, empty and blank texts
     stay as they are.  Rows with equal ``doc_id`` count as one document, rows without one are told apart by their text.
     """
 
@@ -114,7 +137,7 @@ def drop_recurring_lines(docs: DataFrame, leading: int = 2, fields: int = 4, min
         return pa.array([None if numbers is None else without_sentences(text.as_py(), set(numbers)) for text, numbers in pairs], pa.string())
 
     keyed = docs.select(F.struct("*").alias("row"), F.coalesce(F.col("doc_id").cast("bigint"), F.xxhash64("text")).alias("doc"))
-    found = recurring_sentences(keyed.select("doc", "row.text"), leading, fields, min_words)
+    found = recurring_sentences(keyed.select("doc", "row.text"), leading, fields, min_words, short_line_docs)
     dropped = found.groupBy("doc").agg(F.collect_set("sentence").alias("dropped"))
     touched = F.col("dropped").isNotNull() & F.col("row.text").isNotNull()
     joined = keyed.join(dropped, "doc", "left").select("row", F.when(touched, F.col("dropped")).alias("dropped"))

@@ -38,6 +38,12 @@ def test_recurring_passages_inside_longer_lines(spark):
     assert got == {1: rows[0][1], 2: "Other words come first.\nThen others.\n\nSo it is. Yes."}
 
 
+def test_short_lines_go_when_many_documents_hold_them(spark):
+    rows = [(i, "Seldom seen.\n" * (i < 3) + f"{'abcdefgh'[i]} text\nReleased under the MIT License.\n---") for i in range(8)]
+    got = {r["doc_id"]: r["text"] for r in line_templates.drop_recurring_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert got == {i: text if i == 0 else text.replace("Released under the MIT License.\n", "") for i, text in rows}
+
+
 def test_odd_rows_keep_their_columns(spark, odd_docs):
     benchmark = spark.createDataFrame([(1, None), (2, "short"), (3, PASSAGE)], "item_id bigint, text string")
     for kept in (line_templates.drop_recurring_lines(odd_docs), decontaminate.drop_contaminated(odd_docs, benchmark)):
