@@ -5,14 +5,13 @@ parsed down a tree of fixed depth, as log parsers do: by number of words, then b
 digit already generalised.  At a leaf, the rest of the sentence is cut into a few equal fields and each template leaves
 one of them open.  Two sentences that differ inside one field only therefore share a template.
 
-A short sentence recurs by chance, so it is compared together with those after it, and with those before it, up to the
-least number of words.  A short line is also compared by itself: enough documents that hold it rule out chance.
+A short sentence recurs by chance, so it is compared together with the words after it, and with those before it, up to
+the least number of words.  A short line is also compared by itself: enough documents that hold it rule out chance.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -39,48 +38,56 @@ def _general(words: list[str]) -> list[str]:
     return ["<*>" if _DIGIT.search(word) else word for word in words]
 
 
+def _mostly_numbers(general: list[str]) -> bool:
+    return 2 * general.count("<*>") > len(general)
+
+
 def templates(words: list[str], leading: int = 2, fields: int = 4) -> list[int]:
-    """Hashes of the templates that fit the words of a sentence, one per field left open."""
+    """Hashes of the templates that fit the words of a sentence, one per field left open.
+
+    A template whose fixed words are mostly placeholders would fit any row of numbers; the exact words replace it.
+    """
     size = len(words)
-    words = _general(words) if _DIGIT.search(" ".join(words)) else words
     cuts = [leading + (size - leading) * i // fields for i in range(fields + 1)]
+    if _DIGIT.search(" ".join(words)):
+        exact, words = words, _general(words)
+        if any(_mostly_numbers(words[:a] + words[b:]) for a, b in zip(cuts, cuts[1:])):
+            return [xxhash.xxh64_intdigest(" ".join(exact), fields)]
     parts = [" ".join(words[a:b]) for a, b in zip(cuts, cuts[1:])]
     leaf = f"{size} {' '.join(words[:leading])}"
     return [xxhash.xxh64_intdigest("\n".join([leaf, *parts[:i], "", *parts[i + 1 :]]), i) for i in range(fields)]
 
 
-def _surroundings(split: list[list[str]], at: int, min_words: int) -> Iterator[int]:
-    """Hashes of sentence ``at`` with those after it and with those before it, as far as they give ``min_words`` words."""
-    for step in (1, -1):
-        words, i = split[at], at + step
-        while len(words) < min_words and 0 <= i < len(split):
-            words = words + split[i] if step > 0 else split[i] + words
-            i += step
-        if len(words) >= min_words:
-            yield xxhash.xxh64_intdigest(" ".join(words), 100 + step)
-
-
-def text_templates(text: str, leading: int = 2, fields: int = 4, min_words: int = 8) -> Iterator[tuple[int, int]]:
-    """Number (from 0) and template hash for all sentences of ``text`` and all their templates.
+def text_templates(text: str, leading: int = 2, fields: int = 4, min_words: int = 8) -> tuple[list[int], list[int]]:
+    """Number (from 0) and template hash for all sentences of ``text`` and all their templates, as two lists.
 
     The last bit of a hash is set for short lines compared by themselves, which have no open field.  Lines without letters
     are layout or bare values and are not compared so.
     """
+    numbers, hashes = [], []
+    every = text.split()
+    start = line_start = first = 0
     cut = sentences(text)
-    found = [(number, words) for number, sentence in enumerate(cut) if (words := sentence.split())]
-    split = [words for _, words in found]
-    for at, (number, words) in enumerate(found):
-        for template in templates(words, leading, fields) if len(words) >= min_words else _surroundings(split, at, min_words):
-            yield number, template & ~1
-    line: list[str] = []
-    first = 0
     for number, sentence in enumerate(cut):
-        line += sentence.split() if len(line) < min_words else []
-        if sentence.endswith("\n") or number == len(cut) - 1:
-            if len(line) < min_words and _LETTER.search(" ".join(line)):
-                template = xxhash.xxh64_intdigest(" ".join(_general(line))) | 1
-                yield from ((i, template) for i in range(first, number + 1))
-            line, first = [], number + 1
+        stop = start + len(sentence.split())
+        if stop - start >= min_words:
+            found = templates(every[start:stop], leading, fields)
+            numbers += [number] * len(found)
+            hashes += [template & ~1 for template in found]
+        elif stop > start:
+            for words in (every[start : start + min_words], every[max(0, stop - min_words) : stop]):
+                if len(words) == min_words:
+                    numbers.append(number)
+                    hashes.append(xxhash.xxh64_intdigest(" ".join(words), 99) & ~1)
+        start = stop
+        if sentence[-1] == "\n" or number == len(cut) - 1:
+            if line_start < stop < line_start + min_words and _LETTER.search(" ".join(line := every[line_start:stop])):
+                general = _general(line)
+                template = xxhash.xxh64_intdigest(" ".join(line if _mostly_numbers(general) else general)) | 1
+                numbers += range(first, number + 1)
+                hashes += [template] * (number + 1 - first)
+            line_start, first = stop, number + 1
+    return numbers, hashes
 
 
 def recurring_sentences(docs: DataFrame, leading: int = 2, fields: int = 4, min_words: int = 8, short_line_docs: int = 7) -> DataFrame:
@@ -94,10 +101,10 @@ def recurring_sentences(docs: DataFrame, leading: int = 2, fields: int = 4, min_
     def run(batch: pa.RecordBatch) -> dict:
         docs, numbers, hashes = [], [], []
         for doc, text in zip(batch.column("doc").to_pylist(), batch.column("text")):
-            for number, template in text_templates(text.as_py() or "", leading, fields, min_words):
-                docs.append(doc)
-                numbers.append(number)
-                hashes.append(template)
+            found = text_templates(text.as_py() or "", leading, fields, min_words)
+            docs += [doc] * len(found[0])
+            numbers += found[0]
+            hashes += found[1]
         return {"doc": np.array(docs, np.int64), "sentence": np.array(numbers, np.int32), "template": np.array(hashes, np.uint64).view(np.int64)}
 
     found = materialize(map_texts(docs, run, "doc bigint, sentence int, template bigint"), "sentence-templates")
@@ -127,7 +134,7 @@ def drop_recurring_lines(docs: DataFrame, leading: int = 2, fields: int = 4, min
     """Remove from each document's ``text`` the sentences whose template an earlier document (by ``doc_id``) has.
 
     All columns of ``docs`` return unchanged but ``text``.  Sentences of fewer than ``min_words`` words go only where
-    those next to them recur too, or as a line that ``short_line_docs`` documents hold.  A document that loses all its words is dropped as a copy; null, empty and blank texts
+    the words next to them recur too, or as a line that ``short_line_docs`` documents hold.  A document that loses all its words is dropped as a copy; null, empty and blank texts
     stay as they are.  Rows with equal ``doc_id`` count as one document, rows without one are told apart by their text.
     """
 

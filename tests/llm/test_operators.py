@@ -44,6 +44,12 @@ def test_short_lines_go_when_many_documents_hold_them(spark):
     assert got == {i: text if i == 0 else text.replace("Released under the MIT License.\n", "") for i, text in rows}
 
 
+def test_rows_of_numbers_recur_only_as_they_are(spark):
+    rows = [(1, "1 2 3 4 5 6 7 8 9\nsum 1 2 3 4 5 6 7 8"), (2, "9 8 7 6 5 4 3 2 1\nsum 8 7 6 5 4 3 2 1"), (3, "1 2 3 4 5 6 7 8 9\n5 5 5 5 5 5 5 5 5")]
+    got = {r["doc_id"]: r["text"] for r in line_templates.drop_recurring_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert got == {1: rows[0][1], 2: rows[1][1], 3: "5 5 5 5 5 5 5 5 5"}
+
+
 def test_odd_rows_keep_their_columns(spark, odd_docs):
     benchmark = spark.createDataFrame([(1, None), (2, "short"), (3, PASSAGE)], "item_id bigint, text string")
     for kept in (line_templates.drop_recurring_lines(odd_docs), decontaminate.drop_contaminated(odd_docs, benchmark)):
