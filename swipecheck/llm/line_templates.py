@@ -16,11 +16,10 @@ import re
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from swipecheck.llm.batches import map_texts
-from swipecheck.session import materialize
 
 _DIGIT = re.compile(r"\d")
 _LETTER = re.compile(r"[^\W\d_]")
@@ -94,8 +93,8 @@ def recurring_sentences(docs: DataFrame, leading: int = 2, fields: int = 4, min_
     """Sentences that repeat a template of an earlier document: ``doc`` and ``sentence`` (its number, from 0).
 
     ``docs`` has ``doc`` and ``text``.  The document with the smallest ``doc`` keeps its sentences; repeats within one
-    document do not count.  A short line recurs when at least ``short_line_docs`` documents hold it.  Templates are counted
-    before they are shuffled, so one found in most documents costs no more.
+    document do not count.  A short line recurs when at least ``short_line_docs`` documents hold it.  Templates are
+    shuffled once, with positions instead of text.  A sentence with several recurring templates is returned several times.
     """
 
     def run(batch: pa.RecordBatch) -> dict:
@@ -107,11 +106,11 @@ def recurring_sentences(docs: DataFrame, leading: int = 2, fields: int = 4, min_
             hashes += found[1]
         return {"doc": np.array(docs, np.int64), "sentence": np.array(numbers, np.int32), "template": np.array(hashes, np.uint64).view(np.int64)}
 
-    found = materialize(map_texts(docs, run, "doc bigint, sentence int, template bigint"), "sentence-templates")
-    long = found.where("template & 1 = 0").groupBy("template").agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
-    short = found.where("template & 1 = 1").select("template", "doc").distinct().groupBy("template").agg(F.min("doc").alias("first"), F.count(F.lit(1)).alias("n"))
-    first = long.where("first < last").drop("last").union(short.where(F.col("n") >= short_line_docs).drop("n"))
-    return found.join(first, "template").where("doc > first").select("doc", "sentence").distinct()
+    found = map_texts(docs, run, "doc bigint, sentence int, template bigint")
+    same = Window.partitionBy("template")
+    ranked = found.withColumn("rank", F.dense_rank().over(same.orderBy("doc"))).withColumn("docs", F.max("rank").over(same))
+    recurs = (F.col("rank") > 1) & ((F.col("template").bitwiseAND(1) == 0) | (F.col("docs") >= short_line_docs))
+    return ranked.where(recurs).select("doc", "sentence")
 
 
 def without_sentences(text: str, dropped: set[int]) -> str:
@@ -143,6 +142,7 @@ def drop_recurring_lines(docs: DataFrame, leading: int = 2, fields: int = 4, min
         pairs = zip(texts, dropped.to_pylist())
         return pa.array([None if numbers is None else without_sentences(text.as_py(), set(numbers)) for text, numbers in pairs], pa.string())
 
+    shortened = shortened.asNondeterministic()  # else the filter below evaluates it a second time
     keyed = docs.select(F.struct("*").alias("row"), F.coalesce(F.col("doc_id").cast("bigint"), F.xxhash64("text")).alias("doc"))
     found = recurring_sentences(keyed.select("doc", "row.text"), leading, fields, min_words, short_line_docs)
     dropped = found.groupBy("doc").agg(F.collect_set("sentence").alias("dropped"))
