@@ -21,10 +21,11 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 _HEX = re.compile(r"[0-9a-f]{16,}")
 
 _VALUE = r"""["']?[ \t]*[:=][ \t]*["']?"""
-#: Weak parts of a credential by kind; the value follows the name.
+#: Weak parts of a credential by kind; the value follows the name, which may end a longer one (``DB_PASSWORD``).  An access
+#: key names the login, a secret access key the secret.
 _PARTS = {
-    "login": re.compile(rf"""(?ai:\b(?:user(?:name|_?id)?|login|account|client_?id|access_?key(?:_?id)?)){_VALUE}([^\s"',;]{{3,}})"""),
-    "secret": re.compile(rf"""(?ai:\b(?:password|passwd|pwd|pass|secret|token|key|api_?key|auth)){_VALUE}([^\s"',;]{{4,}})"""),
+    "login": re.compile(rf"""(?ai:(?<![a-z0-9])(?:user(?:name|_?id)?|login|account|client_?id|(?<!secret_)access_?key(?:_?id)?)){_VALUE}([^\s"',;]{{3,}})"""),
+    "secret": re.compile(rf"""(?ai:(?<![a-z0-9])(?:password|passwd|pwd|pass|secret(?:_?access_?key)?|token|(?<!access_)key|api_?key|auth)){_VALUE}([^\s"',;]{{4,}})"""),
     "endpoint": re.compile(r"""(?a:\b(?:https?|jdbc:\w+|ssh|s3|ftp|postgres|mysql|redis|mongodb)://[^\s"'<>]+)"""),
 }
 Span = tuple[str, int, int]

@@ -78,6 +78,14 @@ def test_secrets(spark, odd_docs):
     assert secret_links.find_secrets(odd_docs).count() == odd_docs.count()
 
 
+def test_secrets_with_prefixed_names():
+    linked = lambda text: [(kind, text[a:b]) for kind, a, b in secret_links.linked_spans(text, secret_links.strong_spans(text))]
+    # Credentials made up for this test.
+    assert linked("DB_USER=admin\nDB_PASSWORD=hunter2") == [("login", "USER=admin"), ("secret", "PASSWORD=hunter2")]
+    assert linked("AKIAABCDEFGHIJKLMN\naws_secret_access_key = made/Up+1") == [("secret", "secret_access_key = made/Up+1")]
+    assert linked("aws_access_key_id = made-up\naccess_key = made-up") == []
+
+
 def test_tool_calls(spark):
     calls = [("c", 1, "a", "f", '{"b":1,"a":"é"}', None), ("c", 3, "b", "f", '{"a":2}', "a"), ("c", 3, "b", "f", '{"a":2}', "a"), ("c", 5, "d", "g", "no", "b"), ("c", 7, "x", "f", "{}", "y"), ("c", 9, "y", "f", "{}", "x")]
     results = [("c", 2, "a", "ok"), ("c", 4, "b", None), ("c", 4, "z", "stray")]
