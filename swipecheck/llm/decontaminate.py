@@ -15,8 +15,8 @@ from swipecheck.llm.batches import map_texts
 from swipecheck.llm.word_hashes import mix, word_hashes
 from swipecheck.session import materialize
 
-#: Five words (1) out of seven count in each seed; 0 marks an ignored word.
-SEEDS = ("1101011", "1011101")
+#: Five words (1) count in each seed; 0 marks an ignored word.  The seed without gaps finds runs between replaced neighbours.
+SEEDS = ("1101011", "1011101", "11111")
 #: Size of the screening bitmap: two megabytes, whatever the size of the benchmark.
 SCREEN_BITS = 24
 
@@ -84,17 +84,17 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 13, simila
     ``docs`` has ``key`` (unique per text) and ``text``, ``benchmark`` has ``item_id`` and ``text``.  Returns one row
     per pair: ``key``, ``item_id``, ``similarity`` (share of equal words in the best run) and ``word`` (where it starts,
     from 0).  Words are compared without case and punctuation.  Items shorter than ``window`` must match as a whole;
-    items shorter than a seed cannot be told from chance and match nothing, like null and empty texts.  Equal items are
-    reported once, under the smallest id.
+    items shorter than all seeds cannot be told from chance and match nothing, like null and empty texts.  Equal items are
+    reported once, under the smallest id; items without an id count too and are reported with a null ``item_id``.
     """
-    items = benchmark.where("text is not null").groupBy("text").agg(F.min("item_id").cast("bigint").alias("key"))
+    items = benchmark.where("text is not null").groupBy("text").agg(F.min("item_id").cast("bigint").alias("item_id")).withColumn("key", F.xxhash64("text"))
     item_seeds = materialize(_seeds_of(items, seeds), "benchmark-seeds")
     screen = docs.sparkSession.sparkContext.broadcast(_screen(item_seeds))
     hits = _seeds_of(docs, seeds, screen)
-    met = hits.join(item_seeds.select(F.col("key").alias("item_id"), F.col("place").alias("item_place"), "seed"), "seed")
-    laid = met.select("key", "item_id", (F.col("place") - F.col("item_place")).alias("shift")).distinct()
-    texts = items.select(F.col("key").alias("item_id"), F.col("text").alias("item_text"))
-    places = laid.groupBy("key", "item_id").agg(F.collect_set("shift").alias("shifts")).join(texts, "item_id")
+    met = hits.join(item_seeds.select(F.col("key").alias("item"), F.col("place").alias("item_place"), "seed"), "seed")
+    laid = met.select("key", "item", (F.col("place") - F.col("item_place")).alias("shift")).distinct()
+    texts = items.select(F.col("key").alias("item"), "item_id", F.col("text").alias("item_text"))
+    places = laid.groupBy("key", "item").agg(F.collect_set("shift").alias("shifts")).join(texts, "item")
     pairs = materialize(places, "benchmark-hits").join(docs.select("key", "text"), "key")
 
     def verify(batch: pa.RecordBatch) -> dict:

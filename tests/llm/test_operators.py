@@ -67,6 +67,14 @@ def test_benchmark_passages(spark):
     assert {r["doc_id"] for r in decontaminate.drop_contaminated(docs, benchmark).collect()} == {3, 4}
 
 
+def test_benchmark_items_without_id_and_replaced_neighbours(spark):
+    words = PASSAGE.split()[:13]
+    changed = " ".join("other" if i in (5, 6) else w for i, w in enumerate(words))
+    docs = spark.createDataFrame([(1, f"x {changed} y"), (2, "nothing of it")], "doc_id bigint, text string")
+    benchmark = spark.createDataFrame([(None, " ".join(words))], "item_id bigint, text string")
+    assert [r["doc_id"] for r in decontaminate.drop_contaminated(docs, benchmark).collect()] == [2]
+
+
 def test_secrets(spark, odd_docs):
     find = secret_links.strong_spans
     assert find('é token = "abcdefghijkl"') == [("assign", 2, 23)]
