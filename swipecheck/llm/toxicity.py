@@ -101,7 +101,8 @@ def restore(word: str, model: np.ndarray) -> str:
 def _words(texts: pa.Array, model: np.ndarray) -> tuple[list[str], np.ndarray, np.ndarray]:
     """Distinct restored words, and the number of the word and of the text for each word met.
 
-    Letters standing alone one after the other are also read as one word.
+    Letters standing alone one after the other are also read as one word, and as words that begin at any of them, since
+    nothing shows where words end there.  Six letters are enough for all features of a word's beginning.
     """
     words = pc.ascii_split_whitespace(pc.utf8_lower(pc.fill_null(texts, "")))
     text = np.repeat(np.arange(len(words)), pc.list_value_length(words).to_numpy(zero_copy_only=False))
@@ -112,10 +113,12 @@ def _words(texts: pa.Array, model: np.ndarray) -> tuple[list[str], np.ndarray, n
     spelled, owner = [], []
     for start, stop in zip(edges, edges[1:]):
         if stop - start > 2 and alone[start]:
-            spelled.append("".join(distinct[c] for c in codes[start:stop]))
-            owner.append(text[start])
+            whole = restore("".join(distinct[c] for c in codes[start:stop]), model)
+            begun = [whole, *(whole[i : i + 6] for i in range(len(whole) - 3))]
+            spelled += begun
+            owner += [text[start]] * len(begun)
     codes = np.concatenate([codes, len(distinct) + np.arange(len(spelled))])
-    return [restore(w, model) for w in distinct + spelled], codes, np.concatenate([text, np.array(owner, np.int64)])
+    return [restore(w, model) for w in distinct] + spelled, codes, np.concatenate([text, np.array(owner, np.int64)])
 
 
 def _features(words: list[str]) -> np.ndarray:

@@ -115,6 +115,9 @@ def test_disguised_words(spark):
     model = toxicity.character_model(docs)
     for disguised, plain in {"1d10t": "idiot", "cl0wn": "clown", "tr@sh!!": "trash", "s.t.u.p.i.d": "stupid", "stuuuupid": "stupid", "plain,": "plain"}.items():
         assert toxicity.restore(disguised, model) == plain
+    # Spaced spellings made up for this test.
+    for text in ("you are a s t u p i d clown", "a 1 d 1 0 t s t u p i d"):
+        assert "stupid" in toxicity._words(pa.array([text]), model)[0]
 
 
 def test_held_out_accuracy(spark, sf01, odd_docs):
