@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from functools import lru_cache
 
 import pyarrow as pa
@@ -18,12 +19,44 @@ _TYPES = {
 }
 
 
+_NUMBER = (int, float)
+#: Keywords that compare a value with a limit: the type they apply to and what must hold.
+_LIMITS = {
+    "minimum": (_NUMBER, lambda value, limit: value >= limit),
+    "maximum": (_NUMBER, lambda value, limit: value <= limit),
+    "exclusiveMinimum": (_NUMBER, lambda value, limit: value > limit),
+    "exclusiveMaximum": (_NUMBER, lambda value, limit: value < limit),
+    "minLength": (str, lambda value, limit: len(value) >= limit),
+    "maxLength": (str, lambda value, limit: len(value) <= limit),
+    "pattern": (str, lambda value, pattern: re.search(pattern, value) is not None),
+    "minItems": (list, lambda value, limit: len(value) >= limit),
+    "maxItems": (list, lambda value, limit: len(value) <= limit),
+}
+_CHECKED = {"type", "enum", "const", "anyOf", "required", "properties", "additionalProperties", "items", *_LIMITS}
+_NOTES = {"title", "description", "default", "examples", "format", "deprecated", "readOnly", "writeOnly", "$schema", "$id", "$comment"}
+
+
+def _is(value, kind: str) -> bool:
+    return isinstance(value, _TYPES.get(kind, ())) and not (isinstance(value, bool) and kind in ("integer", "number"))
+
+
 def schema_problems(value, schema: dict, at: str = "$") -> list[str]:
-    """Where ``value`` breaks a JSON schema: types, enums, required and unknown properties, and items."""
-    kind = schema.get("type")
-    if kind in _TYPES and (not isinstance(value, _TYPES[kind]) or isinstance(value, bool) and kind in ("integer", "number")):
-        return [f"{at}: not {kind}"]
+    """Where ``value`` breaks a JSON schema; keywords that are not checked here are problems too, except mere notes."""
+    kinds = schema.get("type", [])
+    kinds = [kinds] if isinstance(kinds, str) else kinds
+    if kinds and not any(_is(value, kind) for kind in kinds):
+        return [f"{at}: not {' or '.join(kinds)}"]
     problems = [f"{at}: not in enum"] if "enum" in schema and value not in schema["enum"] else []
+    problems += [f"{at}: {keyword} is not supported" for keyword in sorted(schema.keys() - _CHECKED - _NOTES)]
+    if isinstance(schema.get("additionalProperties"), dict):
+        problems.append(f"{at}: additionalProperties with a schema is not supported")
+    if "const" in schema and (value != schema["const"] or isinstance(value, bool) != isinstance(schema["const"], bool)):
+        problems.append(f"{at}: not const")
+    for keyword, (kind, holds) in _LIMITS.items():
+        if keyword in schema and isinstance(value, kind) and not isinstance(value, bool) and not holds(value, schema[keyword]):
+            problems.append(f"{at}: breaks {keyword}")
+    if "anyOf" in schema and all(schema_problems(value, choice, at) for choice in schema["anyOf"]):
+        problems.append(f"{at}: fits none of anyOf")
     if isinstance(value, dict):
         known = schema.get("properties", {})
         problems += [f"{at}.{name}: missing" for name in schema.get("required", []) if name not in value]

@@ -110,6 +110,15 @@ def test_tool_calls(spark):
     assert "circular order" in got["x"]["problems"]
 
 
+def test_schema_keywords():
+    find = tool_calls.schema_problems
+    assert find(None, {"type": ["string", "null"]}) == [] and find(1, {"type": ["string", "null"]}) == ["$: not string or null"]
+    assert find(1, {"minimum": 2, "const": 3, "title": "n"}) == ["$: not const", "$: breaks minimum"]
+    assert find("abc", {"maxLength": 2, "pattern": "^b"}) == ["$: breaks maxLength", "$: breaks pattern"]
+    assert find("a", {"anyOf": [{"type": "null"}, {"type": "string"}]}) == [] and find(1, {"anyOf": [{"type": "null"}]}) == ["$: fits none of anyOf"]
+    assert find(1, {"$ref": "#/x"}) == ["$: $ref is not supported"]
+
+
 def test_disguised_words(spark):
     docs = spark.createDataFrame([(1, "you stupid clown and idiot, such trash talk " * 50), (2, None)], "doc_id bigint, text string")
     model = toxicity.character_model(docs)
