@@ -7,7 +7,20 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swipecheck.llm import decontaminate, hash_shards, line_quality, line_templates, packing, pairwise_quality, secret_links, simhash_dedup, toxicity
+from swipecheck.llm import (
+    decontaminate,
+    hash_shards,
+    line_quality,
+    line_templates,
+    merkle_manifest,
+    packing,
+    pairwise_quality,
+    secret_links,
+    simhash_dedup,
+    token_counts,
+    toxicity,
+    whitening,
+)
 from swipecheck.sources.tables import read_table
 
 TOXIC_FROM = 0.3
@@ -86,3 +99,21 @@ def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
     """Shard of every document, with shards of at most 64 MiB of text."""
     return hash_shards.shard_documents(documents(spark, base_dir))
+
+
+def document_token_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exact token count of every document and whether it exceeds 4,096 tokens."""
+    return token_counts.count_tokens(documents(spark, base_dir), os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+
+
+def document_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Digest and proof of every document, and whether the manifest notices that half of them lost their line breaks."""
+    altered = F.crc32(F.col("doc_id").cast("string")) % 2 == 0
+    found = F.when(altered, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    return merkle_manifest.manifest(read_table(spark, base_dir, "documents"), found)
+
+
+def whitened_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every embedding along the four leading principal components, scaled to unit variance."""
+    whitened = whitening.whiten(read_table(spark, base_dir, "embeddings").select("vec_id", "embedding"))
+    return whitened.withColumn("deviation", F.col("deviation").try_cast("bigint"))
