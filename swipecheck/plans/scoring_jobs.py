@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swipecheck.operators import history as hist
-from swipecheck.operators import pointintime
+from swipecheck.operators import livehistory, pointintime
+from swipecheck.operators import messages as msg
 from swipecheck.operators import profiles as prof
 from swipecheck.operators import reports, scoring
 from swipecheck.plans import common
@@ -171,6 +172,13 @@ def publish_decisions(decided: DataFrame, topic_folder: str) -> None:
     write_topic_files(records, topic_folder)
 
 
+def screen_with_live_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Decide every request against the stored history and all decisions published before the request."""
+    requests = msg.parse_requests(common.table(spark, base_dir, "request_messages"), ["partition", "offset", "timestamp"])
+    decisions = msg.parse_decisions(common.table(spark, base_dir, "decision_messages"), ["partition", "offset", "timestamp"])
+    return livehistory.decide_with_live_history(requests, common.history(spark, base_dir), decisions)
+
+
 # --- Reference SQL (DuckDB) for the jobs above, used by the tests. ---
 
 SPEND_STATS_SQL = f"""
@@ -324,3 +332,42 @@ SELECT CAST(t AS INTEGER) AS threshold,
   count(*) FILTER (WHERE raw >= t AND NOT ok) AS newly_approved, count(*) FILTER (WHERE raw < t AND ok) AS newly_rejected
 FROM range(101) r(t) LEFT JOIN known ON true GROUP BY t
 """
+
+
+# Every request with all versions of its user's transactions that it can see; the last written one counts.
+SCREEN_WITH_LIVE_HISTORY_SQL = f"""
+WITH {common.PARSED_REQUESTS_SQL}, {common.DECISION_TABLE_SQL},
+req AS (SELECT p.*, m."timestamp" AS at FROM parsed p JOIN request_messages m USING ("partition", "offset")),
+versions AS (
+  SELECT transaction_id, user_id, transaction_type, vendor, amount, NULL AS at, 0 AS w0, seq AS w1, 0 AS w2, 0 AS w3 FROM txn_history
+  UNION ALL
+  SELECT transaction_id, user_id, transaction_type, vendor, amount, "timestamp", 1, epoch_us("timestamp"), "partition", "offset"
+  FROM decisions WHERE transaction_id IS NOT NULL
+),
+owned AS (SELECT DISTINCT user_id, transaction_id FROM versions),
+seen AS (
+  SELECT r."partition" AS rp, r."offset" AS ro, r.user_id AS ru, v.* FROM req r
+  JOIN owned o ON o.user_id = r.user_id JOIN versions v ON v.transaction_id = o.transaction_id AND (v.at IS NULL OR v.at < r.at)
+  WHERE r.error IS NULL
+  QUALIFY row_number() OVER (PARTITION BY r."partition", r."offset", v.transaction_id ORDER BY w0 DESC, w1 DESC, w2 DESC, w3 DESC) = 1
+),
+prof AS (
+  SELECT *, CAST(amount AS DECIMAL(18,2)) AS a, row_number() OVER (ORDER BY w0, w1, w2, w3) AS w FROM seen
+  WHERE user_id = ru AND transaction_type IS NOT NULL AND vendor IS NOT NULL AND regexp_full_match(amount, {common.AMOUNT_REGEX_SQL})
+),
+ss AS (SELECT rp, ro, count(*) AS n, sum(a) AS s FROM prof GROUP BY ALL),
+cr AS (SELECT rp, ro, transaction_type, row_number() OVER (PARTITION BY rp, ro ORDER BY count(*) DESC, min(w)) AS r FROM prof GROUP BY rp, ro, transaction_type),
+vr AS (SELECT rp, ro, vendor, row_number() OVER (PARTITION BY rp, ro ORDER BY count(*) DESC, min(w)) AS r FROM prof GROUP BY rp, ro, vendor),
+sc AS (
+  SELECT q.*, CASE WHEN error IS NULL THEN
+      (CASE WHEN cr.r IS NOT NULL THEN 25 ELSE 0 END) + (CASE WHEN vr.r IS NOT NULL THEN 15 ELSE 0 END)
+      + (CASE WHEN (s > 0 AND CAST(q.amount AS DECIMAL(18,2)) * n < 2 * s) OR (s < 0 AND CAST(q.amount AS DECIMAL(18,2)) * n > 2 * s) THEN 15 ELSE 0 END)
+      + coalesce(28.0 / pow(1.25, cr.r - 1), 0) + coalesce(17.0 / pow(1.1, vr.r - 1), 0) END AS raw
+  FROM req q LEFT JOIN ss ON ss.rp = q."partition" AND ss.ro = q."offset"
+  LEFT JOIN cr ON cr.rp = q."partition" AND cr.ro = q."offset" AND cr.transaction_type = q.transaction_type
+  LEFT JOIN vr ON vr.rp = q."partition" AND vr.ro = q."offset" AND vr.vendor = q.vendor
+)
+SELECT "partition", "offset", transaction_id, user_id, round(raw, 6) AS score,
+  CASE WHEN error IS NULL THEN CASE WHEN raw >= 65 THEN 'APPROVED' ELSE 'REJECTED' END END AS approval_status, error
+FROM sc
+"""

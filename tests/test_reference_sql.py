@@ -21,6 +21,7 @@ CASES = {
     "user_decision_summary": (scoring_jobs.user_decision_summary, scoring_jobs.USER_DECISION_SUMMARY_SQL),
     "category_approval_rates": (scoring_jobs.category_approval_rates, scoring_jobs.CATEGORY_APPROVAL_RATES_SQL),
     "backfill_decisions": (scoring_jobs.backfill_decisions, scoring_jobs.BACKFILL_DECISIONS_SQL),
+    "screen_with_live_history": (scoring_jobs.screen_with_live_history, scoring_jobs.SCREEN_WITH_LIVE_HISTORY_SQL),
     "threshold_backtest": (scoring_jobs.threshold_backtest, scoring_jobs.THRESHOLD_BACKTEST_SQL),
     "message_values": (message_jobs.message_values, message_jobs.MESSAGE_VALUES_SQL),
     "parse_request_json": (message_jobs.parse_request_json, message_jobs.PARSE_REQUEST_JSON_SQL),
