@@ -17,9 +17,9 @@ def latest_per_key(df: DataFrame, key: str, order: list[str]) -> DataFrame:
     """
     cols = df.columns
     return (
-        df.groupBy(key)
-        .agg(F.max_by(F.struct(*cols), F.struct(*order)).alias("_row"))
-        .select(*[F.col("_row." + c).alias(c) for c in cols])
+        df.groupBy(F.col(f"`{key}`"))
+        .agg(F.max_by(F.struct(*[F.col(f"`{c}`") for c in cols]), F.struct(*order)).alias("_row"))
+        .select(*[F.col("_row").getField(c).alias(c) for c in cols])
     )
 
 

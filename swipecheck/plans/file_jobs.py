@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swipecheck.functions.amounts import amount_ok
 from swipecheck.operators import messages as msg
 from swipecheck.operators import scoring
 from swipecheck.operators.generate import generate_transactions as generate
@@ -30,16 +29,7 @@ def write_transactions_csv(spark: SparkSession, base_dir: str) -> DataFrame:
 def screen_csv_files(spark: SparkSession, base_dir: str) -> DataFrame:
     """Decide every data row of the transaction files against the stored history."""
     rows = read_transactions_csv(spark, base_dir)
-    missing = None
-    for c in ("user_id", "amount", "transaction_type", "vendor"):
-        cond = F.col(c).isNull() | (F.col(c) == "")
-        missing = cond if missing is None else missing | cond
-    error = (
-        F.when(F.col("error").isNotNull(), F.col("error"))
-        .when(missing, F.lit("missing_field"))
-        .when(~amount_ok("amount"), F.lit("bad_amount"))
-    )
-    rows = rows.withColumn("error", error)
+    rows = rows.withColumn("error", csv_files.file_row_error())
     decided = scoring.decide(rows, common.scoring_profiles(spark, base_dir))
     return decided.select("file_name", "line_no", "transaction_id", "user_id", "score", "approval_status", "error")
 

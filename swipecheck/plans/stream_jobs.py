@@ -9,13 +9,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from swipecheck.functions.json_fields import found_text_fields
 from swipecheck.plans import common
 from swipecheck.schemas import CLICK_FIELDS, CLICK_TOPIC, DECISION_FIELDS, DECISION_TOPIC, REQUEST_TOPIC, SHORT_TXN_TOPIC, TEXT_TOPIC, TXN_FIELDS
-from swipecheck.session import scratch_path
+from swipecheck.operators import messages as msg
+from swipecheck.operators.history import profile_rows
+from swipecheck.operators.profiles import scoring_profiles_from_rows
+from swipecheck.session import materialize, scratch_path
+from swipecheck.sources import catalog
+from swipecheck.sources.csv_files import landing_files
 from swipecheck.sources.topics import stream_topic_files
 from swipecheck.streaming import jobs
+from swipecheck.streaming.keyed_store import KeyedStore
 from swipecheck.streaming.sinks import read_batches, run_to_end
 
 
@@ -130,3 +137,60 @@ def stream_dedupe_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     deduped = jobs.dedupe_requests(topic_stream(spark, base_dir, "request_messages", [REQUEST_TOPIC]))
     run_to_end(deduped.writeStream.format("parquet").option("path", root + "/out").outputMode("append"), root + "/checkpoint")
     return spark.read.parquet(root + "/out").select("key", "value", "topic", "partition", "offset", "timestamp")
+
+
+WRITTEN = ["timestamp", "partition", "offset"]
+
+
+def screen_to_decision_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream requests into the decision table: one row per transaction id, the latest decided request winning."""
+    root = scratch_path(spark, "screened_decisions")
+    schema = StructType.fromDDL(", ".join(f"{c} string" for c in DECISION_FIELDS) + ", timestamp timestamp, partition int, offset bigint")
+    store = KeyedStore(spark, root + "/items", schema, "transaction_id", WRITTEN)
+    jobs.screen_to_store(
+        topic_stream(spark, base_dir, "request_messages", [REQUEST_TOPIC]),
+        materialize(common.scoring_profiles(spark, base_dir), "profiles"),
+        store, root + "/decided", root + "/decision_topic", root + "/quarantine", root + "/checkpoint",
+    )
+    return store.items().select(*DECISION_FIELDS)
+
+
+def screen_landed_files(spark: SparkSession, pattern: str, history: DataFrame) -> DataFrame:
+    """Decide the transaction files under ``pattern`` as they land against ``history``, one micro-batch per file."""
+    root = scratch_path(spark, "screened_files")
+    profiles = materialize(scoring_profiles_from_rows(profile_rows(history)), "profiles")
+    jobs.screen_files(landing_files(spark, pattern), profiles, root + "/decided", root + "/checkpoint")
+    return read_batches(spark, root + "/decided").select("file_name", "line_no", "transaction_id", "user_id", "score", "approval_status", "error")
+
+
+def mapped_decision_store(spark: SparkSession, base_dir: str, mapping: str | None = None) -> DataFrame:
+    """Store decisions under mapped attribute names, one item per transaction id, and read them back as a table.
+
+    ``mapping`` is written ``column:attribute,column:attribute``; by default every decision column keeps its name.
+    """
+    names = catalog.parse_mapping(mapping or ",".join(f"{c}:{c}" for c in DECISION_FIELDS))
+    decisions = msg.parse_decisions(common.table(spark, base_dir, "decision_messages"), WRITTEN)
+    store = write_mapped(spark, decisions, names, scratch_path(spark, "mapped_decisions"))
+    return catalog.mapped_table(store.items(), names)
+
+
+def write_mapped(spark: SparkSession, decisions: DataFrame, names: dict[str, str], folder: str, batch_id: int = 0) -> KeyedStore:
+    """Upsert ``decisions`` into the store under ``folder``, whose items carry the attribute names of ``names``."""
+    items = materialize(catalog.unmapped(decisions.withColumn("_written", F.struct(*WRITTEN)), names | {"_written": "_written"}), "mapped-items")
+    store = KeyedStore(spark, folder, items.schema, names["transaction_id"], ["_written"])
+    store.upsert(items, batch_id)
+    return store
+
+
+def query_click_batches(spark: SparkSession, base_dir: str, sql: str = "SELECT * FROM csmessages", size: int = 1000) -> DataFrame:
+    """Run ``sql`` over the clicks (view ``csmessages``) of each micro-batch of ``size`` offsets, tagged with its number."""
+    root = scratch_path(spark, "click_batches")
+
+    def query(batch: DataFrame) -> DataFrame:
+        return catalog.query_batch(msg.parse_clicks(batch).select(*CLICK_FIELDS), "csmessages", sql)
+
+    jobs.query_offset_batches(
+        common.click_messages(spark, base_dir).where(F.col("value").isNotNull()), root + "/plan", query, root + "/out", root + "/checkpoint", size
+    )
+    rows = read_batches(spark, root + "/out", keep_batch_id=True)
+    return rows.select(F.col("batch_id").cast("bigint"), *[c for c in rows.columns if c != "batch_id"])

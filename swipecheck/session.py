@@ -69,6 +69,23 @@ def materialize(df, name: str):
     return df.sparkSession.read.parquet(path)
 
 
+def _file_system(spark: SparkSession, folder: str) -> tuple:
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
+
+
+def folder_exists(spark: SparkSession, folder: str) -> bool:
+    """Whether a folder exists, in whatever store its path names."""
+    files, path = _file_system(spark, folder)
+    return files.exists(path)
+
+
+def delete_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that the caller has written itself in this run."""
+    files, path = _file_system(spark, folder)
+    files.delete(path, True)
+
+
 @contextmanager
 def dropping_intermediates(spark: SparkSession) -> Iterator[None]:
     """Delete the tables that :func:`materialize` writes inside the block when it ends.
@@ -82,5 +99,4 @@ def dropping_intermediates(spark: SparkSession) -> Iterator[None]:
     finally:
         _intermediates.reset(token)
         for folder in written:
-            path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
-            path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+            delete_folder(spark, folder)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from decimal import Decimal, InvalidOperation
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -18,8 +19,10 @@ from swipecheck.operators import profiles as prof
 from swipecheck.operators import scoring
 from swipecheck.operators.scoring import DEFAULT_RULES, ScoringRules
 from swipecheck.schemas import CLICK_FIELDS, DECISION_FIELDS, DECISION_TOPIC, SHORT_TXN_FIELDS
-from swipecheck.sources import catalog
+from swipecheck.session import folder_exists
+from swipecheck.sources import catalog, csv_files
 from swipecheck.sources.topics import write_kafka
+from swipecheck.streaming.keyed_store import KeyedStore
 from swipecheck.streaming.sinks import run_to_end, write_batch
 
 # --- Loading topics into tables -------------------------------------------------
@@ -464,3 +467,72 @@ def dedupe_requests(stream: DataFrame, wait: str = "1 day") -> DataFrame:
     """
     arrived = stream.withColumn("_arrived", F.current_timestamp())
     return arrived.withWatermark("_arrived", wait).dropDuplicatesWithinWatermark(["key", "value"]).drop("_arrived")
+
+
+# --- From requests, files and clicks to tables --------------------------------------
+
+
+def screen_to_store(
+    stream: DataFrame, profiles: DataFrame, store: KeyedStore, decided: str, decision_topic: str, quarantine: str, checkpoint: str,
+    rules: ScoringRules = DEFAULT_RULES,
+) -> None:
+    """Decide requests against fixed ``profiles``, publish the decisions and keep the latest one of each transaction.
+
+    Each micro-batch's decisions are stored under ``decided`` first.  From there they are published, one message each, and enter
+    ``store``; requests with an error go to ``quarantine`` with reason and original text.  All of them are written per
+    micro-batch, so a replay repeats nothing.  ``store`` holds the decision fields, ``timestamp``, ``partition`` and ``offset``.
+    """
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
+        write_batch(scoring.decide(msg.parse_requests(batch, ["partition", "offset", "timestamp"]), profiles, rules), decided, batch_id)
+        rows = batch.sparkSession.read.parquet(f"{decided}/batch_id={batch_id}")
+        publish_to_folder(decision_topic)(scoring.decision_records(rows).select("key", "value"), batch_id)
+        write_batch(msg.quarantine_requests(rows), quarantine, batch_id)
+        store.upsert(rows.where(F.col("error").isNull()), batch_id)
+
+    run_to_end(stream.writeStream.foreachBatch(handle), checkpoint)
+
+
+def screen_files(landed: DataFrame, profiles: DataFrame, decided: str, checkpoint: str, rules: ScoringRules = DEFAULT_RULES) -> None:
+    """Decide transaction files as they land; ``landed`` is a stream of ``file_name`` and ``path``, one file per micro-batch.
+
+    The stream names the files, and each micro-batch reads the lines of its own over all executors.
+    """
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        files = batch.select("file_name", "path").collect()  # one, as the stream delivers them
+        lines = [csv_files.numbered_lines(batch.sparkSession, f["path"]).withColumn("file_name", F.lit(f["file_name"])) for f in files]
+        rows = csv_files.parse_transaction_lines(reduce(DataFrame.unionByName, lines))
+        write_batch(scoring.decide(rows.withColumn("error", csv_files.file_row_error()), profiles, rules), decided, batch_id)
+
+    run_to_end(landed.writeStream.foreachBatch(handle), checkpoint)
+
+
+def query_offset_batches(
+    messages: DataFrame, plan: str, query: Callable[[DataFrame], DataFrame], out: str, checkpoint: str, size: int = 1000
+) -> None:
+    """Run ``query`` over messages in micro-batches cut by offset: batch *b* holds the offsets from ``size`` * *b* on.
+
+    How the topic is split into files plays no part.  The ranges that the topic reaches by now are added to ``plan``, one small
+    file each, and streamed from there; each micro-batch reads its own range of ``messages``.  Ranges without messages give
+    no output and keep their number.  A last range that is still filling up counts as complete, so call this when it is.
+    """
+    spark = messages.sparkSession
+    known = spark.read.schema("batch bigint").parquet(plan).agg(F.max("batch")).first()[0] if folder_exists(spark, plan) else None
+    last = messages.agg(F.max("offset")).first()[0]
+    start, stop = 0 if known is None else known + 1, 0 if last is None else last // size + 1
+    if known is None or start < stop:
+        # Every range is a row of its own partition, and so of its own file.
+        spark.range(start, stop, numPartitions=max(1, stop - start)).select(F.col("id").alias("batch")).write.mode("append").parquet(plan)
+
+    def handle(batch: DataFrame, _: int) -> None:
+        for row in batch.collect():  # one range, as the stream delivers them
+            low = row["batch"] * size
+            part = messages.where(F.col("offset").between(low, low + size - 1))
+            if not part.isEmpty():
+                write_batch(query(part), out, row["batch"])
+
+    ranges = spark.readStream.schema("batch bigint").option("maxFilesPerTrigger", 1).parquet(plan)
+    run_to_end(ranges.writeStream.foreachBatch(handle), checkpoint)
