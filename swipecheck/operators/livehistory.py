@@ -55,10 +55,11 @@ def profile_changes(rows: DataFrame) -> DataFrame:
     key = ["user_id", "kind", "name"]
     steps = F.array(F.struct(F.col("start").alias("time"), F.lit(1).alias("n"), F.col("value").alias("amount")), F.struct(F.col("end").alias("time"), F.lit(-1).alias("n"), (-F.col("value")).alias("amount")))
     counted = each.select(*key, F.explode(steps).alias("_s")).select(*key, "_s.*").where(F.col("time") < NEVER)
-    # No version after the first that never ends can become the first seen one; few are left to compare.
-    lasting = each.groupBy(*key).agg(F.min(F.when(F.col("end") == NEVER, F.col("written"))).alias("lasting"))
-    early = each.join(lasting.withColumnsRenamed({c: f"_{c}" for c in key}), F.expr(" and ".join(f"{c} = _{c}" for c in key)))
-    early = early.where(F.col("lasting").isNull() | (F.col("written") <= F.col("lasting")))
+    # No version after the first that never ends can become the first seen one, so of those only that one is compared.
+    lasting = each.where(F.col("end") == NEVER).groupBy(*key).agg(F.min(F.struct("written", "start")).alias("_l"))
+    replaced = each.where(F.col("end") < NEVER).select(*key, "start", "end", "written").join(lasting, key, "left")
+    replaced = replaced.where(F.col("_l").isNull() | (F.col("written") < F.col("_l.written"))).drop("_l")
+    early = replaced.unionByName(lasting.select(*key, "_l.start", F.lit(NEVER).alias("end"), "_l.written"))
     ended = F.coalesce(F.max("end").over(Window.partitionBy(*key).orderBy("written").rowsBetween(Window.unboundedPreceding, -1)), F.lit(ALWAYS))
     first = early.select(*key, "end", "written", F.greatest("start", ended).alias("time")).where(F.col("time") < F.col("end"))
     first = first.select(*key, "time", F.lit(0).alias("n"), F.lit(0).cast("decimal(18,2)").alias("amount"), F.col("written").alias("first"))
