@@ -18,19 +18,9 @@ _OBJECT_END = r"\}[ \t\n\r]*\z"
 _STRICT = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # Strings and other text without digits, then a number outside any string.
 _BARE_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9\-]++)*+)(-?[0-9][0-9.eE+\-]*+)'
-
-
-def one_object(text: Column) -> Column:
-    """True unless the text holds more than one top-level JSON value.
-
-    Parsers that stop after the first value accept ``{...}{...}``; wrapping
-    the text in brackets turns it into an array that only parses when there
-    is exactly one value.  The check runs only where a closing brace is
-    followed by an opening one.
-    """
-    suspicious = text.rlike(r"\}[ \t\n\r]*\{")
-    single = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
-    return F.when(suspicious, F.coalesce(single, F.lit(False))).otherwise(F.lit(True))
+# Every bare number follows one of these marks; text inside strings may look so, too.
+_MAY_HOLD_NUMBER = r"[:,\[][ \t\r\n]*-?[0-9]"
+_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 
 
 def utf8_text(value: Column | str) -> Column:
@@ -50,11 +40,31 @@ def _read_objects(text: Column, fields: list[str]) -> Column:
     return F.from_json(F.concat(F.lit("["), text, F.lit("]")), schema, _STRICT)
 
 
+def _single_object(text: Column, read: Column) -> Column:
+    shaped = text.rlike(_OBJECT_START) & text.rlike(_OBJECT_END)
+    return F.coalesce(shaped & (F.size(read) == 1) & read[0].isNotNull(), F.lit(False))
+
+
 def is_object(text: Column) -> Column:
     """True if the text is one strict JSON object and nothing else; false for null."""
-    single = _read_objects(text, ["_"])
-    shaped = text.rlike(_OBJECT_START) & text.rlike(_OBJECT_END)
-    return F.coalesce(shaped & (F.size(single) == 1) & single[0].isNotNull(), F.lit(False))
+    return _single_object(text, _read_objects(text, ["_"]))
+
+
+def is_flat(text: Column) -> Column:
+    """Whether a JSON object holds no objects or lists."""
+    return F.regexp_replace(text, _STRING, "").rlike(r"^[^{\[]*\{[^{\[]*$")
+
+
+def typed_fields(text: Column) -> Column:
+    """The top-level fields of a JSON object as an array of ``key`` and ``value``, each with its kind in front.
+
+    ``s`` stands before strings and all keys, ``n`` before numbers, which stay as written; other values have no mark.  Of a
+    repeated field the last value counts.
+    """
+    marked = F.regexp_replace(F.regexp_replace(text, _STRING, '"s$1"'), _BARE_NUMBER, '$1"n$2"')
+    entries = F.map_entries(F.from_json(marked, "map<string,string>"))
+    later = lambda i: F.transform(F.slice(entries, i + 2, F.size(entries)), lambda other: other["key"])
+    return F.filter(entries, lambda entry, i: ~F.array_contains(later(i), entry["key"]))
 
 
 def parse_object(text: Column) -> Column:
@@ -66,12 +76,15 @@ def select_object_fields(df: DataFrame, text: str, names: list[str], keep: list[
     """Parse the JSON object text in column ``text`` into ``names`` plus ``_is_object``.
 
     Strings come back unchanged, numbers as written, booleans as ``true`` or ``false``; an absent field or JSON null
-    gives null, and a repeated key its last value.  Each step is its own projection, so that parses run once per row.
+    gives null, and a repeated key its last value.  Each step is its own projection, so that parses run once per row.  Only
+    texts that may hold numbers are read again, with these in quotes.
     """
-    t = F.col("_t")
-    flagged = df.select(*keep, F.col(text).alias("_t")).select(*keep, "_t", is_object(t).alias("_is_object"))
-    quoted = F.when(F.col("_is_object"), quote_numbers(t))
-    parsed = flagged.select(*keep, "_t", "_is_object", F.get(_read_objects(quoted, names), F.lit(0)).alias("_p"))
+    t, first = F.col("_t"), F.col("_first")
+    read = df.select(*keep, F.col(text).alias("_t")).select(*keep, "_t", _read_objects(t, names).alias("_first"))
+    flagged = read.select(*keep, "_t", "_first", _single_object(t, first).alias("_is_object"))
+    again = F.when(F.col("_is_object") & t.rlike(_MAY_HOLD_NUMBER), quote_numbers(t))
+    fields = F.when(F.col("_is_object"), F.coalesce(F.get(_read_objects(again, names), F.lit(0)), first[0]))
+    parsed = flagged.select(*keep, "_t", "_is_object", fields.alias("_p"))
     return parsed.select(*keep, "_t", "_is_object", *[F.col("_p").getField(n).alias(n) for n in names])
 
 

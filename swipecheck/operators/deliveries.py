@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from swipecheck.functions.json_fields import one_object
+from swipecheck.functions.json_fields import is_object
 from swipecheck.functions.payloads import decode_base64_text
 from swipecheck.operators.messages import parse_request_text
 from swipecheck.schemas import TXN_FIELDS
@@ -19,33 +19,17 @@ RECORD_KEY = ["event_id", "record_key", "record_pos"]
 def flatten_with_envelope_flags(events: DataFrame) -> DataFrame:
     """One row per carried record, plus one flagged row per envelope that is not a JSON object.
 
-    Each body is parsed once.  Record rows carry their base64 key and value as
+    Record rows carry their base64 key and value as
     written and a null ``envelope_error``; a body that is not a JSON object
     gives a single row with ``envelope_error`` 'bad_envelope' and null record
     columns.  Empty lists and objects without 'records' give no row.
     """
-    schema = T.StructType(
-        [
-            T.StructField("records", T.MapType(T.StringType(), T.ArrayType(RECORD_SCHEMA))),
-            T.StructField("_corrupt_record", T.StringType()),
-        ]
-    )
-    parsed = events.select(
-        "event_id",
-        "body",
-        F.from_json("body", schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}).alias("e"),
-    )
-    is_object = F.coalesce(
-        F.col("body").rlike(r"^[ \t\n\r]*\{")
-        & F.col("body").rlike(r"\}[ \t\n\r]*\z")
-        & one_object(F.col("body"))
-        & F.col("e").isNotNull()
-        & F.col("e._corrupt_record").isNull(),
-        F.lit(False),
-    )
-    env = parsed.select("event_id", is_object.alias("_ok"), F.col("e.records").alias("_records"))
+    schema = T.StructType([T.StructField("records", T.MapType(T.StringType(), T.ArrayType(RECORD_SCHEMA)))])
+    flagged = events.select("event_id", "body", is_object(F.col("body")).alias("_ok"))
+    records = F.from_json(F.when(F.col("_ok"), F.col("body")), schema).getField("records")
+    env = flagged.select("event_id", "_ok", records.alias("_records"))
     lists = env.select(
-        "event_id", "_ok", F.explode_outer(F.when(F.col("_ok"), F.col("_records"))).alias("record_key", "recs")
+        "event_id", "_ok", F.explode_outer("_records").alias("record_key", "recs")
     )
     rows = lists.select("event_id", "_ok", "record_key", F.posexplode_outer("recs").alias("record_pos", "r"))
     return rows.where(~F.col("_ok") | F.col("record_pos").isNotNull()).select(
@@ -58,19 +42,14 @@ def flatten_with_envelope_flags(events: DataFrame) -> DataFrame:
     )
 
 
-def envelope_errors(events: DataFrame) -> DataFrame:
-    """Envelopes whose body is not a JSON object, flagged 'bad_envelope'."""
-    flagged = flatten_with_envelope_flags(events).where(F.col("envelope_error").isNotNull())
-    return flagged.select("event_id", F.col("envelope_error").alias("error"))
-
+def envelope_errors(flat: DataFrame) -> DataFrame:
+    """Of flattened envelopes, those whose body is not a JSON object, flagged 'bad_envelope'."""
+    return flat.where(F.col("envelope_error").isNotNull()).select("event_id", F.col("envelope_error").alias("error"))
 
-def flatten_deliveries(events: DataFrame) -> DataFrame:
-    """One row per carried record, with its base64 key and value as written.
 
-    Bodies that are not JSON objects or lack a 'records' object give no row.
-    """
-    flat = flatten_with_envelope_flags(events).where(F.col("envelope_error").isNull())
-    return flat.select(*RECORD_KEY, "key_b64", "value_b64")
+def carried_records(flat: DataFrame) -> DataFrame:
+    """Of flattened envelopes, one row per carried record, with its base64 key and value as written."""
+    return flat.where(F.col("envelope_error").isNull()).select(*RECORD_KEY, "key_b64", "value_b64")
 
 
 def decode_payloads(records: DataFrame) -> DataFrame:

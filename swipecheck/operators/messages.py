@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swipecheck.functions.delimited import join_fields, split_fields
-from swipecheck.functions.json_fields import is_object, quote_numbers, select_object_fields, utf8_text
+from swipecheck.functions.json_fields import is_flat, is_object, quote_numbers, select_object_fields, typed_fields, utf8_text
 from swipecheck.operators.history import request_error
 from swipecheck.schemas import CLICK_FIELDS, DECISION_FIELDS, SHORT_TXN_FIELDS, TXN_FIELDS
 
@@ -45,6 +45,13 @@ def parse_decisions(messages: DataFrame, keep: list[str] | None = None) -> DataF
     return parsed.where("_is_object").select(*keep, *DECISION_FIELDS)
 
 
+def flagged_decisions(messages: DataFrame, keep: list[str]) -> DataFrame:
+    """All decision messages as the 8 decision fields, with ``_is_object`` and, where that is false, ``raw_value``."""
+    raw = F.col("value").cast("string")
+    parsed = select_object_fields(messages.select(*keep, utf8_text("value").alias("_text"), raw.alias("_raw")), "_text", DECISION_FIELDS, [*keep, "_raw"])
+    return parsed.select(*keep, *DECISION_FIELDS, "_is_object", F.when(~F.col("_is_object"), F.col("_raw")).alias("raw_value"))
+
+
 def quarantine_requests(parsed: DataFrame) -> DataFrame:
     """Requests that cannot be decided, with reason and original text."""
     return parsed.where(F.col("error").isNotNull()).select(
@@ -70,17 +77,10 @@ def unwrap_envelopes(envelopes: DataFrame) -> DataFrame:
 
 def json_to_delimited(messages: DataFrame) -> DataFrame:
     """A JSON object of scalars to one comma-joined line of its values, in document order."""
-    text = utf8_text("value")
-    df = messages.select("partition", "offset", text.alias("_t"))
-    v = F.when(is_object(F.col("_t")), F.try_parse_json("_t"))
-    df = df.select("partition", "offset", "_t", v.alias("_v"))
-    scalar = F.forall(
-        F.map_values(F.try_variant_get("_v", "$", "map<string,variant>")),
-        lambda x: ~F.coalesce(F.schema_of_variant(x).rlike("^(OBJECT|ARRAY)"), F.lit(False)),
-    )
-    kept = df.where(F.col("_v").isNotNull() & scalar)
-    line = F.array_join(F.map_values(F.from_json(quote_numbers(F.col("_t")), "map<string,string>")), ",", "")
-    return kept.select("partition", "offset", line.alias("line"))
+    text = F.col("_t")
+    objects = messages.select("partition", "offset", utf8_text("value").alias("_t")).where(is_object(text) & is_flat(text))
+    line = F.array_join(F.map_values(F.from_json(quote_numbers(text), "map<string,string>")), ",", "")
+    return objects.select("partition", "offset", line.alias("line"))
 
 
 def infer_object_schema(messages: DataFrame) -> DataFrame:
@@ -90,17 +90,16 @@ def infer_object_schema(messages: DataFrame) -> DataFrame:
     else 'bigint' when every value is an integer, 'double' when all are numbers,
     'boolean' when all are booleans, 'string' for other mixes.
     """
-    text = utf8_text("value")
-    v = F.when(is_object(text), F.try_parse_json(text))
-    fields = messages.select(F.explode(F.try_variant_get(v, "$", "map<string,variant>")).alias("field", "val"))
-    kind = F.schema_of_variant("val")
+    text = F.col("_t")
+    objects = messages.select(utf8_text("value").alias("_t")).where(is_object(text))
+    fields = objects.select(F.explode(typed_fields(text)).alias("_f")).select(F.expr("substring(_f.key, 2)").alias("field"), F.col("_f.value").alias("val"))
     typed = fields.select(
         "field",
-        (kind == "STRING").alias("is_str"),
-        (kind != "VOID").alias("nonnull"),
-        kind.rlike(r"^(BIGINT|INT|SMALLINT|TINYINT)$|^DECIMAL\((1[0-8]|[1-9]),0\)$").alias("is_int"),
-        kind.rlike(r"^(BIGINT|INT|SMALLINT|TINYINT|DECIMAL|DOUBLE|FLOAT)").alias("is_num"),
-        (kind == "BOOLEAN").alias("is_bool"),
+        F.coalesce(F.col("val").startswith("s"), F.lit(False)).alias("is_str"),
+        F.col("val").isNotNull().alias("nonnull"),
+        F.col("val").rlike("^n-?[0-9]+$").alias("is_int"),
+        F.col("val").startswith("n").alias("is_num"),
+        F.col("val").isin("true", "false").alias("is_bool"),
     )
     agg = typed.groupBy("field").agg(
         F.count(F.lit(1)).alias("objects_with_field"),

@@ -37,7 +37,7 @@ def quarantine_bad_requests(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def preview_batch(spark: SparkSession, base_dir: str, n: int = 20) -> DataFrame:
-    return reports.preview(parse_request_json(spark, base_dir), n)
+    return reports.preview(common.parsed_requests(spark, base_dir).drop("raw_value"), n)
 
 
 def encode_envelopes(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -85,9 +85,9 @@ def read_topics(spark: SparkSession, base_dir: str, names: list[str] | None = No
 
 def flatten_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
     """Records carried by trigger envelopes; envelopes that are not JSON are set aside in a table of their own."""
-    events = common.table(spark, base_dir, "delivery_events")
-    dlv.envelope_errors(events).write.parquet(scratch_path(spark, "bad_envelopes"))
-    return dlv.flatten_deliveries(events)
+    flat = materialize(dlv.flatten_with_envelope_flags(common.table(spark, base_dir, "delivery_events")), "flat-envelopes")
+    dlv.envelope_errors(flat).write.parquet(scratch_path(spark, "bad_envelopes"))
+    return dlv.carried_records(flat)
 
 
 def decode_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -130,7 +130,7 @@ def request_velocity(spark: SparkSession, base_dir: str, window: str = "1 hour")
 
 
 def approx_top_vendors(spark: SparkSession, base_dir: str) -> DataFrame:
-    return top_vendors(parse_request_json(spark, base_dir))
+    return top_vendors(common.parsed_requests(spark, base_dir))
 
 
 # --- Reference SQL (DuckDB) for the jobs above, used by the tests. ---

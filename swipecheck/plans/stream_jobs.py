@@ -17,7 +17,7 @@ from swipecheck.schemas import CLICK_FIELDS, CLICK_TOPIC, DECISION_FIELDS, DECIS
 from swipecheck.operators import messages as msg
 from swipecheck.operators.history import profile_rows
 from swipecheck.operators.profiles import scoring_profiles_from_rows
-from swipecheck.session import materialize, scratch_path
+from swipecheck.session import folder_exists, materialize, scratch_path
 from swipecheck.sources import catalog
 from swipecheck.sources.csv_files import landing_files
 from swipecheck.sources.topics import stream_topic_files
@@ -59,9 +59,14 @@ def ingest_inferred_decisions(spark: SparkSession, base_dir: str) -> DataFrame:
     root = scratch_path(spark, "inferred_decisions")
     topic = topic_stream(spark, base_dir, "decision_messages", [DECISION_TOPIC])
     jobs.ingest_inferred_json(topic, root + "/table", root + "/checkpoint", found_text_fields)
-    table = spark.read.option("mergeSchema", True).parquet(root + "/table")
+    exact = spark.newSession()  # keeps apart names that differ only in case
+    exact.conf.set("spark.sql.caseSensitive", True)
+    columns = [*DECISION_FIELDS, "channel"]
+    if not folder_exists(spark, root + "/table"):
+        return spark.createDataFrame([], ", ".join(f"{c} string" for c in columns))
+    table = exact.read.option("mergeSchema", True).parquet(root + "/table")
     missing = F.lit(None).cast("string")
-    return table.select(*[F.col(c) if c in table.columns else missing.alias(c) for c in [*DECISION_FIELDS, "channel"]])
+    return table.select(*[F.col(c) if c in table.columns else missing.alias(c) for c in columns])
 
 
 def ingest_click_stream(spark: SparkSession, base_dir: str) -> DataFrame:

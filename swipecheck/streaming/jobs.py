@@ -48,13 +48,10 @@ def ingest_decisions(
     def handle(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        batch = batch.persist()
-        parsed = msg.parse_decisions(batch, keep=["partition", "offset"])
-        catalog.overwrite_partition(parsed, table, "batch_id", batch_id, DECISION_FIELDS)
-        text = F.col("value").cast("string")
-        bad = batch.join(parsed.select("partition", "offset"), ["partition", "offset"], "left_anti")
-        write_batch(bad.select("partition", "offset", text.alias("raw_value")), quarantine, batch_id)
-        batch.unpersist()
+        parsed = msg.flagged_decisions(batch, ["partition", "offset"]).persist()
+        catalog.overwrite_partition(parsed.where("_is_object"), table, "batch_id", batch_id, DECISION_FIELDS)
+        write_batch(parsed.where("not _is_object").select("partition", "offset", "raw_value"), quarantine, batch_id)
+        parsed.unpersist()
 
     run_to_end(stream.writeStream.foreachBatch(handle), checkpoint)
 
@@ -119,6 +116,8 @@ def ingest_inferred_json(
     def handle(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
+        # Field names that differ only in case are different fields; the stream has a session of its own.
+        batch.sparkSession.conf.set("spark.sql.caseSensitive", True)
         text = batch.select(F.col("value").cast("string").alias("_t"))
         write_batch(records(text, "_t"), folder, batch_id)
 
