@@ -12,6 +12,7 @@ the least number of words.  A short line is also compared by itself: enough docu
 from __future__ import annotations
 
 import re
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from swipecheck.llm.batches import map_texts
+from swipecheck.llm.word_hashes import mix
 
 _DIGIT = re.compile(r"\d")
 _LETTER = re.compile(r"[^\W\d_]")
@@ -41,52 +43,94 @@ def _mostly_numbers(general: list[str]) -> bool:
     return 2 * general.count("<*>") > len(general)
 
 
-def templates(words: list[str], leading: int = 2, fields: int = 4) -> list[int]:
-    """Hashes of the templates that fit the words of a sentence, one per field left open.
-
-    A template whose fixed words are mostly placeholders would fit any row of numbers; the exact words replace it.
-    """
-    size = len(words)
-    cuts = [leading + (size - leading) * i // fields for i in range(fields + 1)]
-    if _DIGIT.search(" ".join(words)):
-        exact, words = words, _general(words)
-        if any(_mostly_numbers(words[:a] + words[b:]) for a, b in zip(cuts, cuts[1:])):
-            return [xxhash.xxh64_intdigest(" ".join(exact), fields)]
-    parts = [" ".join(words[a:b]) for a, b in zip(cuts, cuts[1:])]
-    leaf = f"{size} {' '.join(words[:leading])}"
-    return [xxhash.xxh64_intdigest("\n".join([leaf, *parts[:i], "", *parts[i + 1 :]]), i) for i in range(fields)]
-
-
-def text_templates(text: str, leading: int = 2, fields: int = 4, min_words: int = 8) -> tuple[list[int], list[int]]:
-    """Number (from 0) and template hash for all sentences of ``text`` and all their templates, as two lists.
-
-    The last bit of a hash is set for short lines compared by themselves, which have no open field.  Lines without letters
-    are layout or bare values and are not compared so.
+#: Templates of one text or slice: the text's and the sentence's number, the template's hash and whether a line is compared by itself.
+_FOUND = "doc bigint, sentence int, template bigint, line boolean, known boolean, enough boolean"
+_WEIGHTS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93], np.uint64)
+
+
+class TemplateHasher:
+    """Collects the template hashes of sentences: for each field left open, one of the fixed words around it."""
+
+    def __init__(self, leading: int = 2, fields: int = 4, min_words: int = 8):
+        self.leading, self.fields, self.min_words = leading, fields, min_words
+        self.open: list[tuple[int, int]] = []
+        self.parts: list[int] = []
+        self.whole: list[tuple[int, int, int, bool]] = []
+
+    def add_sentence(self, text: int, number: int, sentence: str, words: list[str]) -> None:
+        """Templates whose fixed words are mostly placeholders would fit any row of numbers; the exact words replace them."""
+        size, lead, fields = len(words), self.leading, self.fields
+        cuts = [lead + (size - lead) * i // fields for i in range(fields + 1)]
+        if _DIGIT.search(sentence):
+            exact, words = words, _general(words)
+            if any(_mostly_numbers(words[:a] + words[b:]) for a, b in pairwise(cuts)):
+                self.whole.append((text, number, xxhash.xxh64_intdigest(" ".join(exact), fields), False))
+                return
+        self.open.append((text, number))
+        self.parts.append(xxhash.xxh64_intdigest(" ".join(words[:lead]), size))
+        self.parts += [xxhash.xxh64_intdigest(" ".join(words[a:b])) for a, b in pairwise(cuts)]
+
+    def add_text(self, text: int, content: str) -> None:
+        """All sentences of a text; short ones with the words beside them, and short lines by themselves as well."""
+        cut = sentences(content)
+        split = [sentence.split() for sentence in cut]
+        every = list(chain.from_iterable(split))
+        least, start, line_start, first = self.min_words, 0, 0, 0
+        for number, (sentence, own) in enumerate(zip(cut, split)):
+            stop = start + len(own)
+            if len(own) >= least:
+                self.add_sentence(text, number, sentence, own)
+            elif own:
+                for words in (every[start : start + least], every[max(0, stop - least) : stop]):
+                    if len(words) == least:
+                        self.whole.append((text, number, xxhash.xxh64_intdigest(" ".join(words), 99), False))
+            start = stop
+            if sentence[-1] == "\n" or number == len(cut) - 1:
+                # Lines without letters are layout or bare values and are not compared by themselves.
+                if line_start < stop < line_start + least and _LETTER.search(" ".join(line := every[line_start:stop])):
+                    general = _general(line)
+                    template = xxhash.xxh64_intdigest(" ".join(line if _mostly_numbers(general) else general), 98)
+                    self.whole += [(text, n, template, True) for n in range(first, number + 1)]
+                line_start, first = stop, number + 1
+
+    def arrays(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Text, sentence, template hash and whether it is a line by itself, for all templates so far."""
+        parts = np.array(self.parts, np.uint64).reshape(len(self.open), self.fields + 1)
+        weighted = mix(parts[:, 1:]) * np.resize(_WEIGHTS, self.fields)
+        opened = mix((parts[:, 0] + weighted.sum(axis=1))[:, None] - weighted + np.arange(1, self.fields + 1, dtype=np.uint64))
+        place = np.array(self.open, np.int64).reshape(-1, 2).repeat(self.fields, axis=0)
+        text, number, template, line = zip(*self.whole) if self.whole else ((), (), (), ())
+        return (
+            np.concatenate([place[:, 0], np.array(text, np.int64)]), np.concatenate([place[:, 1], np.array(number, np.int64)]),
+            np.concatenate([opened.ravel(), np.array(template, np.uint64)]), np.concatenate([np.zeros(len(place), bool), np.array(line, bool)]),
+        )
+
+
+def combined(doc: np.ndarray, sentence: np.ndarray, template: np.ndarray, line: np.ndarray, short_line_docs: int) -> dict[str, np.ndarray]:
+    """What one slice of texts has to tell others about its templates.
+
+    Where several documents of the slice have a template, all but the first are known to repeat it.  They need no comparison
+    and keep one row per sentence, so a template that stands everywhere sends a few rows per slice.  A short line counts only
+    when enough documents hold it: with fewer in the slice all stay to be counted, with more a mark says that it is enough.
     """
-    numbers, hashes = [], []
-    every = text.split()
-    start = line_start = first = 0
-    cut = sentences(text)
-    for number, sentence in enumerate(cut):
-        stop = start + len(sentence.split())
-        if stop - start >= min_words:
-            found = templates(every[start:stop], leading, fields)
-            numbers += [number] * len(found)
-            hashes += [template & ~1 for template in found]
-        elif stop > start:
-            for words in (every[start : start + min_words], every[max(0, stop - min_words) : stop]):
-                if len(words) == min_words:
-                    numbers.append(number)
-                    hashes.append(xxhash.xxh64_intdigest(" ".join(words), 99) & ~1)
-        start = stop
-        if sentence[-1] == "\n" or number == len(cut) - 1:
-            if line_start < stop < line_start + min_words and _LETTER.search(" ".join(line := every[line_start:stop])):
-                general = _general(line)
-                template = xxhash.xxh64_intdigest(" ".join(line if _mostly_numbers(general) else general)) | 1
-                numbers += range(first, number + 1)
-                hashes += [template] * (number + 1 - first)
-            line_start, first = stop, number + 1
-    return numbers, hashes
+    order = np.lexsort((doc, template, line))
+    doc, sentence, template, line = doc[order], sentence[order], template[order], line[order]
+    new = np.ones(len(doc), bool)
+    new[1:] = (template[1:] != template[:-1]) | (line[1:] != line[:-1])
+    group = np.cumsum(new) - 1
+    other = np.zeros(len(doc), np.int64)
+    other[1:] = (doc[1:] != doc[:-1]) & ~new[1:]
+    docs = np.bincount(group, other).astype(np.int64)[group] + 1 if len(doc) else other
+    enough = line & (docs >= short_line_docs)
+    known = (doc != doc[np.flatnonzero(new)][group]) & (~line | enough) if len(doc) else new
+    pairs = np.unique(np.stack([doc[known], sentence[known]]), axis=1)
+    kept, size = ~known, pairs.shape[1]
+    alone = mix(pairs[0].view(np.uint64) ^ mix(pairs[1].view(np.uint64)))
+    return {
+        "doc": np.concatenate([doc[kept], pairs[0]]), "sentence": np.concatenate([sentence[kept], pairs[1]]).astype(np.int32),
+        "template": np.concatenate([template[kept], alone]).view(np.int64), "line": np.concatenate([line[kept], np.zeros(size, bool)]),
+        "known": np.repeat([False, True], [kept.sum(), size]), "enough": np.concatenate([enough[kept], np.zeros(size, bool)]),
+    }
 
 
 def recurring_sentences(docs: DataFrame, leading: int = 2, fields: int = 4, min_words: int = 8, short_line_docs: int = 7) -> DataFrame:
@@ -98,19 +142,18 @@ def recurring_sentences(docs: DataFrame, leading: int = 2, fields: int = 4, min_
     """
 
     def run(batch: pa.RecordBatch) -> dict:
-        docs, numbers, hashes = [], [], []
-        for doc, text in zip(batch.column("doc").to_pylist(), batch.column("text")):
-            found = text_templates(text.as_py() or "", leading, fields, min_words)
-            docs += [doc] * len(found[0])
-            numbers += found[0]
-            hashes += found[1]
-        return {"doc": np.array(docs, np.int64), "sentence": np.array(numbers, np.int32), "template": np.array(hashes, np.uint64).view(np.int64)}
-
-    found = map_texts(docs, run, "doc bigint, sentence int, template bigint")
-    same = Window.partitionBy("template")
-    ranked = found.withColumn("rank", F.dense_rank().over(same.orderBy("doc"))).withColumn("docs", F.max("rank").over(same))
-    recurs = (F.col("rank") > 1) & ((F.col("template").bitwiseAND(1) == 0) | (F.col("docs") >= short_line_docs))
-    return ranked.where(recurs).select("doc", "sentence")
+        hasher = TemplateHasher(leading, fields, min_words)
+        for at, text in enumerate(batch.column("text")):
+            hasher.add_text(at, text.as_py() or "")
+        text, *others = hasher.arrays()
+        return combined(batch.column("doc").to_numpy()[text], *others, short_line_docs)
+
+    found = map_texts(docs, run, _FOUND)
+    same = Window.partitionBy("template", "line", "known")
+    ranked = found.withColumn("rank", F.dense_rank().over(same.orderBy("doc")))
+    ranked = ranked.withColumn("docs", F.max("rank").over(same)).withColumn("enough", F.max("enough").over(same))
+    common = ~F.col("line") | F.col("enough") | (F.col("docs") >= short_line_docs)
+    return ranked.where(F.col("known") | (F.col("rank") > 1) & common).select("doc", "sentence")
 
 
 def without_sentences(text: str, dropped: set[int]) -> str:

@@ -44,6 +44,37 @@ def test_short_lines_go_when_many_documents_hold_them(spark):
     assert got == {i: text if i == 0 else text.replace("Released under the MIT License.\n", "") for i, text in rows}
 
 
+def test_sentences_without_spaces_between_keep_their_own_words(spark):
+    chinese = [f"第{'一二三四五六七八九十'[i % 10]}句话{chr(0x4E00 + i)}。" for i in range(60)]
+    rows = [(i, "".join(chinese) + own) for i, own in enumerate((" The first text ends with words that no other text has.", " Quite another end stands in the second one of these two."))]
+    got = {r["doc_id"]: r["text"] for r in line_templates.drop_recurring_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert got[0] == rows[0][1] and got[1].endswith("Quite another end stands in the second one of these two.")
+
+
+def test_recurring_sentences_match_brute_force(spark):
+    """Whatever slices the texts come in: a sentence recurs if an earlier text has one that differs within one quarter."""
+    draw = random.Random(8)
+    base = [[draw.choice("abcdefghij") * 3 for _ in range(18)] for _ in range(6)]
+    texts = []
+    for _ in range(60):
+        parts = []
+        for words in draw.choices(base, k=3):
+            words = list(words)
+            for at in draw.sample(range(2, 18), draw.choice((0, 1, 2))):
+                words[at] = f"{draw.choice('klmnop')}x"
+            parts.append(" ".join(words) + ".")
+        texts.append([*parts, "Short line of all."] if draw.random() < 0.3 else parts)
+    docs = spark.createDataFrame([(i, "\n".join(t)) for i, t in enumerate(texts)], "doc bigint, text string")
+    quarters = lambda words: [words[a:b] for a, b in ((2, 6), (6, 10), (10, 14), (14, 18))]
+    alike = lambda a, b: len(a) == len(b) == 18 and a[:2] == b[:2] and sum(x != y for x, y in zip(quarters(a), quarters(b))) < 2
+    split = [[s.split() for s in t] for t in texts]
+    want = {(i, n) for i, t in enumerate(split) for n, s in enumerate(t) if any(alike(s, o) for earlier in split[:i] for o in earlier)}
+    short = [(i, 3) for i, t in enumerate(texts) if len(t) == 4]
+    for parts in (1, 7, 60):
+        found = {tuple(r) for r in line_templates.recurring_sentences(docs.repartition(parts), min_words=8).collect()}
+        assert found == want | set(short[1:]) and len(short) > 7
+
+
 def test_rows_of_numbers_recur_only_as_they_are(spark):
     rows = [(1, "1 2 3 4 5 6 7 8 9\nsum 1 2 3 4 5 6 7 8"), (2, "9 8 7 6 5 4 3 2 1\nsum 8 7 6 5 4 3 2 1"), (3, "1 2 3 4 5 6 7 8 9\n5 5 5 5 5 5 5 5 5")]
     got = {r["doc_id"]: r["text"] for r in line_templates.drop_recurring_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
