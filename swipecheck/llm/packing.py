@@ -25,7 +25,9 @@ from tokenizers import Tokenizer
 from swipecheck.llm.batches import slices
 from swipecheck.session import materialize
 
-_CACHED_WORDS = 200_000
+_CACHED_WORDS = 300_000
+#: Each distinct word of a slice is looked up once, so larger ones save time and take more memory.
+_SLICE_BYTES = 8 << 20
 _LOW_BITS = (1 << 33) - 1
 
 
@@ -101,7 +103,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, length: int = 2048, end_i
     schema = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
+        for part in slices(batches, max_bytes=_SLICE_BYTES):
             rows = []
             for doc, ids in zip(part.column("doc_id").to_pylist(), token_ids(part.column("text"), tokenizer_path, end_id)):
                 for piece, at in enumerate(range(0, len(ids), 4 * length)):
