@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from swipecheck.plans import file_jobs, message_jobs, report_jobs, scoring_jobs, stream_jobs
+from swipecheck.plans import file_jobs, history_jobs, message_jobs, report_jobs, scoring_jobs, stream_jobs
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -14,7 +14,7 @@ Job = Callable[[SparkSession, str], DataFrame]
 def catalogue() -> dict[str, Job]:
     """Every job that takes (spark, base_dir) and returns a DataFrame."""
     jobs: dict[str, Job] = {}
-    for module in (scoring_jobs, message_jobs, report_jobs, file_jobs, stream_jobs):
+    for module in (scoring_jobs, message_jobs, report_jobs, file_jobs, history_jobs, stream_jobs):
         for name in dir(module):
             fn = getattr(module, name)
             if callable(fn) and getattr(fn, "__module__", None) == module.__name__ and not name.startswith("_"):
