@@ -70,7 +70,14 @@ def shard_documents(docs: DataFrame, limit: int = 64 << 20) -> DataFrame:
 
 
 def write_shards(docs: DataFrame, path: str, limit: int = 64 << 20) -> None:
-    """Write all columns of ``docs`` under ``path``, one folder per shard (``shard=<bits>``) with one file in each."""
+    """Write all columns of ``docs`` under ``path``, one folder per shard (``shard=b<bits>``) with one file in each.
+
+    The letter keeps readers from taking the bits for a number, in which leading zeros would be lost.
+    If ``docs`` has a column named ``shard``, the folders' name gets as many underscores as it needs to differ.
+    """
+    name = "shard"
+    while name in (c.lower() for c in docs.columns):
+        name += "_"
     rows = docs.select(F.struct("*").alias("row"), F.octet_length("text").cast("bigint").alias("bytes"), F.xxhash64("doc_id", "text").alias("hash"))
-    placed = shard_rows(rows, limit).select("row.*", F.col("shard").alias("shard"))
-    placed.repartition("shard").write.partitionBy("shard").parquet(path)
+    placed = shard_rows(rows, limit).select("row.*", F.concat(F.lit("b"), "shard").alias(name))
+    placed.repartition(name).write.partitionBy(name).parquet(path)

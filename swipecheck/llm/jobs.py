@@ -53,7 +53,8 @@ def secrets(spark: SparkSession, base_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
     """Documents that hold a passage of a benchmark item, and which."""
     keyed = decontaminate.with_text_key(documents(spark, base_dir))
-    found = decontaminate.contaminated(keyed, read_table(spark, base_dir, "benchmark"))
+    # Equal rows share a key: one finding serves them all.
+    found = decontaminate.contaminated(keyed, read_table(spark, base_dir, "benchmark")).distinct()
     ids = keyed.select("key", "row.doc_id").join(found.select("key").distinct(), "key", "left_semi")
     return ids.join(found, "key").select("doc_id", "item_id", "similarity", "word")
 

@@ -72,19 +72,43 @@ def schema_problems(value, schema: dict, at: str = "$") -> list[str]:
 
 def canonical_json(value) -> str:
     """JSON with sorted keys and no spaces, so that equal values give equal text."""
-    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False)
 
 
-_parsed_schema = lru_cache(maxsize=1024)(json.loads)
+def _no_constant(name: str):
+    raise ValueError(f"{name} is no JSON value")
+
+
+def strict_json(text: str):
+    """The value of JSON text; ``ValueError`` where it is not JSON, cannot be written as UTF-8 or is nested too deeply."""
+    try:
+        value = json.loads(text, parse_constant=_no_constant)
+        canonical_json(value).encode()
+    except RecursionError:
+        raise ValueError("nested too deeply") from None
+    return value
+
+
+@lru_cache(maxsize=1024)
+def _parsed_schema(schema: str) -> dict:
+    parsed = strict_json(schema)
+    if isinstance(parsed, bool):  # these schemas accept everything and nothing
+        return {} if parsed else {"anyOf": []}
+    if not isinstance(parsed, dict):
+        raise TypeError("a schema is an object")
+    return parsed
 
 
 def _format(call_id: str, name: str | None, arguments: str | None, schema: str | None, result: str | None) -> tuple[str, list[str]]:
     try:
-        parsed = json.loads(arguments or "")
+        parsed = strict_json(arguments or "")
     except ValueError:
         parsed, problems = arguments, ["$: not JSON"]
     else:
-        problems = schema_problems(parsed, _parsed_schema(schema)) if schema else ["unknown tool"]
+        try:
+            problems = schema_problems(parsed, _parsed_schema(schema)) if schema else ["unknown tool"]
+        except (ValueError, TypeError, AttributeError, re.error, RecursionError):
+            problems = ["the tool's schema is not valid"]
     return canonical_json({"id": call_id, "name": name, "arguments": parsed, "result": result}), problems
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 import random
 import re
@@ -141,6 +142,31 @@ def test_tool_calls(spark):
     assert "circular order" in got["x"]["problems"]
 
 
+@pytest.mark.parametrize("arguments", ['{"a":NaN}', r'{"a":"\ud800"}', "[" * 100_000, '{"a":1e999}', None, ""])
+def test_arguments_that_are_not_json(arguments):
+    text, problems = tool_calls._format("i", "f", arguments, "{}", None)
+    assert problems == ["$: not JSON"] and json.loads(text.encode())["arguments"] == arguments
+
+
+@pytest.mark.parametrize("schema, want", [("no", 1), ("[]", 1), ('{"properties":{"a":5}}', 1), ('{"properties":{"a":{"pattern":"("}}}', 1), ("[" * 100_000, 1), ("true", 0), ("false", 1)])
+def test_schemas_that_are_not_valid(schema, want):
+    assert len(tool_calls._format("i", "f", '{"a":"x"}', schema, None)[1]) == want
+
+
+def test_equal_documents_share_a_finding(spark, tmp_path):
+    spark.createDataFrame([(1, PASSAGE), (1, PASSAGE), (2, "other")], "doc_id bigint, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(7, PASSAGE)], "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    assert [(r["doc_id"], r["item_id"]) for r in jobs.benchmark_leaks(spark, str(tmp_path)).collect()] == [(1, 7)] * 2
+
+
+def test_written_shards_keep_all_columns(spark, tmp_path):
+    docs = spark.createDataFrame([(i, f"text {i} " * 20, "own") for i in range(60)] + [(None, None, None)], "doc_id bigint, text string, shard string")
+    hash_shards.write_shards(docs, f"{tmp_path}/out", limit=2000)
+    back = spark.read.parquet(f"{tmp_path}/out")
+    assert Counter(back.select(docs.columns).collect()) == Counter(docs.collect())
+    assert back.groupBy("shard_").agg(F.sum(F.octet_length("text")).alias("n")).where("n > 2000").count() == 0
+
+
 def test_schema_keywords():
     find = tool_calls.schema_problems
     assert find(None, {"type": ["string", "null"]}) == [] and find(1, {"type": ["string", "null"]}) == ["$: not string or null"]
