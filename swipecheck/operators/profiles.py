@@ -122,9 +122,13 @@ def scoring_profiles_from_rows(prows: DataFrame) -> DataFrame:
     user.  Only the first aggregation touches row-sized data.  Requests then
     join this table on ``user_id`` alone.
     """
+    return scoring_profiles_from_entries(_entries(prows))
+
+
+def scoring_profiles_from_entries(entries: DataFrame) -> DataFrame:
+    """The same from counted entries: ``user_id``, ``kind`` (c or v), ``value``, ``purchases``, ``total_amount`` and ``first_seq``."""
     w = Window.partitionBy("user_id", "kind").orderBy(F.desc("purchases"), F.asc("first_seq"), F.asc("value"))
-    ranked_entries = _entries(prows).withColumn("rank", F.row_number().over(w))
-    return _per_user(ranked_entries, "rank", "category_rank_map", "vendor_rank_map")
+    return _per_user(entries.withColumn("rank", F.row_number().over(w)), "rank", "category_rank_map", "vendor_rank_map")
 
 
 def scoring_profiles(cells: DataFrame) -> DataFrame:

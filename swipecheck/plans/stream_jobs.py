@@ -23,6 +23,7 @@ from swipecheck.sources.csv_files import landing_files
 from swipecheck.sources.topics import stream_topic_files
 from swipecheck.streaming import jobs
 from swipecheck.streaming.keyed_store import KeyedStore
+from swipecheck.streaming.profile_store import ProfileStore
 from swipecheck.streaming.sinks import read_batches, run_to_end
 
 
@@ -39,6 +40,11 @@ def topic_stream(
     return stream_topic_files(spark, path, topics=topics, max_files_per_trigger=max_files_per_trigger)
 
 
+def history_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream the rows appended to the stored history, from its earliest file."""
+    return spark.readStream.schema(common.history(spark, base_dir).schema).parquet(f"{base_dir.rstrip('/')}/txn_history.parque[t]")
+
+
 def _table_name(prefix: str, folder: str) -> str:
     return prefix + "_" + folder.rsplit("-", 1)[1]
 
@@ -90,13 +96,13 @@ def ingest_short_txn_overwrite(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def screen_request_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Decide streamed requests against the stored history and publish the decisions."""
+    """Decide streamed requests against the history as it stands at each micro-batch and publish the decisions."""
     root = scratch_path(spark, "screen_requests")
-    jobs.screen_requests(
+    jobs.screen_beside_history(
         topic_stream(spark, base_dir, "request_messages", [REQUEST_TOPIC]),
-        lambda: common.history(spark, base_dir),
+        history_stream(spark, base_dir), ProfileStore(spark, root + "/profiles", buckets=8),
         root + "/decided", root + "/decision_topic", root + "/checkpoint",
-    )
+    )
     return read_batches(spark, root + "/decided").select(
         "partition", "offset", *TXN_FIELDS, "score", "approval_status", "error"
     )

@@ -23,6 +23,7 @@ from swipecheck.session import folder_exists
 from swipecheck.sources import catalog, csv_files
 from swipecheck.sources.topics import write_kafka
 from swipecheck.streaming.keyed_store import KeyedStore
+from swipecheck.streaming.profile_store import ProfileStore
 from swipecheck.streaming.sinks import run_to_end, write_batch
 
 # --- Loading topics into tables -------------------------------------------------
@@ -218,6 +219,32 @@ def screen_requests(
     run_to_end(stream.writeStream.foreachBatch(handle), checkpoint)
 
 
+def screen_beside_history(
+    requests: DataFrame, history: DataFrame, store: ProfileStore, decisions: str, decision_topic: str | Callable[[DataFrame, int], None],
+    checkpoint: str, rules: ScoringRules = DEFAULT_RULES,
+) -> None:
+    """Decide requests against a history that grows meanwhile, without reading it again for each micro-batch.
+
+    ``history`` is a stream of appended rows beside that of ``requests``.  A micro-batch first takes its new rows into the
+    stored profiles, corrections included, and then decides its requests against the profiles of their users.
+    """
+    publish = publish_to_folder(decision_topic) if isinstance(decision_topic, str) else decision_topic
+    row, request = F.struct(*history.columns), F.struct(*requests.columns)
+    both = history.select(row.alias("row")).unionByName(requests.select(request.alias("request")), allowMissingColumns=True)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        appended = batch.where("row is not null").select("row.*")
+        if not appended.isEmpty():
+            store.add(appended, batch_id)
+        parsed = msg.parse_requests(batch.where("request is not null").select("request.*")).drop("raw_value")
+        users = parsed.where(F.col("user_id").isNotNull()).select("user_id").distinct()
+        write_batch(scoring.decide(parsed, store.scoring_profiles(users), rules), decisions, batch_id)
+        out = batch.sparkSession.read.parquet(f"{decisions}/batch_id={batch_id}")
+        publish(scoring.decision_records(out).select("key", "value"), batch_id)
+
+    run_to_end(both.writeStream.foreachBatch(handle), checkpoint)
+
+
 # --- Stateful screening ---------------------------------------------------------
 
 # Order keys of profile rows: history rows use their seq; streamed requests are
