@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swipecheck.llm.batches import filter_texts, map_texts
+from swipecheck.session import materialize
 
 #: Letters that a digit or symbol may stand for.
 LETTERS_MEANT = {
@@ -147,13 +148,27 @@ def _pairs(texts: pa.Array, model: np.ndarray, wanted: np.ndarray | None = None)
     return pairs[0, new], pairs[1, new]
 
 
-def fit_logistic(rows: np.ndarray, features: np.ndarray, labels: np.ndarray, size: int, steps: int = 600, strength: float = 0.3):
-    """Weights and intercept of a logistic regression on sparse 0/1 features, by accelerated gradient descent."""
-    weights, bias = np.zeros(size), log((labels.mean() + 1e-6) / (1 - labels.mean() + 1e-6))
-    penalty = strength / len(labels)
-    direction, largest = np.ones(size), 1.0
+def fit_logistic(sizes: np.ndarray, features: np.ndarray, labels: np.ndarray, width: int, steps: int = 400, strength: float = 0.3):
+    """Weights and intercept of a logistic regression on sparse 0/1 features, by accelerated gradient descent.
+
+    Each text has ``sizes`` of the ``features``, one text after the other.  Texts are worked on in blocks, so memory beside
+    the features themselves stays bounded.
+    """
+    total, bounds = len(labels), np.concatenate([[0], np.cumsum(sizes)])
+    cuts = np.unique(np.append(np.searchsorted(bounds, np.arange(0, bounds[-1], 1 << 20)), total))
+    blocks = [(slice(a, b), np.repeat(np.arange(b - a), sizes[a:b]), features[bounds[a] : bounds[b]].astype(np.int64)) for a, b in zip(cuts, cuts[1:])]
+
+    def along(weights: np.ndarray) -> np.ndarray:
+        return np.concatenate([np.bincount(rows, weights[found], part.stop - part.start) for part, rows, found in blocks])
+
+    def across(values: np.ndarray) -> np.ndarray:
+        return sum(np.bincount(found, values[part][rows], width) for part, rows, found in blocks) / total
+
+    weights, bias = np.zeros(width), log((labels.mean() + 1e-6) / (1 - labels.mean() + 1e-6))
+    penalty = strength / total
+    direction, largest = np.ones(width), 1.0
     for _ in range(20):  # the largest curvature bounds the step
-        direction = np.bincount(features, np.bincount(rows, direction[features], len(labels))[rows], size) / len(labels)
+        direction = across(along(direction))
         largest = np.linalg.norm(direction)
         direction /= largest or 1.0
     rate = 4.0 / (1.2 * largest + 1.0)
@@ -161,10 +176,9 @@ def fit_logistic(rows: np.ndarray, features: np.ndarray, labels: np.ndarray, siz
     for step in range(steps):
         ahead = step / (step + 3)
         at, at_bias = weights + ahead * (weights - previous), bias + ahead * (bias - previous_bias)
-        score = at_bias + np.bincount(rows, at[features], len(labels))
-        error = 1 / (1 + np.exp(-score.clip(-30, 30))) - labels
+        error = 1 / (1 + np.exp(-(at_bias + along(at)).clip(-30, 30))) - labels
         previous, previous_bias = weights, bias
-        weights = at - rate * (np.bincount(features, error[rows], size) / len(labels) + penalty * at)
+        weights = at - rate * (across(error) + penalty * at)
         bias = at_bias - rate * error.mean()
     return weights, bias
 
@@ -172,8 +186,8 @@ def fit_logistic(rows: np.ndarray, features: np.ndarray, labels: np.ndarray, siz
 def train(examples: DataFrame, model: np.ndarray, candidates: int = 4096, min_texts: int = 4) -> tuple[np.ndarray, np.ndarray, float]:
     """Fit the scorer on ``examples`` (``text``, ``label`` 0 or 1).
 
-    The ``candidates`` features most typical of label 1, and at least three times as common there, enter the regression.
-    Returns their sorted hashes, their weights and the intercept.  Only hits of these features reach the driver, so bound the number of examples.
+    The ``candidates`` features most typical of label 1 (at most 32,767) enter the regression.  Returns their sorted hashes,
+    their weights and the intercept.  Their hits reach the driver, two bytes each, so bound the number of examples.
     """
 
     def count(batch: pa.RecordBatch) -> dict:
@@ -186,8 +200,7 @@ def train(examples: DataFrame, model: np.ndarray, candidates: int = 4096, min_te
     totals = examples.agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("n1")).first()
     share = ((totals["n1"] or 0) + 1) / (totals["n"] + 2)
     gain = F.col("n1") * F.log((F.col("n1") + share) / (F.col("n") + 1) / share)
-    telling = (F.col("n1") >= min_texts) & (F.col("n1") >= 3 * share * F.col("n"))
-    top = counts.where(telling).orderBy(gain.desc(), "feature").limit(candidates).select("feature").toPandas()
+    top = counts.where((F.col("n1") >= min_texts) & (gain > 0)).orderBy(gain.desc(), "feature").limit(candidates).select("feature").toPandas()
     wanted = np.sort(top["feature"].to_numpy(np.int64))
     if not len(wanted):
         return np.zeros(1, np.int64), np.zeros(1), log(share / (1 - share))
@@ -195,12 +208,11 @@ def train(examples: DataFrame, model: np.ndarray, candidates: int = 4096, min_te
     def hits(batch: pa.RecordBatch) -> dict:
         text, feature = _pairs(batch.column("text"), model, wanted)
         bounds = np.searchsorted(text, np.arange(batch.num_rows + 1))
-        return {"label": batch.column("label"), "features": pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(feature))}
+        return {"label": batch.column("label"), "features": [feature[a:b].astype("<i2").tobytes() for a, b in zip(bounds, bounds[1:])]}
 
-    found = map_texts(examples, hits, "label int, features array<bigint>").toPandas()
-    sizes = found["features"].map(len).to_numpy()
-    rows, features = np.repeat(np.arange(len(found)), sizes), np.concatenate([*found["features"], np.empty(0)]).astype(np.int64)
-    weights, bias = fit_logistic(rows, features, found["label"].to_numpy(float), len(wanted))
+    found = map_texts(examples, hits, "label int, features binary", max_bytes=1 << 20).toPandas()
+    sizes = found["features"].map(len).to_numpy() // 2
+    weights, bias = fit_logistic(sizes, np.frombuffer(b"".join(found["features"]), "<i2"), found["label"].to_numpy(float), len(wanted))
     return wanted, weights, bias
 
 
@@ -230,7 +242,9 @@ def train_scorer(docs: DataFrame, labels: DataFrame, usable: Column | None = Non
     known = known.where(usable if usable is not None else F.lit(True)).select("doc_id", F.col("toxic").cast("int").alias("label"))
     share = min(1.0, training_texts / max(1, known.count()))
     picked = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
-    return ToxicityScorer(characters, *train(docs.select("doc_id", "text").join(picked, "doc_id").select("text", "label"), characters))
+    # About ``training_texts`` ids: a bounded table, so the texts stay where they are.  The chosen ones are stored for both passes.
+    examples = materialize(docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select("text", "label"), "examples")
+    return ToxicityScorer(characters, *train(examples, characters))
 
 
 def score_toxicity(docs: DataFrame, scorer: ToxicityScorer) -> DataFrame:
