@@ -28,6 +28,8 @@ _PARTS = {
     "secret": re.compile(rf"""(?ai:(?<![a-z0-9])(?:password|passwd|pwd|pass|secret(?:_?access_?key)?|token|(?<!access_)key|api_?key|auth)){_VALUE}([^\s"',;]{{4,}})"""),
     "endpoint": re.compile(r"""(?a:\b(?:https?|jdbc:\w+|ssh|s3|ftp|postgres|mysql|redis|mongodb)://[^\s"'<>]+)"""),
 }
+#: An address that carries login and secret itself.
+_IN_ADDRESS = re.compile(r"""(?a:\b[a-zA-Z][a-zA-Z0-9+.\-]{1,20}://([^\s/:@"'<>]+):([^\s/@"'<>]+)@[^\s"'<>]+)""")
 Span = tuple[str, int, int]
 
 
@@ -51,7 +53,8 @@ def _meets(span: Span, others: list[Span], scope: int) -> bool:
 def linked_spans(text: str, strong: list[Span], scope: int = 300) -> list[Span]:
     """Weak parts that complete each other: a login and a secret in one scope, and endpoints in scope of both.
 
-    Strong spans also serve as partners: access key ids as logins, the others as secrets.
+    Strong spans also serve as partners: access key ids as logins, the others as secrets.  An address such as
+    ``ftp://login:secret@host`` holds all three parts.
     """
     if "=" not in text and ":" not in text:
         return []
@@ -64,7 +67,10 @@ def linked_spans(text: str, strong: list[Span], scope: int = 300) -> list[Span]:
     linked = [span for span in found["login"] if _meets(span, secrets, scope)]
     linked += [span for span in weak_secrets if _meets(span, logins, scope)]
     linked += [span for span in found["endpoint"] if _meets(span, logins, scope) and _meets(span, secrets, scope)]
-    return linked
+    if "://" in text:
+        for m in _IN_ADDRESS.finditer(text):
+            linked += [("endpoint", *m.span()), ("login", *m.span(1)), ("secret", *m.span(2))]
+    return list(dict.fromkeys(linked))
 
 
 def _joined(spans: list[Span]) -> str:

@@ -126,6 +126,14 @@ def test_secrets_with_prefixed_names():
     assert linked("aws_access_key_id = made-up\naccess_key = made-up") == []
 
 
+def test_credentials_inside_addresses():
+    """Addresses and credentials are made up."""
+    found = lambda text: {(kind, text[a:b]) for kind, a, b in secret_links.linked_spans(text, secret_links.strong_spans(text))}
+    address = "postgres://admin:hunter2@db.example/x"
+    assert found(f"see {address} now") == {("endpoint", address), ("login", "admin"), ("secret", "hunter2")}
+    assert found("mail me: https://db.example/x?a=b or admin@db.example, http://host:80/@here") == set()
+
+
 def test_tool_calls(spark):
     calls = [("c", 1, "a", "f", '{"b":1,"a":"é"}', None), ("c", 3, "b", "f", '{"a":2}', "a"), ("c", 3, "b", "f", '{"a":2}', "a"), ("c", 5, "d", "g", "no", "b"), ("c", 7, "x", "f", "{}", "y"), ("c", 9, "y", "f", "{}", "x")]
     results = [("c", 2, "a", "ok"), ("c", 4, "b", None), ("c", 4, "z", "stray")]
