@@ -37,10 +37,14 @@ def decision_totals(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def decision_dashboard(
-    spark: SparkSession, base_dir: str, users: list[str] | None = None, statuses: list[str] | None = None
+    spark: SparkSession, base_dir: str, users: list[str] | None = None, statuses: list[str] | None = None, decisions: DataFrame | None = None
 ) -> DataFrame:
-    """The dashboard: decisions of the chosen users and statuses plus the unfiltered total."""
-    return reports.decision_report(common.stored_decision_table(spark, base_dir, reports.REPORT_COLUMNS), users or [], statuses or [])
+    """The dashboard: decisions of the chosen users and statuses plus the unfiltered total.
+
+    Pass the stored decision table as ``decisions`` where there is one; otherwise the topic is parsed and stored first.
+    """
+    table = decisions if decisions is not None else common.stored_decision_table(spark, base_dir, reports.REPORT_COLUMNS)
+    return reports.decision_report(table, users or [], statuses or [])
 
 
 def filter_options(spark: SparkSession, base_dir: str, users: list[str] | None = None) -> DataFrame:
