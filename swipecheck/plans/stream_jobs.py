@@ -22,6 +22,7 @@ from swipecheck.sources import catalog
 from swipecheck.sources.csv_files import landing_files
 from swipecheck.sources.topics import stream_topic_files
 from swipecheck.streaming import jobs
+from swipecheck.streaming.incident_store import IncidentStore, track_incidents
 from swipecheck.streaming.keyed_store import KeyedStore
 from swipecheck.streaming.profile_store import ProfileStore
 from swipecheck.streaming.sinks import read_batches, run_to_end
@@ -205,3 +206,29 @@ def query_click_batches(spark: SparkSession, base_dir: str, sql: str = "SELECT *
     )
     rows = read_batches(spark, root + "/out", keep_batch_id=True)
     return rows.select(F.col("batch_id").cast("bigint"), *[c for c in rows.columns if c != "batch_id"])
+
+
+def track_rejection_incidents(spark: SparkSession, base_dir: str, gap: str = "1 hour") -> DataFrame:
+    """Group each user's rejected transactions, at most ``gap`` apart, into incidents while decisions stream in."""
+    root = scratch_path(spark, "incidents")
+    store = IncidentStore(spark, root + "/store", gap, buckets=8)
+    track_incidents(topic_stream(spark, base_dir, "decision_messages", [DECISION_TOPIC]), store, root + "/checkpoint")
+    return store.incidents()
+
+
+TRACK_REJECTION_INCIDENTS_SQL = f"""
+WITH {common.DECISION_TABLE_SQL},
+last AS (
+  SELECT * FROM decisions WHERE transaction_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY "timestamp" DESC, "partition" DESC, "offset" DESC) = 1
+),
+r AS (
+  SELECT *, CASE WHEN "timestamp" <= lag("timestamp") OVER (PARTITION BY user_id ORDER BY "timestamp") + INTERVAL 1 HOUR THEN 0 ELSE 1 END AS new
+  FROM last WHERE user_id IS NOT NULL AND approval_status = 'REJECTED'
+),
+n AS (SELECT *, sum(new) OVER (PARTITION BY user_id ORDER BY "timestamp" ROWS UNBOUNDED PRECEDING) AS incident FROM r)
+SELECT user_id, min("timestamp") AS started_at, max("timestamp") AS ended_at, count(*) AS rejections,
+  coalesce(sum(CASE WHEN regexp_full_match(amount, {common.AMOUNT_REGEX_SQL}) THEN CAST(amount AS DECIMAL(18,2)) END), 0) AS amount_total,
+  count(DISTINCT vendor) AS vendors
+FROM n GROUP BY user_id, incident
+"""

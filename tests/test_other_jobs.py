@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from swipecheck.plans import common, file_jobs, message_jobs, report_jobs, scoring_jobs
-from swipecheck.schemas import DECISION_FIELDS, TXN_FIELDS
+from swipecheck.schemas import CLICK_FIELDS, DECISION_FIELDS, TXN_FIELDS
 from tests.oracle import rows_of
 
 
@@ -131,7 +131,9 @@ def test_top_vendors_thresholds(spark, sf01):
 
 def test_table_writes(spark, sf001):
     clicks = message_jobs.parse_clicks(spark, sf001)
-    assert file_jobs.insert_clicks_by_position(spark, sf001).count() == clicks.count()
+    blank = {"": None}
+    stored = rows_of(tuple(r) for r in file_jobs.insert_clicks_by_position(spark, sf001).collect())
+    assert stored == rows_of(tuple(blank.get(v, v) for v in r) for r in clicks.select(*CLICK_FIELDS).collect())
     short = message_jobs.parse_short_txns(spark, sf001)
     loaded = file_jobs.load_short_txn_table(spark, sf001)
     assert rows_of(tuple(r) for r in loaded.collect()) == rows_of(tuple(r)[2:6] for r in short.collect())
