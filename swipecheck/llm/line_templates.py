@@ -103,7 +103,7 @@ class TemplateHasher:
         return (
             np.concatenate([place[:, 0], np.array(text, np.int64)]), np.concatenate([place[:, 1], np.array(number, np.int64)]),
             np.concatenate([opened.ravel(), np.array(template, np.uint64)]), np.concatenate([np.zeros(len(place), bool), np.array(line, bool)]),
-        )
+        )
 
 
 def combined(doc: np.ndarray, sentence: np.ndarray, template: np.ndarray, line: np.ndarray, short_line_docs: int) -> dict[str, np.ndarray]:
@@ -130,7 +130,7 @@ def combined(doc: np.ndarray, sentence: np.ndarray, template: np.ndarray, line:
         "doc": np.concatenate([doc[kept], pairs[0]]), "sentence": np.concatenate([sentence[kept], pairs[1]]).astype(np.int32),
         "template": np.concatenate([template[kept], alone]).view(np.int64), "line": np.concatenate([line[kept], np.zeros(size, bool)]),
         "known": np.repeat([False, True], [kept.sum(), size]), "enough": np.concatenate([enough[kept], np.zeros(size, bool)]),
-    }
+    }
 
 
 def recurring_sentences(docs: DataFrame, leading: int = 2, fields: int = 4, min_words: int = 8, short_line_docs: int = 7) -> DataFrame:

@@ -10,7 +10,7 @@ import numpy as np
 NAMES = (
     "upper", "digit", "symbol", "exclamation", "bar", "stop", "comma", "bytes_per_word",
     "repeated_next", "repeated_words", "capitalised", "short_words", "log_words", "empty",
-)
+)
 
 _CLASSES = np.zeros((256, 7))
 for _i, _chars in enumerate(("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789", "#*$%&<>=_~^{}[]\\/@+", "!", "|", ".?;:", ",")):
@@ -33,4 +33,4 @@ def text_features(text: str) -> np.ndarray:
         sum(map(str.istitle, words)) / size,
         sum(len(word) < 4 for word in words) / size,
         log1p(size) / 12, 0.0,
-    ])
+    ])

@@ -16,7 +16,7 @@ from swipecheck.session import materialize
 _TYPES = {
     "object": dict, "array": list, "string": str, "boolean": bool, "null": type(None),
     "integer": int, "number": (int, float),
-}
+}
 
 
 _NUMBER = (int, float)
@@ -151,7 +151,7 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) ->
     rows = linked.select(
         "conv_id", "level", "turn", "call_id", F.coalesce("n_results", F.lit(0)).cast("bigint").alias("n_results"),
         "name", F.col("arguments").alias("text"), "schema", F.col("answer.content").alias("result"),
-    )
+    )
 
     def run(batch: pa.RecordBatch) -> dict:
         columns = [batch.column(c).to_pylist() for c in ("call_id", "name", "text", "schema", "result", "level", "n_results")]

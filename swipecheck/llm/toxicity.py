@@ -25,7 +25,7 @@ from swipecheck.session import materialize
 LETTERS_MEANT = {
     "0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
     "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "€": "e",
-}
+}
 _SEPARATORS = ".-_*~'"
 _EDGE = re.compile(r"^(?:(\W)\1{2,}|[\"'(.,;:?\[*#&%]+)+|(?:(\W)\2{2,}|[\"').,;:!?\]*#&%]+)+$")
 _DISGUISED = re.compile(r"[0-9@$!|+€]|([^\W\d_])\1\1|^[^\W\d_](?:[.\-_*~'][^\W\d_])+$|\w[*~]+\w")

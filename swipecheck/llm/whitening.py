@@ -240,6 +240,6 @@ def whiten(embeddings: DataFrame, components: int = 4) -> DataFrame:
                     "vec_id": part.column("vec_id"), "component": pa.array([i + 1] * len(matrix), pa.int32()), "n": [n] * len(matrix),
                     "deviation": pa.array(deviation, pa.decimal128(38, 0)), "whitened": along[:, i],
                     "explained": [explained[i]] * len(matrix), "identity_error": [error] * len(matrix),
-                })
+                })
 
     return whole.where(F.size("x") == size).mapInArrow(placed, schema)
