@@ -34,4 +34,4 @@ def rejection_incidents(decisions: DataFrame, gap: str = "1 hour", chunk_rows: i
     return numbered.groupBy("user_id", "_incident").agg(
         F.min("timestamp").alias("started_at"), F.max("timestamp").alias("ended_at"), F.count(F.lit(1)).alias("rejections"),
         F.coalesce(F.sum(amount_value("amount")), F.lit(0)).cast(TOTAL_TYPE).alias("amount_total"), F.count_distinct("vendor").alias("vendors"),
-    ).drop("_incident")
+    ).drop("_incident")

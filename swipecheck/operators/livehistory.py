@@ -76,7 +76,7 @@ def _carried(timeline: DataFrame) -> DataFrame:
     running = sums.join(last, "user_id").select(
         *key, F.sum("n").over(so_far).alias("n"), F.sum("amount").over(so_far).cast("decimal(38,2)").alias("amount"),
         F.last("first", ignorenulls=True).over(so_far).alias("first"), (F.col("chunk") + 1).alias("_next"), F.lead("chunk").over(so_far).alias("_until"), "_to",
-    )
+    )
     spans = running.withColumn("_until", F.coalesce("_until", "_to")).where(F.col("_next") <= F.col("_until"))
     return spans.withColumn("chunk", F.explode(F.sequence("_next", "_until"))).drop("_next", "_until", "_to")
 
@@ -128,7 +128,7 @@ def profiles_at_request(requests: DataFrame, changes: DataFrame, chunk_rows: int
     schema = pa.schema([
         ("partition", pa.int32()), ("offset", pa.int64()), ("transaction_id", pa.string()), ("user_id", pa.string()), ("amount", pa.string()),
         ("purchases", pa.int64()), ("total_amount", pa.decimal128(38, 2)), ("category_rank", pa.int32()), ("vendor_rank", pa.int32()), ("error", pa.string()),
-    ])
+    ])
 
     def replayed(chunk: pa.Table) -> pa.Table:
         columns = list(zip(*_replay(chunk))) or [[]] * len(schema)

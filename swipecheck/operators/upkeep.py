@@ -54,7 +54,7 @@ def repair_history(history: DataFrame, vendors: DataFrame) -> DataFrame:
         "user_id": F.when(user.rlike(r"^[0-9]+\z"), F.regexp_replace(user, "^0+(?=[0-9])", "")).otherwise(user),
         "amount": F.when(amount_ok(amount), amount).otherwise(F.col("amount")),
         "transaction_type": F.when(F.col("transaction_type").isNull(), F.col("_listed")).otherwise(F.coalesce("_category", "transaction_type")),
-    })
+    })
     return repaired.select(*HISTORY_COLUMNS).withColumn("error", request_error())
 
 

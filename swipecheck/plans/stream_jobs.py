@@ -103,7 +103,7 @@ def screen_request_stream(spark: SparkSession, base_dir: str) -> DataFrame:
         topic_stream(spark, base_dir, "request_messages", [REQUEST_TOPIC]),
         history_stream(spark, base_dir), ProfileStore(spark, root + "/profiles", buckets=8),
         root + "/decided", root + "/decision_topic", root + "/checkpoint",
-    )
+    )
     return read_batches(spark, root + "/decided").select(
         "partition", "offset", *TXN_FIELDS, "score", "approval_status", "error"
     )
@@ -163,7 +163,7 @@ def screen_to_decision_table(spark: SparkSession, base_dir: str) -> DataFrame:
         topic_stream(spark, base_dir, "request_messages", [REQUEST_TOPIC]),
         materialize(common.scoring_profiles(spark, base_dir), "profiles"),
         store, root + "/decided", root + "/decision_topic", root + "/quarantine", root + "/checkpoint",
-    )
+    )
     return store.items().select(*DECISION_FIELDS)
 
 

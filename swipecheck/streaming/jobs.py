@@ -222,7 +222,7 @@ def screen_requests(
 def screen_beside_history(
     requests: DataFrame, history: DataFrame, store: ProfileStore, decisions: str, decision_topic: str | Callable[[DataFrame, int], None],
     checkpoint: str, rules: ScoringRules = DEFAULT_RULES,
-) -> None:
+) -> None:
     """Decide requests against a history that grows meanwhile, without reading it again for each micro-batch.
 
     ``history`` is a stream of appended rows beside that of ``requests``.  A micro-batch first takes its new rows into the
@@ -501,7 +501,7 @@ def dedupe_requests(stream: DataFrame, wait: str = "1 day") -> DataFrame:
 def screen_to_store(
     stream: DataFrame, profiles: DataFrame, store: KeyedStore, decided: str, decision_topic: str, quarantine: str, checkpoint: str,
     rules: ScoringRules = DEFAULT_RULES,
-) -> None:
+) -> None:
     """Decide requests against fixed ``profiles``, publish the decisions and keep the latest one of each transaction.
 
     Each micro-batch's decisions are stored under ``decided`` first.  From there they are published, one message each, and enter

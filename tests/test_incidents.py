@@ -43,5 +43,5 @@ def test_gaps_across_chunks(spark, chunk_rows):
     found = rejection_incidents(table, "10 minutes", chunk_rows).orderBy("user_id", "started_at").collect()
     assert [(r["user_id"], r["started_at"].minute, r["ended_at"].minute, r["rejections"], float(r["amount_total"]), r["vendors"]) for r in found] == [
         ("a", 0, 20, 3, 3.0, 2), ("a", 31, 31, 2, 3.0, 2), ("b", 35, 35, 1, 0.0, 1), ("c", 0, 0, 1, 0.0, 1), ("c", 11, 11, 1, 1.5, 1),
-    ]
+    ]
     assert rejection_incidents(table.limit(0)).count() == 0

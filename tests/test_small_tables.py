@@ -34,7 +34,7 @@ def scoring_tables(spark, tmp_path) -> str:
             request(2, "7", "Dining", "UberEats", "1.00"),
             request(0, "41", "Dining", "UberEats", "50.05")[:2] + (3,) + request(0, "41", "Dining", "UberEats", "50.05")[3:],
         ],
-    )
+    )
     return str(tmp_path)
 
 
@@ -64,7 +64,7 @@ def test_line_topics(spark, tmp_path):
     write_topic_file(
         spark, str(tmp_path / "line_messages.parquet"), "a.parquet",
         [(SHORT_TXN_TOPIC, 0, 0, None, "1,2,3,4"), (SHORT_TXN_TOPIC, 2, 0, None, "5,6,7,8"), (TEXT_TOPIC, 1, 0, None, "a b")],
-    )
+    )
     stats = stream_jobs.stream_batch_stats(spark, str(tmp_path))
     assert rows(stats) == sorted([(0, SHORT_TXN_TOPIC, 2, 2), (0, TEXT_TOPIC, 1, 1)])
     assert rows(stream_jobs.ingest_short_txn_overwrite(spark, str(tmp_path))) == [("1", "2", "3", "4"), ("5", "6", "7", "8")]

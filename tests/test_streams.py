@@ -194,7 +194,7 @@ def test_streams_read_tables_of_several_files(spark, sf001):
         stream_jobs.ingest_decision_stream, stream_jobs.ingest_click_stream, stream_jobs.ingest_short_txn_overwrite,
         stream_jobs.screen_request_stream, stream_jobs.stream_word_counts, stream_jobs.stream_batch_stats,
         stream_jobs.stream_status_counts,
-    ):
+    ):
         same_rows(job(spark, split), job(spark, sf001))
     assert stream_jobs.stateful_stream_decide(spark, split).count() == stream_jobs.stateful_stream_decide(spark, sf001).count()
     same_rows(*(stream_jobs.stream_dedupe_requests(spark, base).select("key", "value") for base in (split, sf001)))
