@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -26,6 +27,14 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text", max_bytes: i
             yield batch.slice(start)
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system: a worker outlives its task and stands beside the executor's own memory."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # not every C library has it
+    if trim:
+        trim(0)
+
+
 def map_texts(docs: DataFrame, function: Callable[[pa.RecordBatch], dict], schema: str, max_bytes: int = SLICE_BYTES) -> DataFrame:
     """Apply ``function`` to slices of ``docs`` (which has a ``text`` column); it returns the output columns by name."""
 
@@ -33,6 +42,7 @@ def map_texts(docs: DataFrame, function: Callable[[pa.RecordBatch], dict], schem
         for part in slices(batches, max_bytes=max_bytes):
             yield pa.RecordBatch.from_pydict(function(part))
             pa.default_memory_pool().release_unused()
+        release_memory()
 
     return docs.mapInArrow(run, schema)
 
@@ -44,5 +54,6 @@ def filter_texts(docs: DataFrame, keep: Callable[[pa.Array], np.ndarray], max_by
         for part in slices(batches, max_bytes=max_bytes):
             yield part.filter(pa.array(keep(part.column("text"))))
             pa.default_memory_pool().release_unused()
+        release_memory()
 
     return docs.mapInArrow(run, docs.schema)

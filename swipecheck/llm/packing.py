@@ -22,10 +22,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from swipecheck.llm.batches import slices
+from swipecheck.llm.batches import release_memory, slices
 from swipecheck.session import materialize
 
-_CACHED_WORDS = 300_000
+_CACHED_WORDS = 200_000
 #: Each distinct word of a slice is looked up once, so larger ones save time and take more memory.
 _SLICE_BYTES = 8 << 20
 _LOW_BITS = (1 << 33) - 1
@@ -111,6 +111,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, length: int = 2048, end_i
                     rows.append((doc, piece, at // 4, len(cut) // 4, cut))
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
             pa.default_memory_pool().release_unused()
+        release_memory()
 
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(run, "doc_id bigint, piece int, start bigint, length bigint, ids binary")
 

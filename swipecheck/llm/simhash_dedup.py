@@ -84,13 +84,16 @@ def links(prints: DataFrame, max_distance: int = 4, few: int = 8) -> DataFrame:
     """
     if max_distance % 2:
         raise ValueError("max_distance must be even: half of it is the reach of each side")
-    halves = _half_variants(prints.select("fingerprint").distinct(), max_distance)
+    # A fingerprint is small and its variants are many, so they are dealt out by number and not by size.
+    tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    halves = _half_variants(prints.select("fingerprint").repartition(tasks, "fingerprint").distinct(), max_distance)
     sizes = halves.groupBy("variant").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     # Spark estimates the variants as no larger than the fingerprints and would broadcast them.
     met = materialize(halves.join(sizes.hint("merge"), "variant"), "met-fingerprints")
     one = met.where(F.col("n") <= few).select("variant", F.col("fingerprint").alias("a"))
     compared = one.join(one.withColumnRenamed("a", "b"), "variant").where("a > b").select("a", "b")
-    whole = _variants(met.where(F.col("n") > few).select("fingerprint").distinct(), "fingerprint", _flips(64, max_distance // 2))
+    crowded = met.where(F.col("n") > few).select("fingerprint").repartition(tasks, "fingerprint").distinct()
+    whole = _variants(crowded, "fingerprint", _flips(64, max_distance // 2))
     previous = F.lag("fingerprint").over(Window.partitionBy("variant").orderBy("fingerprint"))
     chained = whole.select(F.col("fingerprint").alias("a"), previous.alias("b")).where("b is not null")
     return compared.unionByName(chained).where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_distance).distinct()
