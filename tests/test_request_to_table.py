@@ -137,3 +137,23 @@ def test_long_files_keep_their_line_numbers(spark, tmp_path):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", size)
     assert len(rows) == 3000 and all(r["line"] == f"{r['line_no']} {'x' * (r['line_no'] % 90)}\r" for r in rows)
+
+
+def test_short_files_have_the_same_lines(spark, tmp_path):
+    """The lines are made up; the second file ends without a line end."""
+    for at, text in enumerate(["a b\r\n\n|c\r| d\n", "a\n\nb"]):
+        (tmp_path / str(at)).write_text(text, newline="")
+        short = [tuple(r) for r in csv_files.short_file_lines(spark, f"{tmp_path}/{at}").collect() if r["line"]]
+        assert short == sorted(tuple(r) for r in csv_files.numbered_lines(spark, f"{tmp_path}/{at}").collect() if r["line"])
+
+
+def test_landing_folders_are_screened_side_by_side(spark, sf001, tmp_path):
+    lines: dict[str, list[tuple[int, str]]] = {}
+    for row in common.table(spark, sf001, "txn_csv_lines").collect():
+        lines.setdefault(row["file_name"], []).append((row["line_no"], row["line"]))
+    for at, (name, numbered) in enumerate(lines.items()):
+        (tmp_path / str(at % 2)).mkdir(exist_ok=True)
+        (tmp_path / str(at % 2) / name).write_text("\n".join(line for _, line in sorted(numbered)), newline="")
+    patterns = [f"{tmp_path}/{folder}/*" for folder in ("0", "1", "none*")]
+    want = file_jobs.screen_csv_files(spark, sf001)
+    assert same(stream_jobs.screen_landed_files(spark, patterns, common.history(spark, sf001)).select(*want.columns), want)
