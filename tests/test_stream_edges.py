@@ -129,6 +129,26 @@ def test_stateful_state_survives_a_restart(spark):
     assert got[1]["score"] == 100 and got[1]["approval_status"] == "APPROVED"
 
 
+def test_stored_profiles_enter_the_state_once(spark):
+    """A user's stored profile counts for a first request after a restart too; the seed is then given empty."""
+    topic = tempfile.mkdtemp(prefix="req-")
+    root = tempfile.mkdtemp(prefix="run-")
+    seed = spark.createDataFrame(
+        [("5", '{"purchases":2,"total_amount":20.00,"cat_names":["Dining"],"cat_counts":[2],"cat_first":[1],'
+               '"ven_names":["Noodle Yard"],"ven_counts":[2],"ven_first":[1]}')], "user_id string, seed string"
+    )
+    broken = (REQUEST_TOPIC, 0, 2, None, "{")
+    for name, messages, profiles in (
+        ("a.parquet", [request(0, "77", "Rent", "Cozy", "10.00")], seed),
+        ("b.parquet", [request(1, "5", "Dining", "Noodle Yard", "10.00"), broken], seed.where("false")),
+    ):
+        write_topic_file(spark, topic, name, messages)
+        decided = jobs.stateful_decide(stream_topic_files(spark, topic, topics=[REQUEST_TOPIC], max_files_per_trigger=1), profiles, groups=2)
+        run_to_end(decided.writeStream.format("parquet").option("path", root + "/out").outputMode("append"), root + "/ck")
+    got = {r["offset"]: (r["score"], r["approval_status"], r["error"]) for r in spark.read.parquet(root + "/out").collect()}
+    assert got == {0: (0, "REJECTED", None), 1: (100, "APPROVED", None), 2: (None, None, "bad_json")}
+
+
 def test_replayed_micro_batch_adds_nothing(spark, sf001):
     """Remove the last commit so the final micro-batch runs again; the log and the items stay the same."""
     topic = tempfile.mkdtemp(prefix="dec-")
