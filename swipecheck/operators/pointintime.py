threshold_backtest: decide the rows of ordinary users after one shuffle

Symptom: the backtest shuffled 781 MB for 0.05 GB of history and took 1,636 CPU seconds a GB.
Evidence: hourly buckets hold about one row for most users, so the running totals per bucket were as large as the history and went through nine shuffles; both ranks shuffled every row three times, and the recorded status came from a second de-duplication and a join.
Fix: users with up to 10,000 rows are dealt to one task by user, where windows find totals and ranks; only busier users are split by time bucket. The recorded status travels with its row.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1453 -> 784 s, shuffle 8.07 -> 1.61 GB, spill 0.00 -> 0.00 GB, read 2.48 -> 1.07 GB, longest task 14 -> 20 s, peak JVM execution memory of a task 1124 -> 1108 MB; at 6 GB of input CPU 6746 -> 2385 s, shuffle 51.37 -> 9.91 GB, spill 0.00 -> 0.00 GB, read 15.76 -> 6.64 GB, longest task 41 -> 20 s, peak JVM execution memory of a task 1200 -> 1410 MB; with hot keys, at 1 GB of input CPU 1464 -> 748 s, shuffle 7.56 -> 2.02 GB, spill 0.17 -> 0.00 GB, read 2.38 -> 1.06 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 1770 -> 1242 MB.

@@ -1,8 +1,9 @@
 """Backfill: decide every stored transaction against that user's earlier rows only.
 
 For a row t of user u (time T = t.seq) the profile is the user's valid rows
-with a smaller seq.  Nothing here windows over a whole user, because one user
-may own a large share of all rows:
+with a smaller seq.  A user with up to ``BUSY_USER_ROWS`` rows is dealt to one
+task, which finds running totals and ranks without another shuffle.  One user
+may own a large share of all rows, though, so nothing windows over a busier one:
 
 * Running totals (purchases and amount sum before T; occurrences of t's
   category and vendor up to T) are computed per time bucket of the user and
@@ -14,14 +15,17 @@ may own a large share of all rows:
   it has more than k earlier rows, or exactly k and an earlier first row.  With
   occ_j(c') the seq of the j-th row of c', that is
       occ_k(c') < T and first(c') < f,   or   occ_{k+1}(c') < T and first(c') >= f.
-  So the rank is 1 + the number of entries (occ, first) at occurrence level k
-  (first < f) and at level k+1 (first >= f) with occ < T.  Entries are grouped
-  by (user, level); a group holds at most one entry per distinct category of
-  that user, however many rows the user has.  Vendors work the same way.
+  So the rank is 1 + the number of categories at occurrence level k for which
+  this holds.  Rows meet by (user, level); a group holds about one row per
+  distinct category of that user, however many rows the user has.  Vendors work
+  the same way.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,6 +37,12 @@ from swipecheck.session import materialize
 
 HOUR_MICROS = 3_600_000_000
 
+# Users with more rows than this are split over tasks by time bucket.
+BUSY_USER_ROWS = 10_000
+
+# What is ranked, by the prefix of its columns.
+VALUES = {"cat": "transaction_type", "ven": "vendor"}
+
 
 def hour_bucket(created_at: str = "created_at", hours: int = 1) -> Column:
     """Time bucket of ``hours`` hours of ``created_at`` (rows sort by seq as by created_at).
@@ -55,52 +65,101 @@ def _occurrence_context(cells: DataFrame, value: str, prefix: str) -> DataFrame:
     )
 
 
-def _level_entries(rows: DataFrame, occ: str, first: str, prefix: str) -> DataFrame:
-    """Per (user, level k): entries at occurrence level k and at level k+1."""
-    ev = rows.select(
-        "user_id",
-        F.explode(
-            F.array(
-                F.struct(F.col(occ).alias("k"), F.lit(0).alias("kind")),
-                F.struct((F.col(occ) - 1).alias("k"), F.lit(1).alias("kind")),
-            )
-        ).alias("e"),
-        F.struct(F.col("seq").alias("a"), F.col(first).alias("f")).alias("entry"),
-    ).where(F.col("e.k") >= 1)
-    return ev.groupBy("user_id", F.col("e.k").alias(prefix + "_k")).agg(
-        F.collect_list(F.when(F.col("e.kind") == 0, F.col("entry"))).alias(prefix + "_same"),
-        F.collect_list(F.when(F.col("e.kind") == 1, F.col("entry"))).alias(prefix + "_next"),
+def _earlier_buckets(rows: DataFrame) -> DataFrame:
+    """Per (user, bucket): totals of the user's earlier buckets, and the context of its categories and vendors."""
+    cells = materialize(
+        rows.groupBy("user_id", "b", "transaction_type", "vendor").agg(
+            F.count(F.lit(1)).alias("n"), F.sum("a").alias("s"), F.min("seq").alias("f")
+        ),
+        "backfill-cells",
     )
-
-
-def _rank_at_time(rows: DataFrame, levels: DataFrame, occ: str, first: str, prefix: str) -> DataFrame:
-    """Add ``{prefix}_rank``: the value's rank among the user's values just before the row."""
-    k = F.col(occ) - 1
-    joined = rows.withColumn(prefix + "_k", k).join(levels, ["user_id", prefix + "_k"], "left")
-    T, f = F.col("seq"), F.col(first)
-    ahead = F.size(F.filter(prefix + "_same", lambda e: (e["a"] < T) & (e["f"] < f))) + F.size(
-        F.filter(prefix + "_next", lambda e: (e["a"] < T) & (e["f"] >= f))
+    wb = Window.partitionBy("user_id").orderBy("b").rowsBetween(Window.unboundedPreceding, -1)
+    totals = (
+        cells.groupBy("user_id", "b")
+        .agg(F.sum("n").alias("n"), F.sum("s").alias("s"))
+        .select(
+            "user_id",
+            "b",
+            F.coalesce(F.sum("n").over(wb), F.lit(0)).alias("off_n"),
+            F.coalesce(F.sum("s").over(wb), F.lit(0)).alias("off_s"),
+        )
     )
-    return joined.withColumn(prefix + "_rank", F.when(k >= 1, ahead + 1).cast("int")).drop(
-        prefix + "_k", prefix + "_same", prefix + "_next"
+    return totals.join(_occurrence_context(cells, "transaction_type", "cat"), ["user_id", "b"]).join(
+        _occurrence_context(cells, "vendor", "ven"), ["user_id", "b"]
     )
 
 
+def _placed(rows: DataFrame, within: list[str]) -> DataFrame:
+    """Add what came before each row within its group: rows, amounts, and rows of its category and of its vendor.
+
+    ``{prefix}_prev`` is the seq of the value's row before this one, ``{prefix}_last`` tells that none follows.
+    """
+    before = Window.partitionBy(*within).orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
+    places = {
+        "n_before": F.count(F.lit(1)).over(before),
+        "s_before": F.coalesce(F.sum("a").over(before), F.lit(0)).cast(TOTAL_TYPE),
+    }
+    for prefix, value in VALUES.items():
+        w = Window.partitionBy(*within, value).orderBy("seq")
+        places |= {
+            f"{prefix}_occ": F.row_number().over(w).cast("bigint"),
+            f"{prefix}_first": F.min("seq").over(w),
+            f"{prefix}_prev": F.lag("seq").over(w),
+            f"{prefix}_last": F.lead("seq").over(w).isNull(),
+        }
+    return rows.withColumns(places)
+
+
+def _placed_by_bucket(rows: DataFrame) -> DataFrame:
+    """The same within all rows of a user, found per time bucket and offset by the earlier ones."""
+    placed = _placed(rows, ["user_id", "b"]).join(_earlier_buckets(rows), ["user_id", "b"])
+    moved = {
+        "n_before": F.col("off_n") + F.col("n_before"),
+        "s_before": (F.col("off_s") + F.col("s_before")).cast(TOTAL_TYPE),
+    }
+    for prefix, value in VALUES.items():
+        context = F.col(f"{prefix}_map")[F.col(value)]
+        moved |= {f"{prefix}_occ": context["off"] + F.col(f"{prefix}_occ"), f"{prefix}_first": context["first"]}
+    return placed.withColumns(moved).drop("off_n", "off_s", *[f"{prefix}_map" for prefix in VALUES])
+
+
+def _rank_at_time(placed: DataFrame, prefix: str) -> DataFrame:
+    """Add ``{prefix}_rank``: the value's rank among the user's values just before the row.
+
+    At level k a row meets the k-th and (k+1)-th rows of the user's other values.  It brings its own value's pair along, so
+    only a value's last row has to appear a second time, at the next level.
+    """
+    occ, seq, first = F.col(f"{prefix}_occ"), F.col("seq"), F.col(f"{prefix}_first")
+    own = F.struct((occ - 1).alias("k"), F.col(f"{prefix}_prev").alias("kth"), seq.alias("next"))
+    last = F.struct(occ.alias("k"), seq.alias("kth"), F.lit(None).cast("bigint").alias("next"))
+    pairs = F.when(F.col(f"{prefix}_last"), F.array(own, last)).otherwise(F.array(own))
+    levels = placed.withColumn("_pair", F.explode(pairs)).withColumn("_k", F.col("_pair.k"))
+    seen = F.col("_k") >= 1
+    pair = F.when(seen, F.struct("_pair.kth", "_pair.next", first.alias("first")))
+    met = levels.withColumn("_met", F.collect_list(pair).over(Window.partitionBy("user_id", "_k")))
+    ahead = F.filter("_met", lambda e: F.when(e["first"] < first, e["kth"] < seq).otherwise(e["next"] < seq))
+    ranked = met.withColumn(f"{prefix}_rank", F.when(seen, F.size(ahead) + 1).cast("int")).where("_pair.next is not null")
+    return ranked.drop("_pair", "_k", "_met", *[f"{prefix}_{c}" for c in ("occ", "first", "prev", "last")])
+
+
 def decide_point_in_time(
-    history: DataFrame, rules: ScoringRules = DEFAULT_RULES, bucket: Column | None = None, digits: int | None = 6
+    history: DataFrame, rules: ScoringRules = DEFAULT_RULES, bucket: Column | None = None, digits: int | None = 6,
+    keep: Sequence[str] = (), busy_rows: int = BUSY_USER_ROWS,
 ) -> DataFrame:
     """Decide each current transaction against only the same user's earlier valid rows.
 
-    Returns transaction_id, user_id, seq, score, approval_status, error.  Rows
-    missing a needed field or with a bad amount get an error, no decision, and
-    never enter anyone's history.  The stored approval status is ignored.
+    Returns transaction_id, user_id, seq, score, approval_status, error, and the
+    columns of ``history`` named in ``keep``.  Rows missing a needed field or
+    with a bad amount get an error, no decision, and never enter anyone's
+    history.  The stored approval status is ignored.
     Scores are rounded to ``digits`` decimals, or left as they are with None.
 
-    ``created_at`` must rise with ``seq``: buckets are cut by time and ordered by seq inside.
+    ``created_at`` must rise with ``seq``: users with more than ``busy_rows`` rows are cut into buckets by time, which are
+    ordered by seq inside.
     """
     bucket = bucket if bucket is not None else hour_bucket()
     cur = current_rows(
-        history.select("transaction_id", "user_id", "transaction_type", "vendor", "amount", "seq", "created_at")
+        history.select("transaction_id", "user_id", "transaction_type", "vendor", "amount", "seq", "created_at", *keep)
     )
     # Cut lineage where a result feeds several branches, so the history is
     # read and de-duplicated once; the tables live in shared storage.
@@ -115,55 +174,20 @@ def decide_point_in_time(
             amount_value("amount").alias("a"),
             bucket.alias("b"),
             request_error().alias("error"),
+            *keep,
         ),
         "backfill-rows",
     )
     good = rows.where(F.col("error").isNull()).drop("error")
 
-    cells = materialize(
-        good.groupBy("user_id", "b", "transaction_type", "vendor").agg(
-            F.count(F.lit(1)).alias("n"), F.sum("a").alias("s"), F.min("seq").alias("f")
-        ),
-        "backfill-cells",
-    )
-    wb = Window.partitionBy("user_id").orderBy("b").rowsBetween(Window.unboundedPreceding, -1)
-    user_ctx = (
-        cells.groupBy("user_id", "b")
-        .agg(F.sum("n").alias("n"), F.sum("s").alias("s"))
-        .select(
-            "user_id",
-            "b",
-            F.coalesce(F.sum("n").over(wb), F.lit(0)).alias("off_n"),
-            F.coalesce(F.sum("s").over(wb), F.lit(0)).alias("off_s"),
-        )
-    )
-    ctx = user_ctx.join(_occurrence_context(cells, "transaction_type", "cat"), ["user_id", "b"]).join(
-        _occurrence_context(cells, "vendor", "ven"), ["user_id", "b"]
-    )
-
-    before = Window.partitionBy("user_id", "b").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
-    cat_w = Window.partitionBy("user_id", "b", "transaction_type").orderBy("seq")
-    ven_w = Window.partitionBy("user_id", "b", "vendor").orderBy("seq")
-    cat_ctx = F.col("cat_map")[F.col("transaction_type")]
-    ven_ctx = F.col("ven_map")[F.col("vendor")]
-    timed = good.join(ctx, ["user_id", "b"]).select(
-        "transaction_id",
-        "user_id",
-        "seq",
-        "amount",
-        (F.col("off_n") + F.count(F.lit(1)).over(before)).alias("n_before"),
-        (F.col("off_s") + F.coalesce(F.sum("a").over(before), F.lit(0))).cast(TOTAL_TYPE).alias("s_before"),
-        (cat_ctx["off"] + F.row_number().over(cat_w)).alias("cat_occ"),
-        cat_ctx["first"].alias("cat_first"),
-        (ven_ctx["off"] + F.row_number().over(ven_w)).alias("ven_occ"),
-        ven_ctx["first"].alias("ven_first"),
-    )
-    timed = materialize(timed, "backfill-timed")
-    cat_levels = _level_entries(timed, "cat_occ", "cat_first", "cat")
-    ven_levels = _level_entries(timed, "ven_occ", "ven_first", "ven")
-    ranked = _rank_at_time(
-        _rank_at_time(timed, cat_levels, "cat_occ", "cat_first", "cat"), ven_levels, "ven_occ", "ven_first", "ven"
+    # Stored, so that Spark knows how small the table is when it plans the joins with it.
+    busy = materialize(
+        good.groupBy("user_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > busy_rows).select("user_id"), "backfill-busy-users"
     )
+    placed = [_placed(good.join(busy, "user_id", "left_anti"), ["user_id"])]
+    if not busy.isEmpty():
+        placed.append(_placed_by_bucket(good.join(busy, "user_id", "left_semi")))
+    ranked = reduce(DataFrame.unionByName, [_rank_at_time(_rank_at_time(p, "cat"), "ven") for p in placed])
     raw = raw_score(F.col("amount"), F.col("n_before"), F.col("s_before"), F.col("cat_rank"), F.col("ven_rank"), rules)
     decided = ranked.select(
         "transaction_id",
@@ -172,6 +196,7 @@ def decide_point_in_time(
         (raw if digits is None else F.round(raw, digits)).alias("score"),
         F.when(raw >= rules.threshold, "APPROVED").otherwise("REJECTED").alias("approval_status"),
         F.lit(None).cast("string").alias("error"),
+        *keep,
     )
     failed = rows.where(F.col("error").isNotNull()).select(
         "transaction_id",
@@ -180,5 +205,6 @@ def decide_point_in_time(
         F.lit(None).cast("double").alias("score"),
         F.lit(None).cast("string").alias("approval_status"),
         "error",
+        *keep,
     )
     return decided.unionByName(failed)

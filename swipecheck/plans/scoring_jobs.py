@@ -156,11 +156,12 @@ def backfill_decisions(spark: SparkSession, base_dir: str, bucket_hours: int = 1
 def threshold_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
     """How every approval threshold would have decided the stored transactions, against their recorded status."""
     out = scratch_path(spark, "threshold_backtest")
-    history = common.history(spark, base_dir)
-    recorded = hist.current_rows(history.select("transaction_id", "seq", "approval_status")).drop("seq")
+    # A row without an id is in its user's history, but no decision was recorded for it.
+    recorded = F.when(F.col("transaction_id").isNotNull(), F.col("approval_status"))
+    history = common.history(spark, base_dir).withColumn("recorded", recorded)
     with dropping_intermediates(spark):
-        scores = pointintime.decide_point_in_time(history, digits=None).where("error is null").select("transaction_id", "score")
-        reports.threshold_backtest(scores.join(recorded, "transaction_id")).write.parquet(out)
+        decided = pointintime.decide_point_in_time(history, digits=None, keep=["recorded"]).where("error is null")
+        reports.threshold_backtest(decided.select("score", F.col("recorded").alias("approval_status"))).write.parquet(out)
     return spark.read.parquet(out)
 
 

@@ -117,12 +117,18 @@ def test_point_in_time_matches_per_row_rescoring(spark):
 
 
 def test_buckets_do_not_change_results(spark):
-    """Running totals split by time bucket equal one bucket per user."""
+    """Running totals split by time bucket equal one bucket per user, and users that are not split at all."""
     h = history_df(spark)
-    one = {r["seq"]: r["score"] for r in pointintime.decide_point_in_time(h, bucket=F.lit(0)).collect()}
-    many = {r["seq"]: r["score"] for r in pointintime.decide_point_in_time(h, bucket=F.col("seq")).collect()}
-    days = {
-        r["seq"]: r["score"]
-        for r in pointintime.decide_point_in_time(h, bucket=pointintime.hour_bucket(hours=24)).collect()
-    }
-    assert one == many == days
+
+    def scores(**options) -> dict[int, float]:
+        return {r["seq"]: r["score"] for r in pointintime.decide_point_in_time(h, **options).collect()}
+
+    whole = scores()
+    for bucket in (F.lit(0), F.col("seq"), pointintime.hour_bucket(hours=24)):
+        assert scores(bucket=bucket, busy_rows=1) == whole
+
+
+def test_rows_of_ordinary_users_are_shuffled_once(spark):
+    """Totals, occurrences and both ranks are found where the user's rows have met."""
+    decided = pointintime.decide_point_in_time(history_df(spark))
+    assert decided._jdf.queryExecution().executedPlan().toString().count("hashpartitioning(") == 1

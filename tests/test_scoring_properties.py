@@ -71,6 +71,8 @@ def test_decide_matches_model(spark, history, reqs):
 @given(history=history_rows)
 def test_point_in_time_matches_model(spark, history):
     rows = [(i + 1, u, c, v, a) for i, (u, c, v, a) in enumerate(history)]
-    got = {r["seq"]: r["score"] for r in pointintime.decide_point_in_time(history_df(spark, rows)).collect()}
-    for i, (u, c, v, a) in enumerate(history):
-        assert abs(got[i + 1] - round(model(history[:i], u, c, v, a), 6)) < 1e-6, (i, history[: i + 1])
+    for busy_rows in (5, pointintime.BUSY_USER_ROWS):
+        decided = pointintime.decide_point_in_time(history_df(spark, rows), busy_rows=busy_rows)
+        got = {r["seq"]: r["score"] for r in decided.collect()}
+        for i, (u, c, v, a) in enumerate(history):
+            assert abs(got[i + 1] - round(model(history[:i], u, c, v, a), 6)) < 1e-6, (i, history[: i + 1])

@@ -6,6 +6,7 @@ import json
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from swipecheck.functions.json_fields import found_text_fields
 from swipecheck.plans import scoring_jobs, stream_jobs
@@ -99,3 +100,16 @@ def test_every_written_file_starts_with_the_header(spark, tmp_path):
     files = [f.read_text().splitlines() for f in out.glob("part-*")]
     assert len(files) == 3 and all(lines[0] == HEADER for lines in files)
     assert sum(len(lines) - 1 for lines in files) == 12
+
+
+def test_backtest_of_repeated_and_unnamed_transactions(spark, tmp_path):
+    """Copies and replaced rows do not count; a row without an id is part of the history but is not compared."""
+    status = F.when(F.col("seq").isin(1, 2, 4), "APPROVED").when(F.col("seq") == 3, "REJECTED").when(F.col("seq") == 5, "PENDING")
+    current = history_df(spark).withColumns({
+        "approval_status": status, "transaction_id": F.when(F.col("seq") != 2, F.col("transaction_id")),
+    })
+    replaced = current.where("seq = 4").withColumns({"seq": F.lit(0).cast("bigint"), "approval_status": F.lit("REJECTED"), "vendor": F.lit(None).cast("string")})
+    current.union(current).union(replaced).write.parquet(str(tmp_path / "txn_history.parquet"))
+    # Scores 0 and 100 were approved, 68 was rejected.
+    want = [(t, (0 >= t) + 1, int(68 < t), int(68 >= t), int(0 < t)) for t in range(101)]
+    assert rows(scoring_jobs.threshold_backtest(spark, str(tmp_path))) == want
