screen_request_stream: read each micro-batch and its new rows fewer times

Symptom: for 1.5 million input rows the job read 16.5 million, took 978 CPU seconds a GB and shuffled 429 MB.
Evidence: each use of a micro-batch reads both streams again, and it was used four times, so requests were parsed twice; the profile store scanned its new rows again to find their buckets, joined them with an empty store and wrote them out twice more.
Fix: parsed requests are stored once per micro-batch and the stored tables are dropped with it; the check for new history rows stops at the first one; the store finds the buckets once for lookup and update, and not at all while it is empty.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1349 -> 830 s, shuffle 4.24 -> 3.08 GB, spill 0.00 -> 0.00 GB, read 3.86 -> 2.36 GB, longest task 20 -> 10 s, peak JVM execution memory of a task 346 -> 268 MB; at 6 GB of input CPU 5074 -> 3432 s, shuffle 26.96 -> 19.68 GB, spill 5.16 -> 5.12 GB, read 23.14 -> 14.38 GB, longest task 45 -> 38 s, peak JVM execution memory of a task 1376 -> 1376 MB; with hot keys, at 1 GB of input CPU 960 -> 790 s, shuffle 4.13 -> 2.98 GB, spill 0.00 -> 0.00 GB, read 3.78 -> 2.32 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 346 -> 268 MB.

@@ -20,7 +20,7 @@ from swipecheck.operators import profiles as prof
 from swipecheck.operators import scoring
 from swipecheck.operators.scoring import DEFAULT_RULES, ScoringRules
 from swipecheck.schemas import CLICK_FIELDS, DECISION_FIELDS, DECISION_TOPIC, SHORT_TXN_FIELDS
-from swipecheck.session import folder_exists, scratch_path
+from swipecheck.session import dropping_intermediates, folder_exists, materialize, scratch_path
 from swipecheck.sources import catalog, csv_files
 from swipecheck.sources.topics import write_kafka
 from swipecheck.streaming.keyed_store import KeyedStore
@@ -234,12 +234,14 @@ def screen_beside_history(
     both = history.select(row.alias("row")).unionByName(requests.select(request.alias("request")), allowMissingColumns=True)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        appended = batch.where("row is not null").select("row.*")
-        if not appended.isEmpty():
-            store.add(appended, batch_id)
-        parsed = msg.parse_requests(batch.where("request is not null").select("request.*")).drop("raw_value")
-        users = parsed.where(F.col("user_id").isNotNull()).select("user_id").distinct()
-        write_batch(scoring.decide(parsed, store.scoring_profiles(users), rules), decisions, batch_id)
+        # Every use of the batch reads both streams again, so the parsed requests are stored.
+        with dropping_intermediates(batch.sparkSession):
+            appended = batch.where("row is not null").select("row.*")
+            if appended.head(1):  # history comes first in the batch; isEmpty() would look through all requests too
+                store.add(appended, batch_id)
+            parsed = materialize(msg.parse_requests(batch.where("request is not null").select("request.*")).drop("raw_value"), "requests")
+            users = parsed.where(F.col("user_id").isNotNull()).select("user_id").distinct()
+            write_batch(scoring.decide(parsed, store.scoring_profiles(users), rules), decisions, batch_id)
         out = batch.sparkSession.read.parquet(f"{decisions}/batch_id={batch_id}")
         publish(scoring.decision_records(out).select("key", "value"), batch_id)
 

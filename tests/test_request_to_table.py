@@ -56,6 +56,15 @@ def test_keyed_store_rewrites_only_touched_buckets(spark):
     assert {r["id"]: r["at"] for r in store.items().collect()} == {str(i): 2 if i == 3 else 0 for i in range(50)}
 
 
+def test_keyed_store_stays_empty_without_rows(spark):
+    schema = StructType.fromDDL("k string, n bigint")
+    store = KeyedStore(spark, scratch_path(spark, "no-items"), schema, "k", ["n"], buckets=2)
+    for batch, rows in enumerate(([], [(None, 1)], [("a", 1)])):
+        assert store.items().count() == 0
+        store.upsert(spark.createDataFrame(rows, schema), batch)
+    assert [tuple(r) for r in store.items().collect()] == [("a", 1)]
+
+
 def test_requests_reach_the_decision_table(spark, sf001):
     """Over several files, with a stop in between and messages delivered twice."""
     decided = scoring_jobs.decide(spark, sf001).join(common.table(spark, sf001, "request_messages").select("partition", "offset", "timestamp"), ["partition", "offset"])
