@@ -80,6 +80,13 @@ def test_both_profile_builders_agree(spark):
     )
 
 
+def test_ranks_are_found_where_the_counts_of_a_user_meet(spark):
+    """One shuffle counts the rows and one packs the counts per user; ranking them needs no other."""
+    rows = spark.createDataFrame([], "user_id string, transaction_type string, vendor string, amount_value decimal(18,2), seq bigint")
+    plan = profiles.scoring_profiles_from_rows(rows)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("hashpartitioning(") == 2
+
+
 def test_vendor_ties_keep_first_seen_order(spark):
     ranks = profiles.vendor_ranks(profiles.profile_cells(hist.profile_rows(history_df(spark))))
     got = {r["vendor"]: r["rank"] for r in ranks.where("user_id = '41'").collect()}
