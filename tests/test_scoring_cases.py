@@ -80,6 +80,12 @@ def test_both_profile_builders_agree(spark):
     )
 
 
+def test_latest_rows_carry_their_key_once(spark):
+    latest = hist.current_rows(history_df(spark).select("transaction_id", "seq", "vendor"))
+    assert latest.columns == ["transaction_id", "seq", "vendor"]
+    assert "struct(transaction_id" not in latest._jdf.queryExecution().executedPlan().toString()
+
+
 def test_ranks_are_found_where_the_counts_of_a_user_meet(spark):
     """One shuffle counts the rows and one packs the counts per user; ranking them needs no other."""
     rows = spark.createDataFrame([], "user_id string, transaction_type string, vendor string, amount_value decimal(18,2), seq bigint")
